@@ -249,3 +249,132 @@ def load_incremental(spark: SparkSession, bronze_dir: str) -> DataFrame:
 def changed_order_lines(spark: SparkSession, bronze_dir: str) -> DataFrame:
     lake = _lake(spark, bronze_dir)
     return _changed_lines(lake.raw("raw_sales_lines"), lake.raw("raw_erp_sales"))
+
+
+# semi-structured
+def parse_json_orders(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    from atelier.functions.json_orders import parse_json_orders as parse
+
+    return parse(_lake(spark, bronze_dir).raw("raw_json_orders"))
+
+
+def validate_json_orders(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    from atelier.functions.json_orders import validate_json_orders as validate
+
+    return validate(_lake(spark, bronze_dir).raw("raw_json_orders"))
+
+
+# sensor stream and dashboard tiles over the landed events
+def _landed(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    from atelier.streaming.sensors import landed_events
+
+    return landed_events(_lake(spark, bronze_dir).raw("raw_iot_stream"))
+
+
+def gauge_temperature(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    from atelier.streaming import dashboard as D
+
+    return D.gauge_temperature(_landed(spark, bronze_dir))
+
+
+def gauge_pressure(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    from atelier.streaming import dashboard as D
+
+    return D.gauge_pressure(_landed(spark, bronze_dir))
+
+
+def gauge_humidity(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    from atelier.streaming import dashboard as D
+
+    return D.gauge_humidity(_landed(spark, bronze_dir))
+
+
+def minute_timeline(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    from atelier.streaming import dashboard as D
+
+    return D.minute_timeline(_landed(spark, bronze_dir))
+
+
+def count_above_p99(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    from atelier.streaming import dashboard as D
+
+    return D.count_above_p99(_landed(spark, bronze_dir))
+
+
+def zone_heatmap(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    from atelier.streaming import dashboard as D
+
+    return D.zone_heatmap(_landed(spark, bronze_dir))
+
+
+def latest_events(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    from atelier.streaming import dashboard as D
+
+    return D.latest_events(_landed(spark, bronze_dir))
+
+
+def grade_by_threshold(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    from atelier.streaming.sensors import grade_by_threshold as grade
+    from atelier.streaming.sensors import sensor_limits
+
+    return grade(_landed(spark, bronze_dir), sensor_limits(spark))
+
+
+def build_alerts(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    from atelier.streaming.sensors import build_alerts as alerts
+
+    return alerts(_lake(spark, bronze_dir).iqr_anomalies)
+
+
+# learned anomalies and forecasts
+def sensor_feature_windows(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    from atelier.plans.anomaly import sensor_feature_windows as features
+
+    return features(_lake(spark, bronze_dir).clean_readings)
+
+
+def column_quantiles(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    from atelier.plans.anomaly import column_quantiles as quantiles
+
+    return quantiles(sensor_feature_windows(spark, bronze_dir))
+
+
+def impute_sensor_features(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    from atelier.plans.anomaly import fill_values, impute_features
+    from atelier.operators.ranking import materialize
+
+    features = materialize(sensor_feature_windows(spark, bronze_dir))
+    return impute_features(features, fill_values(features))
+
+
+def cluster_sensor_windows(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    from atelier.plans.anomaly import cluster_windows, fill_values, fit_clusters, impute_features
+    from atelier.operators.ranking import materialize
+
+    features = materialize(sensor_feature_windows(spark, bronze_dir))
+    imputed = impute_features(features, fill_values(features))
+    model = fit_clusters(imputed)
+    return cluster_windows(imputed, model).select(
+        "capteur_id", "ligne_production", "zone", "window_start", "cluster", "distance_centre"
+    )
+
+
+def kmeans_anomalies(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    from atelier.plans.anomaly import kmeans_anomalies as detect
+
+    return detect(_lake(spark, bronze_dir).clean_readings)
+
+
+def seasonal_forecast(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    from atelier.operators.dedup import conform
+    from atelier.plans.forecast import FORECAST_COLUMNS
+    from atelier.plans.forecast import seasonal_forecast as fit
+
+    return conform(fit(monthly_revenue_series(spark, bronze_dir)), FORECAST_COLUMNS)
+
+
+def seasonal_forecast_by_category(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    from atelier.plans.forecast import seasonal_forecast as fit
+
+    series = M.monthly_revenue_series(_lake(spark, bronze_dir).sales_fact, keys=("categorie_produit",))
+    return fit(series, keys=("categorie_produit",))
