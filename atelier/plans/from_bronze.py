@@ -10,6 +10,7 @@ reproducible, whole-table form of the nightly jobs: the refresh jobs in
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from atelier.plans import measures as M
 from atelier.plans import reports as R
@@ -378,3 +379,171 @@ def seasonal_forecast_by_category(spark: SparkSession, bronze_dir: str) -> DataF
 
     series = M.monthly_revenue_series(_lake(spark, bronze_dir).sales_fact, keys=("categorie_produit",))
     return fit(series, keys=("categorie_produit",))
+
+
+# jobs that write: each call works in a new warehouse under the session's checkpoint folder
+def _warehouse(spark: SparkSession, label: str):
+    import uuid
+
+    from atelier.sources.bronze import work_dir
+    from atelier.sources.warehouse import Warehouse
+
+    return Warehouse(spark, work_dir(spark, f"{label}-{uuid.uuid4().hex[:10]}"))
+
+
+def _job(spark: SparkSession, bronze_dir: str, label: str):
+    from atelier.plans.refresh import Job
+
+    return Job(spark, bronze_dir, _warehouse(spark, label))
+
+
+def shared_domain_refresh(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    from atelier.plans import refresh
+
+    return refresh.shared_domain_refresh(_job(spark, bronze_dir, "shared"))
+
+
+def finance_domain_refresh(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    from atelier.plans import refresh
+
+    return refresh.finance_domain_refresh(_job(spark, bronze_dir, "finance"))
+
+
+def operations_domain_refresh(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    from atelier.plans import refresh
+
+    return refresh.operations_domain_refresh(_job(spark, bronze_dir, "operations"))
+
+
+def sales_domain_refresh(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    from atelier.plans import refresh
+
+    return refresh.sales_domain_refresh(_job(spark, bronze_dir, "sales"))
+
+
+def iot_domain_refresh(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    from atelier.plans import refresh
+
+    return refresh.iot_domain_refresh(_job(spark, bronze_dir, "iot"))
+
+
+def daily_refresh_all(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    from atelier.plans import refresh
+
+    return refresh.daily_refresh_all(spark, bronze_dir, _warehouse(spark, "daily"))
+
+
+def conform_silver_tables(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    from atelier.plans.conform import conform_silver_tables as check
+
+    lake = _lake(spark, bronze_dir)
+    return check(
+        {
+            "clean_clients": lake.clean_clients,
+            "clean_produits": lake.clean_products,
+            "clean_finance_transactions": lake.clean_transactions,
+            "clean_bilans_comptables": lake.clean_balance_sheets,
+            "clean_operations_production": lake.clean_production,
+            "clean_supply_chain": lake.clean_supply,
+            "clean_process_sanitaire": lake.clean_sanitary,
+            "clean_sales_orders": lake.clean_orders,
+            "clean_sales_distributions": lake.clean_order_lines,
+            "clean_iot_measures": lake.clean_readings,
+        }
+    )
+
+
+def export_client_documents(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    from atelier.sources.documents import client_documents, write_documents
+
+    docs = client_documents(_lake(spark, bronze_dir).client_dimension)
+    wh = _warehouse(spark, "exports")
+    write_documents(docs, f"{wh.root}/clients", "type_client")
+    return docs
+
+
+def export_recent_events(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    from atelier.sources.documents import write_documents
+    from atelier.streaming.dashboard import recent_event_documents
+
+    docs = recent_event_documents(_landed(spark, bronze_dir))
+    wh = _warehouse(spark, "exports")
+    write_documents(docs, f"{wh.root}/events", "capteur_id")
+    return docs
+
+
+def ingest_json_orders(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    from atelier.functions.json_orders import ingest_json_orders as ingest
+
+    parsed, quarantine = ingest(_lake(spark, bronze_dir).raw("raw_json_orders"))
+    wh = _warehouse(spark, "orders")
+    wh.write(quarantine, "silver", "json_orders_quarantine")
+    wh.write(parsed.withColumn("_cleaned_ts", F.current_timestamp()), "silver", "json_orders_parsed")
+    return parsed
+
+
+def _stream_source(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    from atelier.streaming.sensors import EVENT_SCHEMA
+
+    schema = EVENT_SCHEMA + ", _ingestion_ts TIMESTAMP, _source_file STRING, _batch_id STRING"
+    return (
+        spark.readStream.format("parquet")
+        .schema(schema)
+        .option("pathGlobFilter", "raw_iot_stream.parquet")
+        .load(bronze_dir)
+    )
+
+
+def sensor_stream_ingest(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    from atelier.streaming.sensors import route_stream
+
+    root = _warehouse(spark, "stream").root
+    for q in route_stream(_stream_source(spark, bronze_dir), f"{root}/bronze", f"{root}/dashboard", f"{root}/_chk"):
+        q.awaitTermination()
+    return spark.read.parquet(f"{root}/dashboard")
+
+
+def stream_tumbling_stats(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    from atelier.streaming.sensors import read_tumbling_stats, route_stream
+
+    root = _warehouse(spark, "stream").root
+    queries = route_stream(
+        _stream_source(spark, bronze_dir), f"{root}/bronze", f"{root}/dashboard", f"{root}/_chk", f"{root}/stats"
+    )
+    for q in queries:
+        q.awaitTermination()
+    return read_tumbling_stats(spark, f"{root}/stats")
+
+
+def compact_table(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    from atelier.sources.maintenance import compact_table as compact
+
+    root = _warehouse(spark, "compact").root
+    out = None
+    for name in ("raw_iot_stream", "raw_sales_lines"):
+        r = compact(spark, f"{bronze_dir}/{name}.parquet", f"{root}/{name}")
+        out = r if out is None else out.unionByName(r)
+    return out
+
+
+def cluster_table(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    from atelier.sources.maintenance import cluster_table as zorder
+
+    root = _warehouse(spark, "cluster").root
+    a = zorder(spark, f"{bronze_dir}/raw_iot_stream.parquet", f"{root}/raw_iot_stream", ["capteur_id", "_ingestion_ts"])
+    b = zorder(spark, f"{bronze_dir}/raw_sales_lines.parquet", f"{root}/raw_sales_lines", ["commande_id", "produit_id"])
+    return a.unionByName(b)
+
+
+def table_maintenance_weekly(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    from atelier.plans import refresh
+    from atelier.sources.maintenance import maintain_tables
+
+    wh = _warehouse(spark, "weekly")
+    job = refresh.Job(spark, bronze_dir, wh)
+    refresh.finance_domain_refresh(job)
+    refresh.shared_domain_refresh(job)
+    refresh.operations_domain_refresh(job)
+    refresh.sales_domain_refresh(job)
+    refresh.iot_domain_refresh(job)
+    return maintain_tables(wh)
