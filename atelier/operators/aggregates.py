@@ -36,3 +36,14 @@ def div0(a: Column, b: Column) -> Column:
 def month_start(c: str | Column) -> Column:
     """First day of the month of a date or timestamp."""
     return F.trunc(F.col(c) if isinstance(c, str) else c, "month")
+
+
+def exact_double_mean(c: Column, places: int) -> Column:
+    """Mean of doubles rounded half up to ``places``, computed on their decimal values.
+
+    Averaging doubles depends on summation order, so a mean that lands exactly
+    on a rounding boundary could round either way from run to run; summing the
+    values as decimals makes the rounding exact and repeatable.
+    """
+    mean = F.try_divide(F.sum(c.cast("decimal(38,10)")), F.count(c).cast("decimal(20,0)"))
+    return F.round(mean, places).cast("double")

@@ -76,3 +76,17 @@ def _split_schema(schema: str) -> list[str]:
     if cur.strip():
         parts.append(cur)
     return parts
+
+
+def latest_version_sql(table: str, key: str, columns: str) -> str:
+    """SQL text selecting the newest version per raw key, with the same order as ``latest_per_key``.
+
+    ``columns`` lists the table's business columns in order; used by the SQL
+    checks of the cleaners.
+    """
+    others = [c for c in columns.split() if c != key] + ["_source_file"]
+    order = ", ".join(f"{c} DESC NULLS LAST" for c in ["_ingestion_ts", "_batch_id", *others])
+    return (
+        f"(SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY {order}) AS __v "
+        f"FROM {table}) WHERE __v = 1)"
+    )

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from atelier.operators.aggregates import dec, exact_mean, exact_ratio_pct, month_start
+from atelier.operators.aggregates import dec, exact_double_mean, exact_mean, exact_ratio_pct, month_start
 from atelier.operators.dedup import conform
 from atelier.operators.ranking import global_row_number, percent_rank_desc
 
@@ -442,12 +442,12 @@ def sensor_rollup(readings: DataFrame, size: str = WINDOW) -> DataFrame:
     g = readings.groupBy(
         F.window("timestamp_capteur", size).alias("w"), "capteur_id", "type_mesure", "ligne_production", "zone"
     ).agg(
-        F.round(F.avg(v), 4).alias("valeur_moyenne"),
+        exact_double_mean(v, 4).alias("valeur_moyenne"),
         F.round(F.min(v), 4).alias("valeur_min"),
         F.round(F.max(v), 4).alias("valeur_max"),
         F.round(F.stddev_samp(v), 4).alias("ecart_type"),
         F.count(F.lit(1)).alias("nb_mesures"),
-        F.round(F.avg("qualite_signal"), 2).alias("qualite_signal_moy"),
+        exact_double_mean(F.col("qualite_signal"), 2).alias("qualite_signal_moy"),
         F.bool_or("is_anomalie").alias("has_anomalie"),
     )
     g = g.withColumns({"window_start": F.col("w.start"), "window_end": F.col("w.end")})
