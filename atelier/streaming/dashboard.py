@@ -74,7 +74,9 @@ def zone_heatmap(events: DataFrame, as_of: str = DEFAULT_AS_OF, minutes: int = 1
 def latest_events(events: DataFrame, n: int = 50) -> DataFrame:
     """The ``n`` newest events by sensor time (unparsable last), ties by event id descending."""
     df = event_time(events)
-    order = [F.col("event_ts").desc_nulls_last(), F.col("event_id").desc_nulls_last()]
+    order = [F.col("event_ts").desc_nulls_last(), F.col("event_id").desc_nulls_last()] + [
+        F.col(c).desc_nulls_last() for c in EVENT_FIELDS if c != "event_id"
+    ]
     top = df.orderBy(*order).limit(n)
     w = Window.orderBy(*order)
     return top.select(
