@@ -44,10 +44,6 @@ def _offsets(counts: DataFrame, key: str, value: str, ascending: bool) -> dict[i
     return out
 
 
-def _bucket_sizes(per_bucket: DataFrame) -> list[int]:
-    return [r["__bn"] for r in per_bucket.collect()]
-
-
 def materialize(df: DataFrame) -> DataFrame:
     """Write an intermediate result to the session's checkpoint folder and cut
     its lineage, so that several small actions over it do not recompute it."""
@@ -64,38 +60,78 @@ def _lookup(mapping: dict[int, int], key_col: str):
     return F.coalesce(F.element_at(m, F.col(key_col)), F.lit(0).cast("bigint"))
 
 
-def percent_rank_desc(df: DataFrame, value: str, out: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+# Distinct values (or rows) up to this count are ranked by one window in a
+# single task; beyond it the bucketed form spreads the ranking over tasks.
+SINGLE_TASK_LIMIT = 2_000_000
+
+
+def percent_rank_desc(
+    df: DataFrame, value: str, out: str, buckets: int = DEFAULT_BUCKETS, single_task_limit: int = SINGLE_TASK_LIMIT
+) -> DataFrame:
     """``percent_rank`` over all rows by ``value`` descending, NULLs last, ties sharing a rank.
 
     rank = 1 + rows with a greater value (NULL rows: 1 + non-NULL rows);
-    percent rank = (rank − 1) / (n − 1), or 0 when n is 1. Distinct values are
-    counted first (partial aggregation collapses a hot value), ranked per
-    bucket, and joined back on the value.
+    percent rank = (rank − 1) / (n − 1), or 0 when n is 1. The input is
+    written once; its distinct values are counted (partial aggregation
+    collapses a hot value) and ranked, then joined back on the value. The
+    number of distinct values is checked first: up to ``single_task_limit``
+    they are ranked by one window, beyond it per value-range bucket.
     """
+    df = materialize(df)
     counts = materialize(df.groupBy(value).agg(F.count(F.lit(1)).alias("__n")))
-    non_null = counts.where(F.col(value).isNotNull())
-    bounds = _boundaries(non_null, value, buckets)
-    bucketed = non_null.withColumn("__b", _bucket_of(value, bounds))
-    per_bucket = bucketed.groupBy("__b").agg(F.sum("__n").alias("__bn"))
-    # Descending order: buckets with larger values come first.
-    before = _offsets(per_bucket, "__b", "__bn", ascending=False)
-    total_non_null = sum(before_n for before_n in _bucket_sizes(per_bucket))
-    total = counts.agg(F.sum("__n")).first()[0] or 0
-    w = Window.partitionBy("__b").orderBy(F.col(value).desc()).rowsBetween(Window.unboundedPreceding, -1)
-    ranked = bucketed.withColumn(
-        "__rank",
-        F.lit(1).cast("bigint") + _lookup(before, "__b") + F.coalesce(F.sum("__n").over(w), F.lit(0)).cast("bigint"),
-    ).select(value, "__rank")
-    denom = F.lit(max(total - 1, 1)).cast("double")
+    if counts.count() <= single_task_limit:
+        ordered = Window.orderBy(F.col(value).desc_nulls_last())
+        ranked = counts.select(
+            value,
+            (F.lit(1) + F.coalesce(F.sum("__n").over(ordered.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+            .cast("bigint")
+            .alias("__rank"),
+            F.sum("__n").over(Window.partitionBy()).alias("__total"),
+        )
+    else:
+        ranked = _bucketed_ranks(counts, value, buckets)
+    pr = F.when(F.col("__total") <= 1, F.lit(0.0)).otherwise(
+        (F.col("__rank") - 1).cast("double") / (F.col("__total") - 1).cast("double")
+    )
     joined = df.join(ranked, df[value].eqNullSafe(ranked[value]), "left").drop(ranked[value])
-    rank = F.coalesce(F.col("__rank"), F.lit(total_non_null + 1).cast("bigint"))
-    pr = F.lit(0.0) if total <= 1 else (rank - 1).cast("double") / denom
-    return joined.withColumn(out, pr).drop("__rank")
+    return joined.withColumn(out, pr).drop("__rank", "__total")
+
+
+def _bucketed_ranks(counts: DataFrame, value: str, buckets: int) -> DataFrame:
+    """Ranks of distinct values cut into value ranges: a window per range plus the
+    row count of all ranges holding greater values (a list of ``buckets`` numbers)."""
+    bounds = _boundaries(counts.where(F.col(value).isNotNull()), value, buckets)
+    bucket = F.when(F.col(value).isNull(), F.lit(-1)).otherwise(_bucket_of(value, bounds))
+    bucketed = counts.withColumn("__b", bucket)
+    sizes = {r["__b"]: r["__bn"] for r in bucketed.groupBy("__b").agg(F.sum("__n").alias("__bn")).collect()}
+    total = sum(sizes.values())
+    # Descending order with NULLs last: larger-value ranges first, the NULL range (-1) last.
+    order = sorted((b for b in sizes if b >= 0), reverse=True) + ([-1] if -1 in sizes else [])
+    before, acc = {}, 0
+    for b in order:
+        before[b] = acc
+        acc += sizes[b]
+    w = Window.partitionBy("__b").orderBy(F.col(value).desc()).rowsBetween(Window.unboundedPreceding, -1)
+    return bucketed.select(
+        value,
+        (F.lit(1) + _lookup(before, "__b") + F.coalesce(F.sum("__n").over(w), F.lit(0))).cast("bigint").alias("__rank"),
+        F.lit(total).cast("bigint").alias("__total"),
+    )
 
 
-def global_row_number(df: DataFrame, order: str, out: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+def global_row_number(
+    df: DataFrame, order: str, out: str, buckets: int = DEFAULT_BUCKETS, single_task_limit: int = SINGLE_TASK_LIMIT
+) -> DataFrame:
     """Number all rows from 1 in ascending ``order`` (NULLs first); equal values
-    take consecutive numbers in an unspecified order."""
+    take consecutive numbers in an unspecified order.
+
+    Up to ``single_task_limit`` rows are numbered by one window; larger inputs
+    are numbered per value range plus the row count of earlier ranges.
+    """
+    df = materialize(df)
+    if df.count() <= single_task_limit:
+        w = Window.orderBy(F.col(order).asc_nulls_first(), *[F.col(c) for c in df.columns if c != order])
+        return df.withColumn(out, F.row_number().over(w).cast("int"))
     bounds = _boundaries(df.where(F.col(order).isNotNull()), order, buckets)
     bucket = F.when(F.col(order).isNull(), F.lit(-1)).otherwise(_bucket_of(order, bounds))
     b = df.withColumn("__b", bucket)
