@@ -547,3 +547,19 @@ def table_maintenance_weekly(spark: SparkSession, bronze_dir: str) -> DataFrame:
     refresh.sales_domain_refresh(job)
     refresh.iot_domain_refresh(job)
     return maintain_tables(wh)
+
+
+def balance_matrix_wide(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    """The balance-sheet matrix as displayed: one row per sheet type and account, fiscal years as columns."""
+    from pyspark.sql import functions as F
+
+    yoy = _lake(spark, bronze_dir).balance_sheet_yoy
+    years = sorted(r[0] for r in yoy.select("annee_fiscale").where(F.col("annee_fiscale").isNotNull()).distinct().collect())
+    return R.balance_matrix_wide(yoy, years)
+
+
+def load_snapshot(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    """Full-snapshot landing of the balance sheets: the whole source table replaces the bronze copy."""
+    wh = _warehouse(spark, "snapshot")
+    wh.write(_lake(spark, bronze_dir).raw("raw_erp_bilans"), "bronze", "raw_erp_bilans")
+    return wh.read("bronze", "raw_erp_bilans")
