@@ -325,3 +325,133 @@ FROM k LEFT JOIN p ON p.annee IS NOT DISTINCT FROM k.annee AND p.mois IS NOT DIS
        LEFT JOIN s ON s.annee IS NOT DISTINCT FROM k.annee AND s.mois IS NOT DISTINCT FROM k.mois
        LEFT JOIN q ON q.annee IS NOT DISTINCT FROM k.annee AND q.mois IS NOT DISTINCT FROM k.mois
 """
+
+IQR_ANOMALIES_CTE = f"""
+iqr_readings AS ({CLEAN_READINGS}),
+iqr_ranked AS (
+  SELECT capteur_id, type_mesure, valeur,
+         row_number() OVER (PARTITION BY capteur_id, type_mesure ORDER BY valeur) AS pos,
+         count(*) OVER (PARTITION BY capteur_id, type_mesure) AS n
+  FROM iqr_readings),
+iqr_q AS (
+  SELECT capteur_id, type_mesure,
+         max(CASE WHEN pos = ceil(0.25 * n) THEN valeur END) AS q1,
+         max(CASE WHEN pos = ceil(0.75 * n) THEN valeur END) AS q3
+  FROM iqr_ranked GROUP BY 1, 2),
+iqr_anomalies AS (
+  SELECT r.event_id, r.capteur_id, r.type_mesure, r.timestamp_capteur AS timestamp_detection,
+         r.valeur AS valeur_anomalie, (q.q1 + q.q3) / 2 AS valeur_attendue,
+         CASE WHEN (q.q1 + q.q3) / 2 <> 0
+              THEN round((abs(r.valeur - (q.q1 + q.q3) / 2) / ((q.q1 + q.q3) / 2) * 100)::VARCHAR::DECIMAL(38,12), 2)::DOUBLE
+         END AS ecart_pct,
+         r.ligne_production, r.zone
+  FROM iqr_readings r JOIN iqr_q q
+    ON q.capteur_id IS NOT DISTINCT FROM r.capteur_id AND q.type_mesure IS NOT DISTINCT FROM r.type_mesure
+  WHERE r.valeur < q.q1 - 1.5 * (q.q3 - q.q1) OR r.valeur > q.q3 + 1.5 * (q.q3 - q.q1))
+"""
+
+IQR_ANOMALIES = f"""
+WITH {IQR_ANOMALIES_CTE}
+SELECT event_id, capteur_id, type_mesure, timestamp_detection, valeur_anomalie, valeur_attendue, ecart_pct,
+       CASE WHEN ecart_pct > 50 THEN 'critical' WHEN ecart_pct > 20 THEN 'warning' ELSE 'info' END AS severite,
+       ligne_production, zone, 'iqr_1.5' AS modele_detection, FALSE AS is_confirmee
+FROM iqr_anomalies
+"""
+
+BUILD_ALERTS = f"""
+WITH {IQR_ANOMALIES_CTE}
+SELECT 'ALT-' || coalesce(capteur_id, '') || '-' || strftime(timestamp_detection, '%Y%m%d%H%M%S') AS alert_id,
+       capteur_id,
+       coalesce(CASE WHEN ecart_pct > 50 THEN 'critical' WHEN ecart_pct > 20 THEN 'warning' ELSE 'info' END, 'info')
+         AS severite,
+       strftime(timestamp_detection, '%Y-%m-%dT%H:%M:%S')
+         || CASE WHEN microsecond(timestamp_detection) % 1000000 <> 0
+                 THEN '.' || lpad((microsecond(timestamp_detection) % 1000000)::VARCHAR, 6, '0') ELSE '' END
+         || '+00:00' AS horodatage,
+       'notification_envoyee' AS action
+FROM iqr_anomalies
+"""
+
+FORECAST_GAP = f"""
+WITH {MONTHLY_MARGINS_CTE}, {MOVING_AVERAGE_FORECAST_CTE},
+a AS (SELECT annee, mois, sum(chiffre_affaires_ht) AS ca FROM monthly_margins GROUP BY 1, 2),
+f AS (SELECT annee_cible AS annee, mois_cible AS mois, sum(ca_prevu) AS fc FROM moving_average_forecast GROUP BY 1, 2)
+SELECT coalesce(a.annee, f.annee) AS annee, coalesce(a.mois, f.mois) AS mois, a.ca::DECIMAL(38,2) AS ca_total_ht,
+       f.fc::DECIMAL(38,2) AS forecast_ca,
+       CASE WHEN f.fc = 0 OR f.fc IS NULL THEN 0.0 ELSE (coalesce(a.ca, 0) - f.fc)::DOUBLE / f.fc::DOUBLE END
+         AS ecart_forecast
+FROM a FULL JOIN f ON a.annee IS NOT DISTINCT FROM f.annee AND a.mois IS NOT DISTINCT FROM f.mois
+"""
+
+KEY_ACCOUNT_SHARE = f"""
+WITH {SALES_FACT_CTE},
+classes AS (SELECT DISTINCT client_id, categorie_abc FROM client_dimension),
+f AS (SELECT s.annee, s.ca_net_ht, c.categorie_abc FROM sales_fact s LEFT JOIN classes c ON c.client_id = s.client_id),
+den AS (SELECT annee, categorie_abc, sum(ca_net_ht) AS d FROM f GROUP BY 1, 2),
+num AS (SELECT annee, sum(ca_net_ht) AS n FROM f WHERE categorie_abc = 'A' GROUP BY 1)
+SELECT den.annee, den.categorie_abc,
+       CASE WHEN d = 0 OR d IS NULL THEN 0.0 ELSE n::DOUBLE / d::DOUBLE END AS part_grands_comptes
+FROM den LEFT JOIN num ON num.annee IS NOT DISTINCT FROM den.annee
+"""
+
+SENSOR_FEATURE_WINDOWS = f"""
+WITH r AS ({CLEAN_READINGS})
+SELECT capteur_id, ligne_production, zone, time_bucket(INTERVAL 5 MINUTE, timestamp_capteur) AS window_start,
+       time_bucket(INTERVAL 5 MINUTE, timestamp_capteur) + INTERVAL 5 MINUTE AS window_end,
+       avg(valeur) FILTER (WHERE type_mesure = 'temperature') AS temperature_avg,
+       stddev_samp(valeur) FILTER (WHERE type_mesure = 'temperature') AS temperature_std,
+       avg(valeur) FILTER (WHERE type_mesure = 'pression') AS pression_avg,
+       stddev_samp(valeur) FILTER (WHERE type_mesure = 'pression') AS pression_std,
+       avg(valeur) FILTER (WHERE type_mesure = 'humidite') AS humidite_avg,
+       stddev_samp(valeur) FILTER (WHERE type_mesure = 'humidite') AS humidite_std
+FROM r GROUP BY 1, 2, 3, 4, 5
+"""
+
+CLIENT_DIMENSION_COLD_START = f"""
+WITH c AS ({CLEAN_CLIENTS})
+SELECT client_id, raison_sociale, type_client, ville, pays, NULL::DATE AS date_premier_achat,
+       NULL::DATE AS date_dernier_achat, 0::BIGINT AS nb_commandes_total, 0::DECIMAL(15,2) AS ca_cumule_ht,
+       0::DECIMAL(15,2) AS ca_12_mois, 0::DECIMAL(10,2) AS panier_moyen, 'C' AS categorie_abc,
+       0::DECIMAL(5,2) AS score_fidelite
+FROM c
+"""
+
+LIST_CLIENTS = CLIENT_DIMENSION
+
+GET_CLIENT = f"WITH {CLIENT_DIMENSION_CTE} SELECT * FROM client_dimension WHERE client_id = 1"
+
+LIST_ORDERS = CLEAN_ORDERS
+
+EXPORT_CLIENT_DOCUMENTS = f"""
+WITH {CLIENT_DIMENSION_CTE}
+SELECT 'client-' || printf('%03d', client_id) AS id,
+       client_id, raison_sociale, type_client, categorie_abc, ca_cumule_ht
+FROM client_dimension
+"""
+
+LIST_ANOMALIES = IQR_ANOMALIES
+
+RECENT_MEASURES = f"""
+SELECT * FROM ({SENSOR_ROLLUP}) WHERE window_start > TIMESTAMP '2026-12-01 00:00:00' - INTERVAL 30 MINUTE
+"""
+
+REPORT_BALANCE_MATRIX = f"""
+WITH y AS ({BALANCE_SHEET_YOY})
+SELECT type_bilan, poste_comptable, annee_fiscale, sum(montant)::DECIMAL(38,2) AS montant,
+       avg(variation_pct::DOUBLE) AS variation_pct
+FROM y GROUP BY 1, 2, 3
+"""
+
+FINANCE_KPIS = f"""
+WITH {MONTHLY_MARGINS_CTE}, {MOVING_AVERAGE_FORECAST_CTE},
+t AS (SELECT sum(chiffre_affaires_ht) AS ca, sum(cout_revient) AS cout FROM monthly_margins),
+f AS (SELECT sum(ca_prevu) AS fc FROM moving_average_forecast)
+SELECT ca::DECIMAL(38,2) AS ca_total_ht, (ca - cout)::DECIMAL(38,4) AS marge_brute,
+       CASE WHEN ca = 0 OR ca IS NULL THEN 0.0 ELSE (ca - cout)::DOUBLE / ca::DOUBLE END AS marge_brute_ratio,
+       ((ca - cout) * 0.85)::DECIMAL(38,6) AS marge_nette,
+       CASE WHEN ca = 0 OR ca IS NULL THEN 0.0 ELSE ((ca - cout) * 0.85)::DOUBLE / ca::DOUBLE END AS marge_nette_ratio,
+       ca::DECIMAL(38,2) AS ca_annee_precedente, CASE WHEN ca = 0 OR ca IS NULL THEN 0.0 ELSE 0.0 END AS croissance_ca,
+       fc::DECIMAL(38,2) AS forecast_ca,
+       CASE WHEN fc = 0 OR fc IS NULL THEN 0.0 ELSE (coalesce(ca, 0) - fc)::DOUBLE / fc::DOUBLE END AS ecart_forecast
+FROM t, f
+"""

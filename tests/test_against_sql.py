@@ -38,6 +38,20 @@ CASES = {
     "finance_measures": gold_sql.FINANCE_MEASURES,
     "prior_year_revenue": gold_sql.PRIOR_YEAR_REVENUE,
     "operations_measures": gold_sql.OPERATIONS_MEASURES,
+    "iqr_anomalies": gold_sql.IQR_ANOMALIES,
+    "build_alerts": gold_sql.BUILD_ALERTS,
+    "forecast_gap": gold_sql.FORECAST_GAP,
+    "key_account_share": gold_sql.KEY_ACCOUNT_SHARE,
+    "sensor_feature_windows": gold_sql.SENSOR_FEATURE_WINDOWS,
+    "client_dimension_cold_start": gold_sql.CLIENT_DIMENSION_COLD_START,
+    "list_clients": gold_sql.LIST_CLIENTS,
+    "get_client": gold_sql.GET_CLIENT,
+    "list_orders": gold_sql.LIST_ORDERS,
+    "export_client_documents": gold_sql.EXPORT_CLIENT_DOCUMENTS,
+    "list_anomalies": gold_sql.LIST_ANOMALIES,
+    "recent_measures": gold_sql.RECENT_MEASURES,
+    "report_balance_matrix": gold_sql.REPORT_BALANCE_MATRIX,
+    "finance_kpis": gold_sql.FINANCE_KPIS,
     "gauge_temperature": dashboard_sql.GAUGE_TEMPERATURE,
     "gauge_pressure": dashboard_sql.GAUGE_PRESSURE,
     "gauge_humidity": dashboard_sql.GAUGE_HUMIDITY,
