@@ -455,3 +455,38 @@ SELECT ca::DECIMAL(38,2) AS ca_total_ht, (ca - cout)::DECIMAL(38,4) AS marge_bru
        CASE WHEN fc = 0 OR fc IS NULL THEN 0.0 ELSE (coalesce(ca, 0) - fc)::DOUBLE / fc::DOUBLE END AS ecart_forecast
 FROM t, f
 """
+
+REPORT_SALES_OVERVIEW = f"""
+WITH {SALES_FACT_CTE},
+cards AS (
+  SELECT sum(ca_net_ht) AS ca, sum(nb_commandes) AS n,
+         count(DISTINCT client_id) + max(CASE WHEN client_id IS NULL THEN 1 ELSE 0 END) AS k FROM sales_fact),
+by_month AS (SELECT annee, mois, sum(ca_net_ht) AS ca FROM sales_fact GROUP BY 1, 2),
+by_canal AS (SELECT canal_vente, sum(ca_net_ht) AS ca FROM sales_fact GROUP BY 1)
+SELECT 'cartes' AS visual, NULL::VARCHAR AS axis, 'ca_net_ht' AS measure, ca::DOUBLE AS value FROM cards
+UNION ALL SELECT 'cartes', NULL, 'nb_commandes', n::DOUBLE FROM cards
+UNION ALL SELECT 'cartes', NULL, 'panier_moyen', CASE WHEN n = 0 OR n IS NULL THEN 0.0 ELSE ca::DOUBLE / n END FROM cards
+UNION ALL SELECT 'cartes', NULL, 'nb_clients_actifs', k::DOUBLE FROM cards
+UNION ALL SELECT 'ca_par_mois', CASE WHEN annee IS NOT NULL AND mois IS NOT NULL THEN printf('%04d-%02d', annee, mois) END,
+                 'ca_net_ht', ca::DOUBLE FROM by_month
+UNION ALL SELECT 'ca_par_canal', canal_vente, 'ca_net_ht', ca::DOUBLE FROM by_canal
+"""
+
+REPORT_SANITARY = f"""
+WITH {SANITARY_KPIS_CTE},
+cards AS (SELECT avg(taux_conformite_pct::DOUBLE) AS t, sum(nb_non_conformes) AS nc, sum(nb_alertes) AS na FROM sanitary_kpis),
+by_line AS (SELECT ligne_production, avg(taux_conformite_pct::DOUBLE) AS t, sum(nb_controles) AS c
+            FROM sanitary_kpis GROUP BY 1),
+by_type AS (SELECT ligne_production, type_controle, avg(taux_conformite_pct::DOUBLE) AS t, sum(nb_controles) AS c
+            FROM sanitary_kpis GROUP BY 1, 2)
+SELECT 'cartes' AS visual, NULL::VARCHAR AS axis, 'taux_conformite_sanitaire' AS measure, t AS value FROM cards
+UNION ALL SELECT 'cartes', NULL, 'objectif', 98.0 FROM cards
+UNION ALL SELECT 'cartes', NULL, 'nb_non_conformes', nc::DOUBLE FROM cards
+UNION ALL SELECT 'cartes', NULL, 'nb_alertes', na::DOUBLE FROM cards
+UNION ALL SELECT 'par_ligne', ligne_production, 'taux_conformite_sanitaire', t FROM by_line
+UNION ALL SELECT 'par_ligne', ligne_production, 'nb_controles', c::DOUBLE FROM by_line
+UNION ALL SELECT 'par_ligne_type', coalesce(ligne_production, '') || ' / ' || coalesce(type_controle, ''),
+                 'taux_conformite_sanitaire', t FROM by_type
+UNION ALL SELECT 'par_ligne_type', coalesce(ligne_production, '') || ' / ' || coalesce(type_controle, ''),
+                 'nb_controles', c::DOUBLE FROM by_type
+"""

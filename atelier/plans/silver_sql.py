@@ -207,3 +207,76 @@ SELECT {_long('mail_id')} AS mail_id, expediteur, destinataire, sujet,
             WHEN corps_nettoye LIKE '% the %' THEN 'en' ELSE 'unknown' END AS langue_detectee
 FROM raw_mails
 """
+
+
+CONFORM_SILVER_TABLES = f"""
+SELECT 'clean_clients' AS table_name, client_id::VARCHAR AS row_id, 'raison_sociale' AS column_name, 'not_null' AS rule FROM ({CLEAN_CLIENTS}) WHERE raison_sociale IS NULL
+UNION ALL
+SELECT 'clean_clients' AS table_name, client_id::VARCHAR AS row_id, 'type_client' AS column_name, 'not_null' AS rule FROM ({CLEAN_CLIENTS}) WHERE type_client IS NULL
+UNION ALL
+SELECT 'clean_produits' AS table_name, produit_id::VARCHAR AS row_id, 'nom_produit' AS column_name, 'not_null' AS rule FROM ({CLEAN_PRODUCTS}) WHERE nom_produit IS NULL
+UNION ALL
+SELECT 'clean_produits' AS table_name, produit_id::VARCHAR AS row_id, 'categorie' AS column_name, 'not_null' AS rule FROM ({CLEAN_PRODUCTS}) WHERE categorie IS NULL
+UNION ALL
+SELECT 'clean_finance_transactions' AS table_name, transaction_id::VARCHAR AS row_id, 'date_transaction' AS column_name, 'not_null' AS rule FROM ({CLEAN_TRANSACTIONS}) WHERE date_transaction IS NULL
+UNION ALL
+SELECT 'clean_finance_transactions' AS table_name, transaction_id::VARCHAR AS row_id, 'type_transaction' AS column_name, 'not_null' AS rule FROM ({CLEAN_TRANSACTIONS}) WHERE type_transaction IS NULL
+UNION ALL
+SELECT 'clean_finance_transactions' AS table_name, transaction_id::VARCHAR AS row_id, 'montant_ht' AS column_name, 'not_null' AS rule FROM ({CLEAN_TRANSACTIONS}) WHERE montant_ht IS NULL
+UNION ALL
+SELECT 'clean_bilans_comptables' AS table_name, bilan_id::VARCHAR AS row_id, 'annee_fiscale' AS column_name, 'not_null' AS rule FROM ({CLEAN_BALANCE_SHEETS}) WHERE annee_fiscale IS NULL
+UNION ALL
+SELECT 'clean_bilans_comptables' AS table_name, bilan_id::VARCHAR AS row_id, 'type_bilan' AS column_name, 'not_null' AS rule FROM ({CLEAN_BALANCE_SHEETS}) WHERE type_bilan IS NULL
+UNION ALL
+SELECT 'clean_bilans_comptables' AS table_name, bilan_id::VARCHAR AS row_id, 'poste_comptable' AS column_name, 'not_null' AS rule FROM ({CLEAN_BALANCE_SHEETS}) WHERE poste_comptable IS NULL
+UNION ALL
+SELECT 'clean_bilans_comptables' AS table_name, bilan_id::VARCHAR AS row_id, 'montant' AS column_name, 'not_null' AS rule FROM ({CLEAN_BALANCE_SHEETS}) WHERE montant IS NULL
+UNION ALL
+SELECT 'clean_operations_production' AS table_name, ordre_fabrication_id::VARCHAR AS row_id, 'produit_id' AS column_name, 'not_null' AS rule FROM ({CLEAN_PRODUCTION}) WHERE produit_id IS NULL
+UNION ALL
+SELECT 'clean_operations_production' AS table_name, ordre_fabrication_id::VARCHAR AS row_id, 'ligne_production' AS column_name, 'not_null' AS rule FROM ({CLEAN_PRODUCTION}) WHERE ligne_production IS NULL
+UNION ALL
+SELECT 'clean_operations_production' AS table_name, ordre_fabrication_id::VARCHAR AS row_id, 'statut' AS column_name, 'not_null' AS rule FROM ({CLEAN_PRODUCTION}) WHERE statut IS NULL
+UNION ALL
+SELECT 'clean_supply_chain' AS table_name, commande_fournisseur_id::VARCHAR AS row_id, 'fournisseur_id' AS column_name, 'not_null' AS rule FROM ({CLEAN_SUPPLY}) WHERE fournisseur_id IS NULL
+UNION ALL
+SELECT 'clean_supply_chain' AS table_name, commande_fournisseur_id::VARCHAR AS row_id, 'produit_id' AS column_name, 'not_null' AS rule FROM ({CLEAN_SUPPLY}) WHERE produit_id IS NULL
+UNION ALL
+SELECT 'clean_supply_chain' AS table_name, commande_fournisseur_id::VARCHAR AS row_id, 'quantite' AS column_name, 'not_null' AS rule FROM ({CLEAN_SUPPLY}) WHERE quantite IS NULL
+UNION ALL
+SELECT 'clean_supply_chain' AS table_name, commande_fournisseur_id::VARCHAR AS row_id, 'date_commande' AS column_name, 'not_null' AS rule FROM ({CLEAN_SUPPLY}) WHERE date_commande IS NULL
+UNION ALL
+SELECT 'clean_supply_chain' AS table_name, commande_fournisseur_id::VARCHAR AS row_id, 'statut' AS column_name, 'not_null' AS rule FROM ({CLEAN_SUPPLY}) WHERE statut IS NULL
+UNION ALL
+SELECT 'clean_process_sanitaire' AS table_name, controle_id::VARCHAR AS row_id, 'ligne_production' AS column_name, 'not_null' AS rule FROM ({CLEAN_SANITARY}) WHERE ligne_production IS NULL
+UNION ALL
+SELECT 'clean_process_sanitaire' AS table_name, controle_id::VARCHAR AS row_id, 'type_controle' AS column_name, 'not_null' AS rule FROM ({CLEAN_SANITARY}) WHERE type_controle IS NULL
+UNION ALL
+SELECT 'clean_process_sanitaire' AS table_name, controle_id::VARCHAR AS row_id, 'date_controle' AS column_name, 'not_null' AS rule FROM ({CLEAN_SANITARY}) WHERE date_controle IS NULL
+UNION ALL
+SELECT 'clean_process_sanitaire' AS table_name, controle_id::VARCHAR AS row_id, 'resultat' AS column_name, 'not_null' AS rule FROM ({CLEAN_SANITARY}) WHERE resultat IS NULL
+UNION ALL
+SELECT 'clean_sales_orders' AS table_name, commande_id::VARCHAR AS row_id, 'client_id' AS column_name, 'not_null' AS rule FROM ({CLEAN_ORDERS}) WHERE client_id IS NULL
+UNION ALL
+SELECT 'clean_sales_orders' AS table_name, commande_id::VARCHAR AS row_id, 'date_commande' AS column_name, 'not_null' AS rule FROM ({CLEAN_ORDERS}) WHERE date_commande IS NULL
+UNION ALL
+SELECT 'clean_sales_orders' AS table_name, commande_id::VARCHAR AS row_id, 'statut_commande' AS column_name, 'not_null' AS rule FROM ({CLEAN_ORDERS}) WHERE statut_commande IS NULL
+UNION ALL
+SELECT 'clean_sales_distributions' AS table_name, ligne_id::VARCHAR AS row_id, 'commande_id' AS column_name, 'not_null' AS rule FROM ({CLEAN_ORDER_LINES}) WHERE commande_id IS NULL
+UNION ALL
+SELECT 'clean_sales_distributions' AS table_name, ligne_id::VARCHAR AS row_id, 'produit_id' AS column_name, 'not_null' AS rule FROM ({CLEAN_ORDER_LINES}) WHERE produit_id IS NULL
+UNION ALL
+SELECT 'clean_sales_distributions' AS table_name, ligne_id::VARCHAR AS row_id, 'quantite' AS column_name, 'not_null' AS rule FROM ({CLEAN_ORDER_LINES}) WHERE quantite IS NULL
+UNION ALL
+SELECT 'clean_sales_distributions' AS table_name, ligne_id::VARCHAR AS row_id, 'prix_unitaire_ht' AS column_name, 'not_null' AS rule FROM ({CLEAN_ORDER_LINES}) WHERE prix_unitaire_ht IS NULL
+UNION ALL
+SELECT 'clean_iot_measures' AS table_name, event_id::VARCHAR AS row_id, 'capteur_id' AS column_name, 'not_null' AS rule FROM ({CLEAN_READINGS}) WHERE capteur_id IS NULL
+UNION ALL
+SELECT 'clean_iot_measures' AS table_name, event_id::VARCHAR AS row_id, 'type_mesure' AS column_name, 'not_null' AS rule FROM ({CLEAN_READINGS}) WHERE type_mesure IS NULL
+UNION ALL
+SELECT 'clean_iot_measures' AS table_name, event_id::VARCHAR AS row_id, 'valeur' AS column_name, 'not_null' AS rule FROM ({CLEAN_READINGS}) WHERE valeur IS NULL
+UNION ALL
+SELECT 'clean_iot_measures' AS table_name, event_id::VARCHAR AS row_id, 'unite' AS column_name, 'not_null' AS rule FROM ({CLEAN_READINGS}) WHERE unite IS NULL
+UNION ALL
+SELECT 'clean_iot_measures' AS table_name, event_id::VARCHAR AS row_id, 'timestamp_capteur' AS column_name, 'not_null' AS rule FROM ({CLEAN_READINGS}) WHERE timestamp_capteur IS NULL
+"""

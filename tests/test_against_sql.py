@@ -52,6 +52,9 @@ CASES = {
     "recent_measures": gold_sql.RECENT_MEASURES,
     "report_balance_matrix": gold_sql.REPORT_BALANCE_MATRIX,
     "finance_kpis": gold_sql.FINANCE_KPIS,
+    "report_sales_overview": gold_sql.REPORT_SALES_OVERVIEW,
+    "report_sanitary": gold_sql.REPORT_SANITARY,
+    "conform_silver_tables": silver_sql.CONFORM_SILVER_TABLES,
     "gauge_temperature": dashboard_sql.GAUGE_TEMPERATURE,
     "gauge_pressure": dashboard_sql.GAUGE_PRESSURE,
     "gauge_humidity": dashboard_sql.GAUGE_HUMIDITY,
