@@ -39,11 +39,16 @@ def compact(df: DataFrame, target_rows: int = DEFAULT_TARGET_ROWS) -> tuple[Data
     return df.repartition(files), files
 
 
+def table_name_of(path: str) -> str:
+    name = path.rstrip("/").split("/")[-1]
+    return name[: -len(".parquet")] if name.endswith(".parquet") else name
+
+
 def compact_table(
     spark: SparkSession, source: str, destination: str, target_rows: int = DEFAULT_TARGET_ROWS
 ) -> DataFrame:
     """Rewrite a Parquet table into fewer, larger files at a new path; one status row."""
-    name = source.rstrip("/").split("/")[-1]
+    name = table_name_of(source)
     try:
         if destination.rstrip("/") == source.rstrip("/"):
             raise ValueError("the destination must differ from the table being read")
@@ -95,7 +100,7 @@ def cluster_table(
     spark: SparkSession, source: str, destination: str, cols: Sequence[str], files: int | None = None
 ) -> DataFrame:
     """Z-order rewrite of a Parquet table at a new path; one status row."""
-    name = source.rstrip("/").split("/")[-1]
+    name = table_name_of(source)
     try:
         df = spark.read.parquet(source)
         cluster(df, cols, files).write.mode("errorifexists").parquet(destination)
