@@ -45,12 +45,16 @@ def _offsets(counts: DataFrame, key: str, value: str, ascending: bool) -> dict[i
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write an intermediate result to the session's checkpoint folder and cut
-    its lineage, so that several small actions over it do not recompute it."""
+    """Write an intermediate result as Parquet under the session's checkpoint
+    folder and read it back: lineage is cut, later actions do not recompute
+    it, and reads of it are columnar with pruning and pushed-down filters."""
+    import uuid
+
     from atelier.sources.bronze import work_dir
 
-    work_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = work_dir(df.sparkSession, "_materialized", uuid.uuid4().hex)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def _lookup(mapping: dict[int, int], key_col: str):
@@ -141,17 +145,24 @@ def global_row_number(
     return b.withColumn(out, (_lookup(before, "__b") + F.row_number().over(w)).cast("int")).drop("__b")
 
 
-def add_surrogate_key(df: DataFrame, name: str, grain: list[str] | None = None, buckets: int = 64) -> DataFrame:
-    """A unique, repeatable BIGINT id.
+def add_surrogate_key(df: DataFrame, name: str, grain: list[str] | None = None, buckets: int = 4096) -> DataFrame:
+    """A unique, repeatable BIGINT id numbered from 1.
 
     Rows are spread over ``buckets`` by a hash of their grain, numbered inside
-    each bucket in grain order, and offset by the sizes of earlier buckets. The
-    same rows always get the same ids, whatever the input partitioning.
+    each bucket in grain order, and offset by the sizes of earlier buckets.
+    The offsets come from a table of at most ``buckets`` rows, broadcast to the
+    numbering; the same rows always get the same ids, whatever the input
+    partitioning.
     """
     grain = list(grain or df.columns)
     b = df.withColumn("__b", F.pmod(F.xxhash64(*[F.col(c) for c in grain]), F.lit(buckets)).cast("int"))
     counts = b.groupBy("__b").agg(F.count(F.lit(1)).alias("__bn"))
-    before = _offsets(counts, "__b", "__bn", ascending=True)
+    earlier = Window.orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("__b", F.coalesce(F.sum("__bn").over(earlier), F.lit(0)).cast("bigint").alias("__off"))
     order = [F.col(c).asc_nulls_first() for c in grain] + [F.col(c) for c in df.columns if c not in grain]
-    w = Window.partitionBy("__b").orderBy(*order)
-    return b.withColumn(name, _lookup(before, "__b") + F.row_number().over(w).cast("bigint")).drop("__b")
+    numbered = b.withColumn("__rn", F.row_number().over(Window.partitionBy("__b").orderBy(*order)))
+    return (
+        numbered.join(F.broadcast(offsets), "__b", "inner")
+        .withColumn(name, F.col("__off") + F.col("__rn").cast("bigint"))
+        .drop("__b", "__rn", "__off")
+    )

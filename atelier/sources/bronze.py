@@ -135,11 +135,11 @@ def append_table(df: DataFrame, path: str) -> None:
 
 
 def overwrite_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
-    """Replace a Parquet table; partitioned tables are clustered by their
-    partition columns first so that each partition is written by few tasks."""
-    w = df
+    """Replace a Parquet table; partitioned tables are rebalanced on their
+    partition columns (adaptive execution splits a skewed partition) so that
+    each partition is written by few tasks."""
     if partition_by:
-        w = df.repartition(*partition_by).write.partitionBy(*partition_by)
+        w = df.hint("rebalance", *partition_by).write.partitionBy(*partition_by)
     else:
         w = df.write
     w.mode("overwrite").parquet(path)

@@ -29,4 +29,4 @@ def client_documents(client_dim: DataFrame) -> DataFrame:
 
 def write_documents(docs: DataFrame, path: str, partition_key: str) -> None:
     """Write JSON documents grouped by their partition key (a NULL key is its own folder)."""
-    docs.repartition(partition_key).write.mode("overwrite").partitionBy(partition_key).json(path)
+    docs.hint("rebalance", partition_key).write.mode("overwrite").partitionBy(partition_key).json(path)

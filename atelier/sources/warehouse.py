@@ -109,7 +109,13 @@ class Warehouse:
         aggs = [F.count(F.lit(1)).alias("row_count")] + [c.alias(k) for k, c in (metrics or {}).items()]
         observed = df.observe(obs, *aggs)
         version, path = self.new_version_path(layer, name)
-        writer = observed.repartition(*partition_by).write.partitionBy(*partition_by) if partition_by else observed.write
+        # ``rebalance`` clusters rows by the partition columns but lets adaptive
+        # execution split a large partition (one month of a big fact) over tasks.
+        writer = (
+            observed.hint("rebalance", *partition_by).write.partitionBy(*partition_by)
+            if partition_by
+            else observed.write
+        )
         writer.mode("errorifexists").parquet(path)
         self.switch(layer, name, version)
         return dict(obs.get)
