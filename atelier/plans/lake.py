@@ -27,6 +27,7 @@ class Lake:
         self.bronze_dir = bronze_dir
         self.as_of = as_of
 
+
     def raw(self, name: str) -> DataFrame:
         return scan_table(self.spark, self.bronze_dir, name)
 
@@ -63,6 +64,14 @@ class Lake:
     def clean_orders(self) -> DataFrame:
         return silver.clean_orders(self.raw("raw_erp_sales"), self.raw("raw_sales_lines"))
 
+    @cached_property
+    def shared_orders(self) -> DataFrame:
+        """Cleaned orders written once for the datasets that read them twice
+        (client dimension and sales fact), instead of deduplicating twice."""
+        from atelier.operators.ranking import materialize
+
+        return materialize(self.clean_orders)
+
     @cached_property
     def clean_order_lines(self) -> DataFrame:
         return silver.clean_order_lines(self.raw("raw_sales_lines"))
@@ -78,7 +87,7 @@ class Lake:
     # gold
     @cached_property
     def client_dimension(self) -> DataFrame:
-        return gold.client_dimension(self.clean_clients, self.clean_orders, self.as_of)
+        return gold.client_dimension(self.clean_clients, self.shared_orders, self.as_of)
 
     @cached_property
     def product_dimension(self) -> DataFrame:
@@ -111,12 +120,12 @@ class Lake:
     @cached_property
     def sales_fact(self) -> DataFrame:
         return gold.sales_fact(
-            self.clean_orders, self.clean_order_lines, self.client_dimension, self.product_dimension
+            self.shared_orders, self.clean_order_lines, self.client_dimension, self.product_dimension
         )
 
     @cached_property
     def key_accounts(self) -> DataFrame:
-        return gold.key_accounts(self.clean_orders, self.client_dimension)
+        return gold.key_accounts(self.shared_orders, self.client_dimension)
 
     @cached_property
     def sensor_rollup(self) -> DataFrame:
