@@ -89,11 +89,15 @@ def z_value(df: DataFrame, cols: Sequence[str], bits: int = Z_BITS) -> DataFrame
     return df.withColumn("__z", z)
 
 
-def cluster(df: DataFrame, cols: Sequence[str], files: int | None = None) -> DataFrame:
-    """Rows ordered along several columns at once: range-partitioned and sorted by Z-value."""
+def cluster(
+    df: DataFrame, cols: Sequence[str], files: int | None = None, partition_by: Sequence[str] = ()
+) -> DataFrame:
+    """Rows ordered along several columns at once: range-partitioned and sorted by Z-value
+    (within each table partition when the table is partitioned)."""
     files = files or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     zd = z_value(df, cols)
-    return zd.repartitionByRange(files, "__z").sortWithinPartitions("__z").drop("__z")
+    keys = [*partition_by, "__z"]
+    return zd.repartitionByRange(files, *keys).sortWithinPartitions(*keys).drop("__z")
 
 
 def cluster_table(
@@ -139,19 +143,29 @@ def maintain_tables(
     rows = []
     for name, (layer, cols) in tables.items():
         try:
+            parts = wh.partition_columns(layer, name)
             src = wh.read(layer, name)
-            df, _ = compact(src, target_rows)
+            if parts:
+                # Rebalanced on the partition columns: few, large files per partition.
+                df = src.hint("rebalance", *parts)
+                writer = df.write.partitionBy(*parts)
+            else:
+                df, _ = compact(src, target_rows)
+                writer = df.write
             version, path = wh.new_version_path(layer, name)
-            df.write.option("maxRecordsPerFile", target_rows).mode("errorifexists").parquet(path)
+            writer.option("maxRecordsPerFile", target_rows).mode("errorifexists").parquet(path)
             wh.switch(layer, name, version)
             rows.append((name, "compact", "success"))
         except Exception:
             rows.append((name, "compact", "failed"))
         try:
+            parts = wh.partition_columns(layer, name)
             src = wh.read(layer, name)
             files = max(1, math.ceil(src.count() / target_rows))
             version, path = wh.new_version_path(layer, name)
-            cluster(src, cols, files).write.mode("errorifexists").parquet(path)
+            clustered = cluster(src, cols, files, parts)
+            writer = clustered.write.partitionBy(*parts) if parts else clustered.write
+            writer.option("maxRecordsPerFile", target_rows).mode("errorifexists").parquet(path)
             wh.switch(layer, name, version)
             rows.append((name, "cluster", "success"))
         except Exception:

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 POINTER = "_CURRENT"
+PARTITIONS = "_PARTITION_BY"
 VERSION_PREFIX = "v="
 
 
@@ -117,9 +118,16 @@ class Warehouse:
             else observed.write
         )
         writer.mode("errorifexists").parquet(path)
+        self.write_text(f"{self.table_dir(layer, name)}/{PARTITIONS}", ",".join(partition_by))
         self.switch(layer, name, version)
         return dict(obs.get)
 
+    def partition_columns(self, layer: str, name: str) -> tuple[str, ...]:
+        """The columns a table is partitioned by (empty when unpartitioned)."""
+        text = (self.read_text(f"{self.table_dir(layer, name)}/{PARTITIONS}") or "").strip()
+        return tuple(c for c in text.split(",") if c)
+
+
     def append(self, df: DataFrame, layer: str, name: str) -> dict:
         """Append rows to an append-only table (bronze landing); its folder is the table."""
         obs = Observation(f"{layer}.{name}.{uuid.uuid4().hex[:6]}")
