@@ -57,6 +57,23 @@ def conform(df: DataFrame, schema: str) -> DataFrame:
     return df.select(*cols)
 
 
+def conform_table(df: DataFrame, schema: str, defaults: Mapping[str, object] | None = None) -> DataFrame:
+    """Apply a table contract: every declared column with its type, ``try_cast`` so a
+    value that does not fit becomes NULL, and a default for declared columns the
+    input lacks (or NULL when none is given). Extra input columns are dropped."""
+    defaults = defaults or {}
+    cols = []
+    for part in _split_schema(schema):
+        name, typ = part.strip().split(" ", 1)
+        if name in df.columns:
+            c = F.col(name).try_cast(typ.strip())
+        else:
+            d = defaults.get(name)
+            c = (d if isinstance(d, Column) else F.lit(d)).try_cast(typ.strip())
+        cols.append(c.alias(name))
+    return df.select(*cols)
+
+
 def schema_names(schema: str) -> list[str]:
     return [p.strip().split(" ", 1)[0] for p in _split_schema(schema)]
 

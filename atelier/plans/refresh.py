@@ -283,3 +283,45 @@ def daily_refresh_all(
         warehouse.write_text(f"{run_dir}/step={order}", status[order])
     rows = [(execution_id, o, n, status[o]) for o, n, _, _ in DAILY_STEPS]
     return spark.createDataFrame(rows, STEP_SCHEMA)
+
+
+# --- views ---------------------------------------------------------------------------
+
+# Gold tables exposed to report and service readers as views of the same name.
+GOLD_VIEWS = (
+    "dim_clients",
+    "dim_products",
+    "fact_marges",
+    "dim_bilans_comptables",
+    "fact_forecast",
+    "fact_production",
+    "fact_supply_chain",
+    "fact_process_sanitaire",
+    "fact_ventes",
+    "dim_clients_grands_comptes",
+    "fact_iot_realtime",
+    "fact_iot_anomalies",
+)
+SHARED_VIEWS = ("clean_clients", "clean_produits")
+
+
+def publish_views(wh: Warehouse) -> DataFrame:
+    """Register every written shared and gold table as a temporary view, plus the
+    stacked monthly revenue of finance and sales as ``v_ca_cross_domain``.
+
+    Returns one row per view published.
+    """
+    from atelier.plans.measures import cross_domain_revenue
+
+    published = []
+    for layer, names in (("silver", SHARED_VIEWS), ("gold", GOLD_VIEWS)):
+        for name in names:
+            if wh.has(layer, name):
+                wh.read(layer, name).createOrReplaceTempView(name)
+                published.append((name, f"{layer}.{name}"))
+    if wh.has("gold", "fact_marges") and wh.has("gold", "fact_ventes"):
+        cross_domain_revenue(wh.read("gold", "fact_marges"), wh.read("gold", "fact_ventes")).createOrReplaceTempView(
+            "v_ca_cross_domain"
+        )
+        published.append(("v_ca_cross_domain", "gold.fact_marges + gold.fact_ventes"))
+    return wh.spark.createDataFrame(published, "view_name STRING, source STRING")

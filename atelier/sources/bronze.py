@@ -143,3 +143,33 @@ def overwrite_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()
     else:
         w = df.write
     w.mode("overwrite").parquet(path)
+
+
+def load_snapshot_jdbc(
+    spark: SparkSession,
+    url: str,
+    table: str,
+    partition_column: str,
+    lower_bound: int,
+    upper_bound: int,
+    num_partitions: int = 4,
+    properties: dict | None = None,
+) -> DataFrame:
+    """Read a whole source table over JDBC in ``num_partitions`` parallel range reads.
+
+    The bounds only shape the ranges (rows outside them are still read by the
+    first and last range). Land the result with ``land_bronze`` and a
+    warehouse write to replace the bronze copy, or append it for sources that
+    keep history.
+    """
+    reader = spark.read.format("jdbc").options(
+        url=url,
+        dbtable=table,
+        partitionColumn=partition_column,
+        lowerBound=str(lower_bound),
+        upperBound=str(upper_bound),
+        numPartitions=str(num_partitions),
+    )
+    for k, v in (properties or {}).items():
+        reader = reader.option(k, v)
+    return reader.load()

@@ -299,3 +299,27 @@ def test_division_helper(spark):
 
     df = spark.createDataFrame([(1.0, 0.0), (1.0, None), (1.0, 4.0)], "a DOUBLE, b DOUBLE")
     assert [r.x for r in df.select(div0(F.col("a"), F.col("b")).alias("x")).collect()] == [0.0, 0.0, 0.25]
+
+
+def test_conform_table_casts_and_defaults(spark):
+    from atelier.operators.dedup import conform_table
+
+    df = spark.createDataFrame([(1, "123.456", "x")], "a INT, b STRING, extra STRING")
+    out = conform_table(df, "a BIGINT, b DECIMAL(5,2), c STRING, d INT", {"c": "dflt"})
+    assert out.columns == ["a", "b", "c", "d"]
+    r = out.first()
+    assert (r.a, r.b, r.c, r.d) == (1, Decimal("123.46"), "dflt", None)
+    assert conform_table(df, "b DECIMAL(3,2)").first().b is None
+
+
+def test_publish_views(spark, small):
+    import tempfile
+
+    from atelier.plans import refresh
+    from atelier.sources.warehouse import Warehouse
+
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="atelier-views-"))
+    refresh.finance_domain_refresh(refresh.Job(spark, small, wh))
+    names = {r.view_name for r in refresh.publish_views(wh).collect()}
+    assert {"fact_marges", "fact_forecast", "dim_bilans_comptables"} <= names
+    assert spark.sql("SELECT count(*) AS n FROM fact_marges").first().n > 0
