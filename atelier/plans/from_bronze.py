@@ -127,7 +127,7 @@ def iqr_anomalies(spark: SparkSession, bronze_dir: str) -> DataFrame:
 # relational outputs over the facts
 def top_clients(spark: SparkSession, bronze_dir: str) -> DataFrame:
     lake = _lake(spark, bronze_dir)
-    return M.top_clients(lake.sales_fact, lake.client_dimension)
+    return M.top_clients(lake.sales_fact, lake.client_names)
 
 
 def monthly_revenue_series(spark: SparkSession, bronze_dir: str) -> DataFrame:

@@ -119,9 +119,16 @@ class Lake:
 
     @cached_property
     def sales_fact(self) -> DataFrame:
-        return gold.sales_fact(
-            self.shared_orders, self.clean_order_lines, self.client_dimension, self.product_dimension
-        )
+        # Every client of the fact has orders, and the client dimension holds, for a
+        # client with orders, exactly its cleaned client rows (or one empty row);
+        # likewise the product dimension carries the cleaned product rows. Looking
+        # up the cleaned tables gives the same rows without ranking the clients.
+        return gold.sales_fact(self.shared_orders, self.clean_order_lines, self.clean_clients, self.clean_products)
+
+    @cached_property
+    def client_names(self) -> DataFrame:
+        """Client id to name for clients with sales (same pairs as in the client dimension)."""
+        return self.clean_clients.select("client_id", "raison_sociale")
 
     @cached_property
     def key_accounts(self) -> DataFrame:

@@ -160,7 +160,7 @@ def report_sales_overview(sales: DataFrame, client_dim: DataFrame, where: M.Filt
 
 def report_client_analysis(sales: DataFrame, client_dim: DataFrame, where: M.Filters = None) -> DataFrame:
     """Top twenty clients by net revenue and active clients per ABC class."""
-    top = M.top_clients(sales, client_dim, where)
+    top = M.top_clients(sales, client_dim.select("client_id", "raison_sociale"), where)
     by_class = M.sales_measures(sales, client_dim, by=("categorie_abc",), where=where)
     return _stack(
         long_form(top, "top_clients", F.col("raison_sociale"), ["ca_net_ht"]),
