@@ -142,17 +142,17 @@ def cross_domain_revenue(spark: SparkSession, bronze_dir: str) -> DataFrame:
 # measures
 def finance_measures(spark: SparkSession, bronze_dir: str) -> DataFrame:
     lake = _lake(spark, bronze_dir)
-    return M.finance_measures(lake.monthly_margins, lake.client_dimension)
+    return M.finance_measures(lake.monthly_margins, lake.client_dimension_on_demand())
 
 
 def prior_year_revenue(spark: SparkSession, bronze_dir: str) -> DataFrame:
     lake = _lake(spark, bronze_dir)
-    return M.prior_year_revenue(lake.monthly_margins, lake.client_dimension)
+    return M.prior_year_revenue(lake.monthly_margins, lake.client_dimension_on_demand())
 
 
 def forecast_gap(spark: SparkSession, bronze_dir: str) -> DataFrame:
     lake = _lake(spark, bronze_dir)
-    return M.forecast_gap(lake.monthly_margins, lake.moving_average_forecast, lake.client_dimension)
+    return M.forecast_gap(lake.monthly_margins, lake.moving_average_forecast, lake.client_dimension_on_demand())
 
 
 def operations_measures(spark: SparkSession, bronze_dir: str) -> DataFrame:
@@ -162,7 +162,7 @@ def operations_measures(spark: SparkSession, bronze_dir: str) -> DataFrame:
 
 def sales_measures(spark: SparkSession, bronze_dir: str) -> DataFrame:
     lake = _lake(spark, bronze_dir)
-    return M.sales_measures(lake.sales_fact, lake.client_dimension)
+    return M.sales_measures(lake.sales_fact, lake.client_dimension_on_demand())
 
 
 def key_account_share(spark: SparkSession, bronze_dir: str) -> DataFrame:
@@ -185,7 +185,7 @@ def get_client(spark: SparkSession, bronze_dir: str) -> DataFrame:
 
 def finance_kpis(spark: SparkSession, bronze_dir: str) -> DataFrame:
     lake = _lake(spark, bronze_dir)
-    return X.finance_kpis(lake.monthly_margins, lake.moving_average_forecast, lake.client_dimension)
+    return X.finance_kpis(lake.monthly_margins, lake.moving_average_forecast, lake.client_dimension_on_demand())
 
 
 def list_orders(spark: SparkSession, bronze_dir: str) -> DataFrame:
@@ -203,7 +203,9 @@ def list_anomalies(spark: SparkSession, bronze_dir: str) -> DataFrame:
 # reports
 def report_finance_overview(spark: SparkSession, bronze_dir: str) -> DataFrame:
     lake = _lake(spark, bronze_dir)
-    return R.report_finance_overview(lake.monthly_margins, lake.moving_average_forecast, lake.client_dimension)
+    return R.report_finance_overview(
+        lake.monthly_margins, lake.moving_average_forecast, lake.client_dimension_on_demand()
+    )
 
 
 def report_margin_detail(spark: SparkSession, bronze_dir: str) -> DataFrame:
@@ -229,7 +231,7 @@ def report_sanitary(spark: SparkSession, bronze_dir: str) -> DataFrame:
 
 def report_sales_overview(spark: SparkSession, bronze_dir: str) -> DataFrame:
     lake = _lake(spark, bronze_dir)
-    return R.report_sales_overview(lake.sales_fact, lake.client_dimension)
+    return R.report_sales_overview(lake.sales_fact, lake.client_dimension_on_demand())
 
 
 def report_client_analysis(spark: SparkSession, bronze_dir: str) -> DataFrame:

@@ -123,7 +123,11 @@ class Lake:
         # client with orders, exactly its cleaned client rows (or one empty row);
         # likewise the product dimension carries the cleaned product rows. Looking
         # up the cleaned tables gives the same rows without ranking the clients.
-        return gold.sales_fact(self.shared_orders, self.clean_order_lines, self.clean_clients, self.clean_products)
+        return gold.sales_fact(self.clean_orders, self.clean_order_lines, self.clean_clients, self.clean_products)
+
+    def client_dimension_on_demand(self):
+        """The client dimension as a function, for measures that may not need it."""
+        return lambda: self.client_dimension
 
     @cached_property
     def client_names(self) -> DataFrame:

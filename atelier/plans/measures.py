@@ -48,9 +48,18 @@ def _drop(where: Filters, *cols: str) -> dict:
     return {k: v for k, v in (where or {}).items() if k not in cols}
 
 
-def with_client_class(fact: DataFrame, client_dim: DataFrame) -> DataFrame:
+def resolve(dim):
+    """A dimension given as a DataFrame or as a function building it on first need.
+
+    Building the client dimension ranks every client; measures that do not
+    filter or group on the class never ask for it.
+    """
+    return dim() if callable(dim) else dim
+
+
+def with_client_class(fact: DataFrame, client_dim) -> DataFrame:
     """Attach ``categorie_abc`` by client id; a client missing from the dimension has NULL class."""
-    classes = client_dim.select("client_id", "categorie_abc").dropDuplicates()
+    classes = resolve(client_dim).select("client_id", "categorie_abc").dropDuplicates()
     return fact.join(classes, "client_id", "left")
 
 

@@ -174,7 +174,7 @@ def report_key_accounts(
     """Class A share of net sales; monthly revenue against target; per-client tracking."""
     facts = M.apply_filters(M.with_client_class(sales, client_dim), where, allowed=("annee",))
     if where and "raison_sociale" in where:
-        named = M.apply_filters(client_dim.select("client_id", "raison_sociale"), where, allowed=("raison_sociale",))
+        named = M.apply_filters(M.resolve(client_dim).select("client_id", "raison_sociale"), where, allowed=("raison_sociale",))
         facts = facts.join(named.select("client_id"), "client_id", "left_semi")
     part = facts.agg(
         M.div0(F.sum(F.when(F.col("categorie_abc") == "A", F.col("ca_net_ht"))), F.sum("ca_net_ht")).alias(

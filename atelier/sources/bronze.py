@@ -89,7 +89,7 @@ def work_dir(spark: SparkSession, *parts: str) -> str:
     session leaves it unset (local runs, tests) is a fresh local folder made
     and registered as the checkpoint folder.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None)
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
         base = tempfile.mkdtemp(prefix="atelier-")
         spark.conf.set("spark.checkpoint.dir", base)
