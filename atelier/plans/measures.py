@@ -84,6 +84,26 @@ def _join_one_row(left: DataFrame, right: DataFrame) -> DataFrame:
     return lk.join(rk, "__one", "full").drop("__one")
 
 
+def grouping_sets(df: DataFrame, sets: Sequence[Sequence[str]], aggs: list[Column]) -> tuple[DataFrame, list[str]]:
+    """One aggregation over several groupings (``GROUPING SETS``), so a report page
+    reads its fact once. Adds ``__set``, the position of each row's grouping in ``sets``.
+    """
+    cols = []
+    for keys in sets:
+        for c in keys:
+            if c not in cols:
+                cols.append(c)
+    gid_of = {}
+    for i, keys in enumerate(sets):
+        gid = sum(1 << (len(cols) - 1 - j) for j, c in enumerate(cols) if c not in keys)
+        gid_of[gid] = i
+    g = df.groupingSets([list(k) for k in sets], *cols).agg(*aggs, F.grouping_id().alias("__gid"))
+    which = None
+    for gid, i in gid_of.items():
+        which = F.when(F.col("__gid") == gid, F.lit(i)) if which is None else which.when(F.col("__gid") == gid, F.lit(i))
+    return g.withColumn("__set", which).drop("__gid"), cols
+
+
 # --- finance --------------------------------------------------------------
 
 FINANCE_FILTERS = ("annee", "trimestre", "mois", "categorie_abc", "client_id")
@@ -176,32 +196,51 @@ def forecast_gap(
 # --- operations -----------------------------------------------------------
 
 
-def production_measures(prod: DataFrame, by: Sequence[str], where: Filters = None) -> DataFrame:
+def _grouped(df: DataFrame, by, aggs: list[Column]) -> DataFrame:
+    """``by`` is one grouping (a sequence of columns) or several (a list of sequences)."""
+    if by and not isinstance(by[0], str):
+        return grouping_sets(df, by, aggs)[0]
+    return df.groupBy(*by).agg(*aggs)
+
+
+def production_measures(prod: DataFrame, by, where: Filters = None) -> DataFrame:
     f = apply_filters(prod, where, allowed=("annee", "mois", "ligne_production", "produit_id", "semaine"))
-    g = f.groupBy(*by).agg(
-        F.avg(F.col("taux_rendement_moyen").cast("double")).alias("taux_rendement_moyen"),
-        F.sum("nb_incidents").alias("nb_incidents"),
-        F.sum("nb_ordres").alias("nb_ordres"),
-        F.sum("quantite_produite_total").alias("quantite_produite"),
+    g = _grouped(
+        f,
+        by,
+        [
+            F.avg(F.col("taux_rendement_moyen").cast("double")).alias("taux_rendement_moyen"),
+            F.sum("nb_incidents").alias("nb_incidents"),
+            F.sum("nb_ordres").alias("nb_ordres"),
+            F.sum("quantite_produite_total").alias("quantite_produite"),
+        ],
     )
     return g.withColumn("taux_incidents", div0(F.col("nb_incidents"), F.col("nb_ordres")))
 
 
-def supply_measures(supply: DataFrame, by: Sequence[str], where: Filters = None) -> DataFrame:
+def supply_measures(supply: DataFrame, by, where: Filters = None) -> DataFrame:
     f = apply_filters(supply, where, allowed=("annee", "mois", "fournisseur_id", "produit_id"))
-    return f.groupBy(*by).agg(
-        F.avg(F.col("delai_moyen_jours").cast("double")).alias("delai_moyen_livraison"),
-        F.avg(F.col("taux_retard_pct").cast("double")).alias("taux_retard"),
+    return _grouped(
+        f,
+        by,
+        [
+            F.avg(F.col("delai_moyen_jours").cast("double")).alias("delai_moyen_livraison"),
+            F.avg(F.col("taux_retard_pct").cast("double")).alias("taux_retard"),
+        ],
     )
 
 
-def sanitary_measures(sanitary: DataFrame, by: Sequence[str], where: Filters = None) -> DataFrame:
+def sanitary_measures(sanitary: DataFrame, by, where: Filters = None) -> DataFrame:
     f = apply_filters(sanitary, where, allowed=("annee", "mois", "ligne_production", "type_controle"))
-    return f.groupBy(*by).agg(
-        F.avg(F.col("taux_conformite_pct").cast("double")).alias("taux_conformite_sanitaire"),
-        F.sum("nb_non_conformes").alias("nb_non_conformes"),
-        F.sum("nb_alertes").alias("nb_alertes"),
-        F.sum("nb_controles").alias("nb_controles"),
+    return _grouped(
+        f,
+        by,
+        [
+            F.avg(F.col("taux_conformite_pct").cast("double")).alias("taux_conformite_sanitaire"),
+            F.sum("nb_non_conformes").alias("nb_non_conformes"),
+            F.sum("nb_alertes").alias("nb_alertes"),
+            F.sum("nb_controles").alias("nb_controles"),
+        ],
     )
 
 
@@ -250,16 +289,23 @@ def sales_measures(
     where: Filters = None,
 ) -> DataFrame:
     """Net revenue, orders, volume, basket, active clients and revenue per client."""
-    facts = apply_filters(_sales_facts(sales, client_dim, where, by), where)
-    g = facts.groupBy(*by).agg(
-        F.sum("ca_net_ht").alias("ca_net_ht"),
-        F.sum("nb_commandes").alias("nb_commandes"),
-        F.sum("quantite_totale").alias("volume_total"),
-        active_clients().alias("nb_clients_actifs"),
+    several = bool(by) and not isinstance(by[0], str)
+    flat = [c for keys in by for c in keys] if several else list(by)
+    facts = apply_filters(_sales_facts(sales, client_dim, where, flat), where)
+    g = _grouped(
+        facts,
+        by,
+        [
+            F.sum("ca_net_ht").alias("ca_net_ht"),
+            F.sum("nb_commandes").alias("nb_commandes"),
+            F.sum("quantite_totale").alias("volume_total"),
+            active_clients().alias("nb_clients_actifs"),
+        ],
     )
     ca = F.col("ca_net_ht")
+    keys = [c for c in g.columns if c not in ("ca_net_ht", "nb_commandes", "volume_total", "nb_clients_actifs")]
     return g.select(
-        *by,
+        *keys,
         ca.cast("decimal(38,6)").alias("ca_net_ht"),
         F.col("nb_commandes").cast("bigint").alias("nb_commandes"),
         F.col("volume_total").cast("bigint").alias("volume_total"),

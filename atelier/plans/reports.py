@@ -3,8 +3,9 @@
 Every page is one DataFrame of ``(visual, axis, measure, value)``: ``axis`` is
 the grouping value as text (months as ``yyyy-MM``, NULL groups as NULL) and
 NULL for card totals; ``value`` is a double. Each visual is a measure
-evaluated with its own grouping after the page filters; the visuals are
-unpivoted and stacked with ``unionByName``.
+evaluated with its own grouping after the page filters; where a page's
+visuals share one fact, all groupings are computed by a single
+``GROUPING SETS`` aggregation. The visuals are unpivoted and stacked.
 """
 
 from __future__ import annotations
@@ -108,9 +109,8 @@ def balance_matrix_wide(yoy: DataFrame, years: Sequence[int]) -> DataFrame:
 
 def report_production(prod: DataFrame, where: M.Filters = None) -> DataFrame:
     """Yield and incident cards, yield by date, output and incidents by line."""
-    cards = M.production_measures(prod, (), where)
-    by_date = M.production_measures(prod, ("date_production",), where)
-    by_line = M.production_measures(prod, ("ligne_production",), where)
+    m = M.production_measures(prod, [(), ("date_production",), ("ligne_production",)], where)
+    cards, by_date, by_line = (m.where(F.col("__set") == i) for i in range(3))
     return _stack(
         long_form(cards, "cartes", None, ["taux_rendement_moyen", "nb_incidents"]),
         long_form(
@@ -122,8 +122,8 @@ def report_production(prod: DataFrame, where: M.Filters = None) -> DataFrame:
 
 def report_supply(supply: DataFrame, where: M.Filters = None) -> DataFrame:
     """Delay and late-rate cards, late rate by supplier."""
-    cards = M.supply_measures(supply, (), where)
-    by_sup = M.supply_measures(supply, ("fournisseur_id",), where)
+    m = M.supply_measures(supply, [(), ("fournisseur_id",)], where)
+    cards, by_sup = (m.where(F.col("__set") == i) for i in range(2))
     return _stack(
         long_form(cards, "cartes", None, ["delai_moyen_livraison", "taux_retard"]),
         long_form(by_sup, "retard_par_fournisseur", F.col("fournisseur_id"), ["taux_retard"]),
@@ -132,9 +132,9 @@ def report_supply(supply: DataFrame, where: M.Filters = None) -> DataFrame:
 
 def report_sanitary(sanitary: DataFrame, where: M.Filters = None, target: float = SANITARY_TARGET) -> DataFrame:
     """Compliance against target, nonconformity and alert counts; compliance and checks by line then type."""
-    cards = M.sanitary_measures(sanitary, (), where).withColumn("objectif", F.lit(target))
-    by_line = M.sanitary_measures(sanitary, ("ligne_production",), where)
-    by_type = M.sanitary_measures(sanitary, ("ligne_production", "type_controle"), where)
+    m = M.sanitary_measures(sanitary, [(), ("ligne_production",), ("ligne_production", "type_controle")], where)
+    cards, by_line, by_type = (m.where(F.col("__set") == i) for i in range(3))
+    cards = cards.withColumn("objectif", F.lit(target))
     two = ["taux_conformite_sanitaire", "nb_controles"]
     return _stack(
         long_form(cards, "cartes", None, ["taux_conformite_sanitaire", "objectif", "nb_non_conformes", "nb_alertes"]),
@@ -148,9 +148,8 @@ def report_sanitary(sanitary: DataFrame, where: M.Filters = None, target: float
 
 def report_sales_overview(sales: DataFrame, client_dim: DataFrame, where: M.Filters = None) -> DataFrame:
     """Revenue, orders, basket and active-client cards; revenue by month and by channel."""
-    cards = M.sales_measures(sales, client_dim, by=(), where=where)
-    by_month = M.sales_measures(sales, client_dim, by=("annee", "mois"), where=where)
-    by_canal = M.sales_measures(sales, client_dim, by=("canal_vente",), where=where)
+    m = M.sales_measures(sales, client_dim, by=[(), ("annee", "mois"), ("canal_vente",)], where=where)
+    cards, by_month, by_canal = (m.where(F.col("__set") == i) for i in range(3))
     return _stack(
         long_form(cards, "cartes", None, ["ca_net_ht", "nb_commandes", "panier_moyen", "nb_clients_actifs"]),
         long_form(by_month, "ca_par_mois", month_text(), ["ca_net_ht"]),
