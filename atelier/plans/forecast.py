@@ -2,16 +2,16 @@
 
 Per series: a least-squares line of revenue on the month index, a mean
 residual per calendar month, and a band of ±1.2816 residual standard
-deviations (80%). Everything is a grouped aggregate keyed by the series, so
-thousands of series (one per category, client, ...) fit in the same three
-shuffles as one.
+deviations (80%). Everything is a window aggregate partitioned by the series,
+so thousands of series (one per category, client, ...) fit in the same few
+shuffles as one, each series in one task (a series holds one row per month).
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 MODEL_NAME = "trend_seasonal_v1"
@@ -33,59 +33,42 @@ def seasonal_forecast(
 
     ``series`` has ``ds`` (month start), ``ca_net_ht`` and the ``keys``; a NULL
     month is excluded. With no keys the category column is ``label``.
+
+    The future months are appended to the observed ones first; every fitted
+    quantity is then a window aggregate over the series (or the series and
+    calendar month), which ignores the empty revenue of future rows. So one
+    pass fits the line, the seasonal means and the residual spread, and the
+    future rows pick up their month's seasonal mean without a join.
     """
     from atelier.operators.ranking import materialize
 
     keys = list(keys)
-    # One row per series and month: small, and read by every step below.
+    # One row per series and month: small, and read twice below.
     obs = materialize(
         series.where(F.col("ds").isNotNull()).select(*keys, "ds", F.col("ca_net_ht").cast("double").alias("y"))
     )
-    first = obs.groupBy(*keys).agg(F.min("ds").alias("__first"), F.max("ds").alias("__last"))
-    obs = _join(obs, first, keys).withColumn("t", F.months_between("ds", "__first").cast("int"))
-    fit = obs.groupBy(*keys).agg(
-        F.regr_slope("y", "t").alias("__slope"),
-        F.regr_intercept("y", "t").alias("__icpt"),
-        F.avg("y").alias("__ybar"),
-        F.max("t").alias("__tmax"),
-        F.first("__last").alias("__last"),
-    )
-    fit = fit.select(
-        *keys,
-        F.coalesce("__slope", F.lit(0.0)).alias("__slope"),
-        F.coalesce("__icpt", "__ybar").alias("__icpt"),
-        "__tmax",
-        "__last",
-    )
-    trend = F.col("__icpt") + F.col("__slope") * F.col("t")
-    obs = _join(obs, fit, keys).withColumn("__trend", trend).withColumn("__m", F.month("ds"))
-    season = obs.groupBy(*keys, "__m").agg(F.avg(F.col("y") - F.col("__trend")).alias("__season"))
-    fitted = _join(obs, season, [*keys, "__m"]).withColumn(
-        "ca_prevu", F.col("__trend") + F.coalesce("__season", F.lit(0.0))
-    )
-    spread = fitted.groupBy(*keys).agg(
-        F.coalesce(F.stddev_samp(F.col("y") - F.col("ca_prevu")), F.lit(0.0)).alias("__s")
+    per_series = Window.partitionBy(*keys) if keys else Window.partitionBy()
+    last = obs.withColumn("__last", F.max("ds").over(per_series)).where(F.col("ds") == F.col("__last"))
+    future = last.select(
+        *keys, F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("__i"), "__last"
+    ).select(*keys, F.add_months("__last", F.col("__i")).alias("ds"), F.lit(None).cast("double").alias("y"))
+    rows = obs.unionByName(future).withColumn(
+        "t", F.months_between("ds", F.min("ds").over(per_series)).cast("int")
     )
-    history = fitted.select(*keys, "ds", "t", "y", "ca_prevu")
-    future = (
-        fit.select(*keys, "__icpt", "__slope", "__tmax", "__last", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("__i"))
-        .select(
-            *keys,
-            F.add_months("__last", F.col("__i")).alias("ds"),
-            (F.col("__tmax") + F.col("__i")).alias("t"),
-            F.lit(None).cast("double").alias("y"),
-            (F.col("__icpt") + F.col("__slope") * (F.col("__tmax") + F.col("__i"))).alias("__trend"),
-        )
-        .withColumn("__m", F.month("ds"))
+    slope = F.coalesce(F.regr_slope("y", "t").over(per_series), F.lit(0.0))
+    icpt = F.coalesce(F.regr_intercept("y", "t").over(per_series), F.avg("y").over(per_series))
+    rows = rows.withColumn("__trend", icpt + slope * F.col("t")).withColumn("__m", F.month("ds"))
+    per_month = Window.partitionBy(*keys, "__m")
+    rows = rows.withColumn(
+        "ca_prevu", F.col("__trend") + F.coalesce(F.avg(F.col("y") - F.col("__trend")).over(per_month), F.lit(0.0))
     )
-    future = _join(future, season, [*keys, "__m"]).select(
-        *keys, "ds", "t", "y", (F.col("__trend") + F.coalesce("__season", F.lit(0.0))).alias("ca_prevu")
+    rows = rows.withColumn(
+        "__s", F.coalesce(F.stddev_samp(F.col("y") - F.col("ca_prevu")).over(per_series), F.lit(0.0))
     )
-    out = _join(history.unionByName(future), spread, keys)
     p, y = F.col("ca_prevu"), F.col("y")
     band = F.lit(Z_80) * F.col("__s")
     cat = [F.col(k) for k in keys] if keys else [F.lit(label).cast("string").alias("categorie_produit")]
-    return out.select(
+    return rows.select(
         *cat,
         F.col("ds").alias("date_forecast"),
         F.lit(horizon).alias("horizon_mois"),
@@ -98,16 +81,3 @@ def seasonal_forecast(
         (p + band).alias("intervalle_confiance_haut"),
         F.lit(MODEL_NAME).alias("modele_utilise"),
     )
-
-
-def _join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Join per series on null-safe keys (a NULL category is its own series)."""
-    keys = list(keys)
-    if not keys:
-        lk = left.withColumn("__one", F.lit(1))
-        return lk.join(right.withColumn("__one", F.lit(1)), "__one", "inner").drop("__one")
-    r = right.withColumnsRenamed({k: f"__r_{k}" for k in keys})
-    cond = F.lit(True)
-    for k in keys:
-        cond = cond & left[k].eqNullSafe(r[f"__r_{k}"])
-    return left.join(r, cond, "left").drop(*[f"__r_{k}" for k in keys])
