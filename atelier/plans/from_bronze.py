@@ -244,14 +244,19 @@ def report_key_accounts(spark: SparkSession, bronze_dir: str) -> DataFrame:
     return R.report_key_accounts(lake.key_accounts, lake.sales_fact, lake.client_dimension)
 
 
-# incremental landing
+# incremental landing: the given table stands for the ERP source; selected rows are
+# appended to a bronze table of a new warehouse and read back from it
 def load_incremental(spark: SparkSession, bronze_dir: str) -> DataFrame:
-    return _load_incremental(_lake(spark, bronze_dir).raw("raw_erp_sales"))
+    wh = _warehouse(spark, "landing")
+    wh.append(_load_incremental(_lake(spark, bronze_dir).raw("raw_erp_sales")), "bronze", "raw_erp_sales")
+    return wh.read("bronze", "raw_erp_sales")
 
 
 def changed_order_lines(spark: SparkSession, bronze_dir: str) -> DataFrame:
     lake = _lake(spark, bronze_dir)
-    return _changed_lines(lake.raw("raw_sales_lines"), lake.raw("raw_erp_sales"))
+    wh = _warehouse(spark, "landing")
+    wh.append(_changed_lines(lake.raw("raw_sales_lines"), lake.raw("raw_erp_sales")), "bronze", "raw_sales_lines")
+    return wh.read("bronze", "raw_sales_lines")
 
 
 # semi-structured
