@@ -112,10 +112,15 @@ def land_bronze(df: DataFrame, source: str, batch_id: str, as_of: str) -> DataFr
 def load_incremental(raw: DataFrame, since: str = "1900-01-01", column: str = "date_modification") -> DataFrame:
     """Rows changed at or after ``since``; NULL or unparsable change times are not landed.
 
-    The predicate is a plain ``where`` so that a Parquet or JDBC source receives
-    it as a pushed-down filter.
+    On a source whose change time is typed (a JDBC table), the predicate is a
+    plain comparison that the source receives as a pushed-down filter; on text
+    extracts the text is read as a timestamp first.
     """
-    return raw.where(F.col(column).try_cast("timestamp") >= F.lit(since).cast("timestamp"))
+    typ = dict(raw.dtypes)[column]
+    bound = F.lit(since).cast("timestamp")
+    if typ.startswith("timestamp") or typ == "date":
+        return raw.where(F.col(column) >= bound)
+    return raw.where(F.col(column).try_cast("timestamp") >= bound)
 
 
 def changed_order_lines(lines: DataFrame, orders: DataFrame, since: str = "1900-01-01") -> DataFrame:

@@ -323,3 +323,15 @@ def test_publish_views(spark, small):
     names = {r.view_name for r in refresh.publish_views(wh).collect()}
     assert {"fact_marges", "fact_forecast", "dim_bilans_comptables"} <= names
     assert spark.sql("SELECT count(*) AS n FROM fact_marges").first().n > 0
+
+
+def test_incremental_landing_on_typed_and_text_sources(spark):
+    from atelier.sources.bronze import load_incremental
+
+    typed = spark.createDataFrame(
+        [(1, dt.datetime(2025, 1, 1)), (2, dt.datetime(2025, 6, 1)), (3, None)], "id INT, date_modification TIMESTAMP"
+    )
+    assert [r.id for r in load_incremental(typed, "2025-06-01").collect()] == [2]
+    text = spark.createDataFrame([(1, "2025-01-01 00:00:00"), (2, "2025-06-01 00:00:00"), (3, "hier")],
+                                 "id INT, date_modification STRING")
+    assert [r.id for r in load_incremental(text, "2025-06-01").collect()] == [2]
