@@ -490,3 +490,115 @@ UNION ALL SELECT 'par_ligne_type', coalesce(ligne_production, '') || ' / ' || co
 UNION ALL SELECT 'par_ligne_type', coalesce(ligne_production, '') || ' / ' || coalesce(type_controle, ''),
                  'nb_controles', c::DOUBLE FROM by_type
 """
+
+
+def _month_axis(annee: str = "annee", mois: str = "mois") -> str:
+    return f"CASE WHEN {annee} IS NOT NULL AND {mois} IS NOT NULL THEN printf('%04d-%02d', {annee}, {mois}) END"
+
+
+REPORT_PRODUCTION = f"""
+WITH {PRODUCTION_KPIS_CTE},
+cards AS (SELECT avg(taux_rendement_moyen::DOUBLE) AS t, sum(nb_incidents) AS i FROM production_kpis),
+by_date AS (SELECT date_production, avg(taux_rendement_moyen::DOUBLE) AS t FROM production_kpis GROUP BY 1),
+by_line AS (SELECT ligne_production, sum(quantite_produite_total) AS q, sum(nb_incidents) AS i
+            FROM production_kpis GROUP BY 1)
+SELECT 'cartes' AS visual, NULL::VARCHAR AS axis, 'taux_rendement_moyen' AS measure, t AS value FROM cards
+UNION ALL SELECT 'cartes', NULL, 'nb_incidents', i::DOUBLE FROM cards
+UNION ALL SELECT 'rendement_par_date', strftime(date_production, '%Y-%m-%d'), 'taux_rendement_moyen', t FROM by_date
+UNION ALL SELECT 'par_ligne', ligne_production, 'quantite_produite', q::DOUBLE FROM by_line
+UNION ALL SELECT 'par_ligne', ligne_production, 'nb_incidents', i::DOUBLE FROM by_line
+"""
+
+REPORT_SUPPLY = f"""
+WITH {SUPPLY_KPIS_CTE},
+cards AS (SELECT avg(delai_moyen_jours::DOUBLE) AS d, avg(taux_retard_pct::DOUBLE) AS r FROM supply_kpis),
+by_sup AS (SELECT fournisseur_id, avg(taux_retard_pct::DOUBLE) AS r FROM supply_kpis GROUP BY 1)
+SELECT 'cartes' AS visual, NULL::VARCHAR AS axis, 'delai_moyen_livraison' AS measure, d AS value FROM cards
+UNION ALL SELECT 'cartes', NULL, 'taux_retard', r FROM cards
+UNION ALL SELECT 'retard_par_fournisseur', fournisseur_id::VARCHAR, 'taux_retard', r FROM by_sup
+"""
+
+REPORT_CLIENT_ANALYSIS = f"""
+WITH {SALES_FACT_CTE},
+names AS (SELECT DISTINCT client_id, raison_sociale FROM client_dimension WHERE raison_sociale IS NOT NULL),
+per_name AS (SELECT n.raison_sociale, sum(s.ca_net_ht) AS ca FROM sales_fact s JOIN names n ON n.client_id = s.client_id
+             GROUP BY 1),
+top AS (SELECT * FROM per_name ORDER BY ca DESC NULLS LAST, raison_sociale LIMIT 20),
+classes AS (SELECT DISTINCT client_id, categorie_abc FROM client_dimension),
+by_class AS (
+  SELECT c.categorie_abc, count(DISTINCT s.client_id) + max(CASE WHEN s.client_id IS NULL THEN 1 ELSE 0 END) AS k
+  FROM sales_fact s LEFT JOIN classes c ON c.client_id = s.client_id GROUP BY 1)
+SELECT 'top_clients' AS visual, raison_sociale AS axis, 'ca_net_ht' AS measure, ca::DOUBLE AS value FROM top
+UNION ALL SELECT 'clients_par_classe', categorie_abc, 'nb_clients_actifs', k::DOUBLE FROM by_class
+"""
+
+REPORT_KEY_ACCOUNTS = f"""
+WITH {SALES_FACT_CTE},
+classes AS (SELECT DISTINCT client_id, categorie_abc FROM client_dimension),
+part AS (
+  SELECT sum(CASE WHEN c.categorie_abc = 'A' THEN s.ca_net_ht END) AS a, sum(s.ca_net_ht) AS t
+  FROM sales_fact s LEFT JOIN classes c ON c.client_id = s.client_id),
+ka_g AS (
+  SELECT a.client_id, a.raison_sociale, date_trunc('month', o.date_commande)::DATE AS date_periode,
+         sum(o.montant_apres_remise) AS ca
+  FROM client_dimension a JOIN clean_orders o ON o.client_id = a.client_id
+  WHERE a.categorie_abc = 'A' GROUP BY 1, 2, 3),
+ka AS (
+  SELECT raison_sociale, year(date_periode) AS annee, month(date_periode) AS mois, ca::DECIMAL(22,2) AS ca,
+         sum(ca) OVER (PARTITION BY client_id, raison_sociale, year(date_periode) ORDER BY month(date_periode)
+                       NULLS FIRST ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)::DECIMAL(32,2) AS ytd,
+         (ca * 1.1)::DECIMAL(24,3) AS target,
+         {_half_up_div(_scaled('ca', 2) + ' * 1000', _scaled('ca * 1.1', 3), 2)}::DECIMAL(10,2) AS att
+  FROM ka_g),
+by_month AS (SELECT annee, mois, sum(ca) AS ca, sum(target) AS target FROM ka GROUP BY 1, 2),
+suivi AS (SELECT raison_sociale, annee, mois, sum(ca) AS ca, sum(ytd) AS ytd, sum(att) AS att FROM ka GROUP BY 1, 2, 3)
+SELECT 'part' AS visual, NULL::VARCHAR AS axis, 'part_grands_comptes' AS measure,
+       CASE WHEN t = 0 OR t IS NULL THEN 0.0 ELSE a::DOUBLE / t::DOUBLE END AS value FROM part
+UNION ALL SELECT 'objectif_par_mois', {_month_axis()}, 'ca_mensuel_ht', ca::DOUBLE FROM by_month
+UNION ALL SELECT 'objectif_par_mois', {_month_axis()}, 'objectif_mensuel', target::DOUBLE FROM by_month
+UNION ALL SELECT 'suivi', coalesce(raison_sociale, '') || ' / ' || coalesce({_month_axis()}, ''), 'ca_mensuel_ht',
+                 ca::DOUBLE FROM suivi
+UNION ALL SELECT 'suivi', coalesce(raison_sociale, '') || ' / ' || coalesce({_month_axis()}, ''), 'ca_cumul_annee',
+                 ytd::DOUBLE FROM suivi
+UNION ALL SELECT 'suivi', coalesce(raison_sociale, '') || ' / ' || coalesce({_month_axis()}, ''),
+                 'atteinte_objectif_pct', att::DOUBLE FROM suivi
+"""
+
+REPORT_FINANCE_OVERVIEW = f"""
+WITH {MONTHLY_MARGINS_CTE}, {MOVING_AVERAGE_FORECAST_CTE},
+t AS (SELECT sum(chiffre_affaires_ht) AS ca, sum(cout_revient) AS cout FROM monthly_margins),
+a AS (SELECT annee, mois, sum(chiffre_affaires_ht) AS ca FROM monthly_margins GROUP BY 1, 2),
+f AS (SELECT annee_cible AS annee, mois_cible AS mois, sum(ca_prevu) AS fc FROM moving_average_forecast GROUP BY 1, 2),
+gap AS (SELECT coalesce(a.annee, f.annee) AS annee, coalesce(a.mois, f.mois) AS mois, a.ca, f.fc
+        FROM a FULL JOIN f ON a.annee IS NOT DISTINCT FROM f.annee AND a.mois IS NOT DISTINCT FROM f.mois),
+cat AS (SELECT categorie_produit, sum(chiffre_affaires_ht) - sum(cout_revient) AS mb FROM monthly_margins GROUP BY 1)
+SELECT 'cartes' AS visual, NULL::VARCHAR AS axis, 'ca_total_ht' AS measure, ca::DOUBLE AS value FROM t
+UNION ALL SELECT 'cartes', NULL, 'marge_brute_ratio', CASE WHEN ca = 0 OR ca IS NULL THEN 0.0
+                                                          ELSE (ca - cout)::DOUBLE / ca::DOUBLE END FROM t
+UNION ALL SELECT 'cartes', NULL, 'croissance_ca', CASE WHEN ca = 0 OR ca IS NULL THEN 0.0
+                                                      ELSE (ca - ca)::DOUBLE / ca::DOUBLE END FROM t
+UNION ALL SELECT 'ca_vs_forecast', {_month_axis()}, 'ca_total_ht', ca::DOUBLE FROM gap
+UNION ALL SELECT 'ca_vs_forecast', {_month_axis()}, 'forecast_ca', fc::DOUBLE FROM gap
+UNION ALL SELECT 'marge_par_categorie', categorie_produit, 'marge_brute', mb::DOUBLE FROM cat
+"""
+
+REPORT_MARGIN_DETAIL = f"""
+WITH {MONTHLY_MARGINS_CTE}, {CLIENT_DIMENSION_CTE},
+m AS (SELECT mm.*, c.type_client, c.raison_sociale FROM monthly_margins mm
+      LEFT JOIN client_dimension c ON c.client_id = mm.client_id),
+by_type AS (SELECT type_client, sum(chiffre_affaires_ht) AS ca, sum(cout_revient) AS cout FROM m GROUP BY 1),
+by_client AS (SELECT type_client, raison_sociale, sum(chiffre_affaires_ht) AS ca, sum(cout_revient) AS cout
+              FROM m GROUP BY 1, 2),
+wf AS (SELECT mois, sum(chiffre_affaires_ht) - sum(cout_revient) AS mb FROM m GROUP BY 1),
+wfc AS (SELECT mois, mb, sum(mb) OVER (ORDER BY mois NULLS FIRST ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+          AS cum FROM wf)
+SELECT 'par_type' AS visual, type_client AS axis, 'ca_total_ht' AS measure, ca::DOUBLE AS value FROM by_type
+UNION ALL SELECT 'par_type', type_client, 'marge_brute_ratio',
+                 CASE WHEN ca = 0 OR ca IS NULL THEN 0.0 ELSE (ca - cout)::DOUBLE / ca::DOUBLE END FROM by_type
+UNION ALL SELECT 'par_client', coalesce(type_client, '') || ' / ' || coalesce(raison_sociale, ''), 'ca_total_ht',
+                 ca::DOUBLE FROM by_client
+UNION ALL SELECT 'par_client', coalesce(type_client, '') || ' / ' || coalesce(raison_sociale, ''), 'marge_brute_ratio',
+                 CASE WHEN ca = 0 OR ca IS NULL THEN 0.0 ELSE (ca - cout)::DOUBLE / ca::DOUBLE END FROM by_client
+UNION ALL SELECT 'cascade', mois::VARCHAR, 'marge_brute', mb::DOUBLE FROM wfc
+UNION ALL SELECT 'cascade', mois::VARCHAR, 'marge_brute_cumulee', cum::DOUBLE FROM wfc
+"""

@@ -55,6 +55,12 @@ CASES = {
     "report_sales_overview": gold_sql.REPORT_SALES_OVERVIEW,
     "report_sanitary": gold_sql.REPORT_SANITARY,
     "conform_silver_tables": silver_sql.CONFORM_SILVER_TABLES,
+    "report_production": gold_sql.REPORT_PRODUCTION,
+    "report_supply": gold_sql.REPORT_SUPPLY,
+    "report_client_analysis": gold_sql.REPORT_CLIENT_ANALYSIS,
+    "report_key_accounts": gold_sql.REPORT_KEY_ACCOUNTS,
+    "report_finance_overview": gold_sql.REPORT_FINANCE_OVERVIEW,
+    "report_margin_detail": gold_sql.REPORT_MARGIN_DETAIL,
     "gauge_temperature": dashboard_sql.GAUGE_TEMPERATURE,
     "gauge_pressure": dashboard_sql.GAUGE_PRESSURE,
     "gauge_humidity": dashboard_sql.GAUGE_HUMIDITY,
