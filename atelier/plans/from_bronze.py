@@ -135,8 +135,11 @@ def monthly_revenue_series(spark: SparkSession, bronze_dir: str) -> DataFrame:
 
 
 def cross_domain_revenue(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    """Monthly finance revenue and net sales stacked; also published as the view ``v_ca_cross_domain``."""
     lake = _lake(spark, bronze_dir)
-    return M.cross_domain_revenue(lake.monthly_margins, lake.sales_fact)
+    df = M.cross_domain_revenue(lake.monthly_margins, lake.sales_fact)
+    df.createOrReplaceTempView("v_ca_cross_domain")
+    return df
 
 
 # measures
