@@ -34,27 +34,28 @@ def seasonal_forecast(
     ``series`` has ``ds`` (month start), ``ca_net_ht`` and the ``keys``; a NULL
     month is excluded. With no keys the category column is ``label``.
 
-    The future months are appended to the observed ones first; every fitted
-    quantity is then a window aggregate over the series (or the series and
-    calendar month), which ignores the empty revenue of future rows. So one
-    pass fits the line, the seasonal means and the residual spread, and the
-    future rows pick up their month's seasonal mean without a join.
+    The future months are generated from each series' last row in the same
+    pass; every fitted quantity is then a window aggregate over the series (or
+    the series and calendar month), which ignores the empty revenue of future
+    rows. So the series is read once, and the future rows pick up their
+    month's seasonal mean without a join.
     """
-    from atelier.operators.ranking import materialize
-
     keys = list(keys)
-    # One row per series and month: small, and read twice below.
-    obs = materialize(
-        series.where(F.col("ds").isNotNull()).select(*keys, "ds", F.col("ca_net_ht").cast("double").alias("y"))
-    )
+    obs = series.where(F.col("ds").isNotNull()).select(*keys, "ds", F.col("ca_net_ht").cast("double").alias("y"))
     per_series = Window.partitionBy(*keys) if keys else Window.partitionBy()
-    last = obs.withColumn("__last", F.max("ds").over(per_series)).where(F.col("ds") == F.col("__last"))
-    future = last.select(
-        *keys, F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("__i"), "__last"
-    ).select(*keys, F.add_months("__last", F.col("__i")).alias("ds"), F.lit(None).cast("double").alias("y"))
-    rows = obs.unionByName(future).withColumn(
-        "t", F.months_between("ds", F.min("ds").over(per_series)).cast("int")
+    # The last observed row of each series also yields the ``horizon`` future
+    # rows (offset 1..horizon, no revenue); every other row yields itself.
+    obs = obs.withColumn("__last", F.max("ds").over(per_series))
+    offsets = F.when(F.col("ds") == F.col("__last"), F.sequence(F.lit(0), F.lit(horizon))).otherwise(
+        F.array(F.lit(0))
+    )
+    rows = obs.select(*keys, "ds", "y", F.explode(offsets).alias("__k"))
+    rows = rows.select(
+        *keys,
+        F.add_months("ds", F.col("__k")).alias("ds"),
+        F.when(F.col("__k") == 0, F.col("y")).alias("y"),
     )
+    rows = rows.withColumn("t", F.months_between("ds", F.min("ds").over(per_series)).cast("int"))
     slope = F.coalesce(F.regr_slope("y", "t").over(per_series), F.lit(0.0))
     icpt = F.coalesce(F.regr_intercept("y", "t").over(per_series), F.avg("y").over(per_series))
     rows = rows.withColumn("__trend", icpt + slope * F.col("t")).withColumn("__m", F.month("ds"))
