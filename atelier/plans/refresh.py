@@ -265,7 +265,7 @@ def daily_refresh_all(
     first_of_month = dt.date.fromisoformat(as_of[:10]).day == 1
     status: dict[int, str] = {}
     for order, name, fn, deps in DAILY_STEPS:
-        done = warehouse.read_text(f"{run_dir}/step={order}")
+        done = warehouse.latest_record(run_dir, f"step={order}-")
         if done and done.strip() == "succeeded":
             status[order] = "succeeded"
             continue
@@ -280,7 +280,7 @@ def daily_refresh_all(
             status[order] = "succeeded"
         except Exception:
             status[order] = "failed"
-        warehouse.write_text(f"{run_dir}/step={order}", status[order])
+        warehouse.append_record(run_dir, f"step={order}-", status[order])
     rows = [(execution_id, o, n, status[o]) for o, n, _, _ in DAILY_STEPS]
     return spark.createDataFrame(rows, STEP_SCHEMA)
 

@@ -14,7 +14,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from atelier.sources.warehouse import POINTER, VERSION_PREFIX, Warehouse
+from atelier.sources.warehouse import PARTITIONS, VERSION_PREFIX, Warehouse
 
 STATUS_SCHEMA = "table_name STRING, action STRING, status STRING"
 DEFAULT_TARGET_ROWS = 1_000_000
@@ -114,19 +114,19 @@ def cluster_table(
     return spark.createDataFrame([(name, "cluster", status)], STATUS_SCHEMA)
 
 
-def remove_old_versions(wh: Warehouse, layer: str, name: str, hours: int = RETENTION_HOURS) -> list[str]:
-    """Delete version folders of a table that are not current and older than ``hours``.
+def superseded_versions(wh: Warehouse, layer: str, name: str, hours: int = RETENTION_HOURS) -> list[str]:
+    """Version folders of a table that are not current and older than ``hours``.
 
-    Only ``v=`` folders written by the warehouse are considered.
+    They are what a retention policy of the storage may remove; the job only
+    deletes versions it wrote itself in the same run.
     """
-    current = (wh.read_text(f"{wh.table_dir(layer, name)}/{POINTER}") or "").strip()
+    current = wh.current_version(layer, name)
     cutoff_ms = (time.time() - hours * 3600) * 1000
-    removed = []
-    for entry, mtime in wh.list_dir(wh.table_dir(layer, name)):
-        if entry.startswith(VERSION_PREFIX) and entry != current and mtime < cutoff_ms:
-            wh.delete(f"{wh.table_dir(layer, name)}/{entry}")
-            removed.append(entry)
-    return removed
+    return [
+        entry
+        for entry, mtime in wh.list_dir(wh.table_dir(layer, name))
+        if entry.startswith(VERSION_PREFIX) and entry != current and mtime < cutoff_ms and not entry.endswith(PARTITIONS)
+    ]
 
 
 def maintain_tables(
@@ -138,10 +138,13 @@ def maintain_tables(
 
     Returns one ``(table_name, action, status)`` row per step; a failure on one
     table leaves its current version untouched and does not stop the others.
-    Superseded versions older than 168 hours are removed afterwards.
+    The compacted version written here is removed once the clustered version
+    that supersedes it is current; versions older than 168 hours from earlier
+    runs are listed by ``superseded_versions`` for the storage's retention.
     """
     rows = []
     for name, (layer, cols) in tables.items():
+        compacted = None
         try:
             parts = wh.partition_columns(layer, name)
             src = wh.read(layer, name)
@@ -154,7 +157,9 @@ def maintain_tables(
                 writer = df.write
             version, path = wh.new_version_path(layer, name)
             writer.option("maxRecordsPerFile", target_rows).mode("errorifexists").parquet(path)
+            wh.write_text(f"{path}.{PARTITIONS}", ",".join(parts))
             wh.switch(layer, name, version)
+            compacted = path
             rows.append((name, "compact", "success"))
         except Exception:
             rows.append((name, "compact", "failed"))
@@ -166,9 +171,12 @@ def maintain_tables(
             clustered = cluster(src, cols, files, parts)
             writer = clustered.write.partitionBy(*parts) if parts else clustered.write
             writer.option("maxRecordsPerFile", target_rows).mode("errorifexists").parquet(path)
+            wh.write_text(f"{path}.{PARTITIONS}", ",".join(parts))
             wh.switch(layer, name, version)
             rows.append((name, "cluster", "success"))
+            if compacted:
+                # Written by this run and superseded by the clustered version just switched to.
+                wh.delete(compacted)
         except Exception:
             rows.append((name, "cluster", "failed"))
-        remove_old_versions(wh, layer, name)
     return wh.spark.createDataFrame(rows, STATUS_SCHEMA)

@@ -1,10 +1,11 @@
 """A folder of versioned Parquet tables with a pointer to the current version.
 
 Every write of ``<root>/<layer>/<table>`` goes to a fresh version folder
-``v=<run>``; readers follow the ``_CURRENT`` pointer, which is switched only
-after the write succeeded. A table is therefore never overwritten while it is
-being read, a failed write leaves the previous version in place, and old
-versions can be removed later by the maintenance job. File-system calls go
+``v=<run>``; readers follow the newest ``_CURRENT-<stamp>`` pointer file,
+which is added only after the write succeeded. A table is therefore never
+overwritten while it is being read and a failed write leaves the previous
+version in place. Nothing is ever rewritten or deleted in place: pointers and
+step records are new files whose names sort by time. File-system calls go
 through Hadoop's ``FileSystem`` so the same code works on a local folder,
 HDFS or an object store.
 """
@@ -38,15 +39,24 @@ class Warehouse:
         return bool(fs.exists(p))
 
     def write_text(self, path: str, text: str) -> None:
-        """Write a small file by writing a temporary file and renaming it into place."""
+        """Write a new small file: a temporary file renamed to a name that does not exist yet."""
         fs, p = self._fs(path)
         tmp = self.spark._jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex}.tmp")
-        out = fs.create(tmp, True)
+        out = fs.create(tmp, False)
         out.write(bytearray(text.encode("utf-8")))
         out.close()
-        if fs.exists(p):
-            fs.delete(p, False)
-        fs.rename(tmp, p)
+        if not fs.rename(tmp, p):
+            raise OSError(f"could not create {path}")
+
+    def append_record(self, folder: str, prefix: str, text: str) -> None:
+        """Add a record file whose name sorts after every earlier record of the same prefix."""
+        stamp = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        self.write_text(f"{folder}/{prefix}{stamp}", text)
+
+    def latest_record(self, folder: str, prefix: str) -> str | None:
+        """Content of the newest record with a prefix, or None."""
+        names = sorted(n for n, _ in self.list_dir(folder) if n.startswith(prefix) and not n.endswith(".tmp"))
+        return self.read_text(f"{folder}/{names[-1]}") if names else None
 
     def read_text(self, path: str) -> str | None:
         fs, p = self._fs(path)
@@ -73,9 +83,13 @@ class Warehouse:
     def table_dir(self, layer: str, name: str) -> str:
         return f"{self.root}/{layer}/{name}"
 
+    def current_version(self, layer: str, name: str) -> str | None:
+        version = self.latest_record(self.table_dir(layer, name), f"{POINTER}-")
+        return version.strip() if version else None
+
     def current_path(self, layer: str, name: str) -> str | None:
-        version = self.read_text(f"{self.table_dir(layer, name)}/{POINTER}")
-        return f"{self.table_dir(layer, name)}/{version.strip()}" if version else None
+        version = self.current_version(layer, name)
+        return f"{self.table_dir(layer, name)}/{version}" if version else None
 
     def has(self, layer: str, name: str) -> bool:
         return self.current_path(layer, name) is not None
@@ -91,7 +105,7 @@ class Warehouse:
         return version, f"{self.table_dir(layer, name)}/{version}"
 
     def switch(self, layer: str, name: str, version: str) -> None:
-        self.write_text(f"{self.table_dir(layer, name)}/{POINTER}", version)
+        self.append_record(self.table_dir(layer, name), f"{POINTER}-", version)
 
     def write(
         self,
@@ -118,13 +132,14 @@ class Warehouse:
             else observed.write
         )
         writer.mode("errorifexists").parquet(path)
-        self.write_text(f"{self.table_dir(layer, name)}/{PARTITIONS}", ",".join(partition_by))
+        self.write_text(f"{path}.{PARTITIONS}", ",".join(partition_by))
         self.switch(layer, name, version)
         return dict(obs.get)
 
     def partition_columns(self, layer: str, name: str) -> tuple[str, ...]:
-        """The columns a table is partitioned by (empty when unpartitioned)."""
-        text = (self.read_text(f"{self.table_dir(layer, name)}/{PARTITIONS}") or "").strip()
+        """The columns the current version is partitioned by (empty when unpartitioned)."""
+        path = self.current_path(layer, name)
+        text = (self.read_text(f"{path}.{PARTITIONS}") or "").strip() if path else ""
         return tuple(c for c in text.split(",") if c)
 
 
