@@ -67,8 +67,3 @@ def to_boolean(c: str | Column) -> Column:
 def normalize_code(c: str | Column) -> Column:
     """Trim leading and trailing spaces (not tabs), then lower-case."""
     return F.lower(F.trim(col_of(c)))
-
-
-def round_half_up(c: Column, places: int) -> Column:
-    """``F.round`` rounds half up on decimals and doubles alike."""
-    return F.round(c, places)

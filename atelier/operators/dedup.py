@@ -74,10 +74,6 @@ def conform_table(df: DataFrame, schema: str, defaults: Mapping[str, object] | N
     return df.select(*cols)
 
 
-def schema_names(schema: str) -> list[str]:
-    return [p.strip().split(" ", 1)[0] for p in _split_schema(schema)]
-
-
 def _split_schema(schema: str) -> list[str]:
     parts, depth, cur = [], 0, ""
     for ch in schema:

@@ -83,10 +83,6 @@ PLAUSIBLE_RANGES = {"temperature": (-50.0, 500.0), "pression": (0.0, 1000.0), "h
 MIN_SIGNAL_QUALITY = 50.0
 
 
-def _batch(df: DataFrame) -> DataFrame:
-    return df.withColumn("_source_batch_id", F.col("_batch_id"))
-
-
 def clean_clients(raw: DataFrame) -> DataFrame:
     """Client master: upper-cased trimmed name, normalised type and email,
     France by default, five-character postcode, always active."""

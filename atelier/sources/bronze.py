@@ -134,22 +134,6 @@ def changed_order_lines(lines: DataFrame, orders: DataFrame, since: str = "1900-
     return lines.join(changed, to_int(lines["commande_id"]) == changed["__cid"], "left_semi")
 
 
-def append_table(df: DataFrame, path: str) -> None:
-    """Append rows to a Parquet table (bronze landing)."""
-    df.write.mode("append").parquet(path)
-
-
-def overwrite_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
-    """Replace a Parquet table; partitioned tables are rebalanced on their
-    partition columns (adaptive execution splits a skewed partition) so that
-    each partition is written by few tasks."""
-    if partition_by:
-        w = df.hint("rebalance", *partition_by).write.partitionBy(*partition_by)
-    else:
-        w = df.write
-    w.mode("overwrite").parquet(path)
-
-
 def load_snapshot_jdbc(
     spark: SparkSession,
     url: str,

@@ -335,3 +335,12 @@ def test_incremental_landing_on_typed_and_text_sources(spark):
     text = spark.createDataFrame([(1, "2025-01-01 00:00:00"), (2, "2025-06-01 00:00:00"), (3, "hier")],
                                  "id INT, date_modification STRING")
     assert [r.id for r in load_incremental(text, "2025-06-01").collect()] == [2]
+
+
+def test_calendar_parts_and_defaults(spark):
+    from atelier.operators.dedup import add_calendar, fill_defaults
+
+    df = spark.createDataFrame([(dt.date(2026, 1, 1), None), (None, "x")], "d DATE, s STRING")
+    rows = fill_defaults(add_calendar(df, "d"), {"s": "vide"}).collect()
+    assert (rows[0].annee, rows[0].mois, rows[0].trimestre, rows[0].semaine, rows[0].s) == (2026, 1, 1, 1, "vide")
+    assert (rows[1].annee, rows[1].s) == (None, "x")
