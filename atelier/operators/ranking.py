@@ -76,13 +76,14 @@ def percent_rank_desc(
 
     rank = 1 + rows with a greater value (NULL rows: 1 + non-NULL rows);
     percent rank = (rank − 1) / (n − 1), or 0 when n is 1. The input is
-    written once; its distinct values are counted (partial aggregation
-    collapses a hot value) and ranked, then joined back on the value. The
-    number of distinct values is checked first: up to ``single_task_limit``
-    they are ranked by one window, beyond it per value-range bucket.
+    written once; its distinct values are counted from that copy (partial
+    aggregation collapses a hot value) and ranked, then joined back on the
+    value. The number of distinct values is checked first: up to
+    ``single_task_limit`` they are ranked by one window, beyond it per
+    value-range bucket.
     """
     df = materialize(df)
-    counts = materialize(df.groupBy(value).agg(F.count(F.lit(1)).alias("__n")))
+    counts = df.groupBy(value).agg(F.count(F.lit(1)).alias("__n"))
     if counts.count() <= single_task_limit:
         ordered = Window.orderBy(F.col(value).desc_nulls_last())
         ranked = counts.select(
