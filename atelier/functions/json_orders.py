@@ -57,9 +57,8 @@ def as_amount(v: Column, key: str) -> Column:
     )
 
 
-def validation_errors(payload: Column) -> Column:
-    """Stable error codes of a payload, in a fixed order; empty when valid."""
-    v = payload_variant(payload)
+def validation_errors(v: Column) -> Column:
+    """Stable error codes of a parsed payload (``payload_variant``), in a fixed order; empty when valid."""
     checks = [F.when(json_type(v, k).isNull(), F.lit(f"missing_{k}")) for k in REQUIRED_KEYS]
     status_t = json_type(v, "status")
     status_ok = (status_t == "STRING") & as_text(v, "status").isin(*ORDER_STATUSES)
@@ -72,13 +71,17 @@ def validation_errors(payload: Column) -> Column:
 
 
 def validate_json_orders(raw: DataFrame, payload: str = "order_payload") -> DataFrame:
-    """One row per payload with ``valid``, its ``errors`` and its ``order_id`` as text."""
-    v = payload_variant(F.col(payload))
-    return raw.select(
-        F.col(payload).alias("order_payload"),
-        (F.size(validation_errors(F.col(payload))) == 0).alias("valid"),
-        validation_errors(F.col(payload)).alias("errors"),
-        as_text(v, "order_id").alias("order_id"),
+    """One row per payload with ``valid``, its ``errors`` and its ``order_id`` as text.
+
+    Each payload is parsed once into a VARIANT column; every check reads it.
+    """
+    parsed = raw.select(F.col(payload).alias("order_payload"), payload_variant(F.col(payload)).alias("__v"))
+    checked = parsed.select("order_payload", validation_errors(F.col("__v")).alias("errors"), "__v")
+    return checked.select(
+        "order_payload",
+        (F.size("errors") == 0).alias("valid"),
+        "errors",
+        as_text(F.col("__v"), "order_id").alias("order_id"),
     )
 
 
@@ -113,7 +116,7 @@ def ingest_json_orders(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     Validation runs once; both outputs are filters of the same annotated rows.
     """
-    annotated = raw.withColumn("__errors", validation_errors(F.col("order_payload")))
+    annotated = raw.withColumn("__errors", validation_errors(payload_variant(F.col("order_payload"))))
     valid = annotated.where(F.size("__errors") == 0).drop("__errors")
     quarantine = annotated.where(F.size("__errors") > 0).withColumnRenamed("__errors", "errors")
     return parse_json_orders(valid), quarantine
