@@ -77,3 +77,36 @@ def test_exported_documents_round_trip(spark, small):
         "type_client STRING"
     ).json(path).select(*docs.columns)
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, docs.collect()), key=repr)
+
+
+versions = st.lists(
+    st.tuples(
+        st.sampled_from(["7", "07", "8", None]),
+        st.integers(min_value=0, max_value=3),
+        st.sampled_from(["b1", "b2", None]),
+        st.sampled_from(["x", "y", None]),
+    ),
+    min_size=1,
+    max_size=30,
+)
+
+
+@settings(max_examples=25, deadline=None, suppress_health_check=list(HealthCheck))
+@given(versions)
+def test_newest_version_per_key_matches_a_sort(spark, rows):
+    from atelier.operators.dedup import latest_per_key
+
+    base = dt.datetime(2026, 1, 1)
+    data = [(k, base + dt.timedelta(hours=h), b, v) for k, h, b, v in rows]
+    df = spark.createDataFrame(data, "k STRING, _ingestion_ts TIMESTAMP, _batch_id STRING, v STRING")
+    got = sorted((tuple(r) for r in latest_per_key(df, "k").collect()), key=repr)
+
+    def desc_nulls_last(x):
+        return (x is not None, x)
+
+    want = []
+    for key in {r[0] for r in data}:
+        group = [r for r in data if r[0] == key]
+        best = max(group, key=lambda r: (desc_nulls_last(r[1]), desc_nulls_last(r[2]), desc_nulls_last(r[3])))
+        want.append(best)
+    assert got == sorted(want, key=repr)
