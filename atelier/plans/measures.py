@@ -16,11 +16,12 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from atelier.operators.aggregates import div0
+from atelier.operators.aggregates import dec, div0
 from atelier.operators.dedup import conform
 
 Filters = Mapping[str, object] | None
 
+# Net margin as a share of gross margin.
 NET_RATIO = "0.85"
 # Number of best clients summed by the top-clients revenue measure.
 TOP_N = 10
@@ -106,6 +107,7 @@ def grouping_sets(df: DataFrame, sets: Sequence[Sequence[str]], aggs: list[Colum
 
 # --- finance --------------------------------------------------------------
 
+# Columns the finance and sales measures can be filtered on.
 FINANCE_FILTERS = ("annee", "trimestre", "mois", "categorie_abc", "client_id")
 
 
@@ -120,13 +122,13 @@ def finance_measures(
     margins: DataFrame, client_dim: DataFrame, by: Sequence[str] = ("annee", "mois"), where: Filters = None
 ) -> DataFrame:
     """Revenue, gross and net margin and their ratios over the margins fact."""
-    facts = apply_filters(_finance_facts(margins, client_dim, where), where)
+    facts = apply_filters(_finance_facts(margins, client_dim, where), where, FINANCE_FILTERS)
     g = facts.groupBy(*by).agg(
         F.sum("chiffre_affaires_ht").alias("ca_total_ht"), F.sum("cout_revient").alias("__cout")
     )
     ca = F.col("ca_total_ht")
     gross = (ca - F.col("__cout")).cast("decimal(38,4)")
-    net = (F.lit(0.85).cast("decimal(2,2)") * gross).cast("decimal(38,6)")
+    net = (dec(NET_RATIO) * gross).cast("decimal(38,6)")
     g = g.select(
         *by,
         ca.cast("decimal(38,2)").alias("ca_total_ht"),
@@ -291,7 +293,7 @@ def sales_measures(
     """Net revenue, orders, volume, basket, active clients and revenue per client."""
     several = bool(by) and not isinstance(by[0], str)
     flat = [c for keys in by for c in keys] if several else list(by)
-    facts = apply_filters(_sales_facts(sales, client_dim, where, flat), where)
+    facts = apply_filters(_sales_facts(sales, client_dim, where, flat), where, SALES_FILTERS)
     g = _grouped(
         facts,
         by,
