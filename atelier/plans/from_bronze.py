@@ -493,8 +493,10 @@ def ingest_json_orders(spark: SparkSession, bronze_dir: str) -> DataFrame:
 
 
 def _stream_source(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    from atelier.sources.bronze import prepare_session
     from atelier.streaming.sensors import EVENT_SCHEMA
 
+    prepare_session(spark)
     schema = EVENT_SCHEMA + ", _ingestion_ts TIMESTAMP, _source_file STRING, _batch_id STRING"
     return (
         spark.readStream.format("parquet")
