@@ -65,6 +65,28 @@ def prepare_session(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def cluster_settings(input_bytes: int, cores: int, target_partition_bytes: int = 256 << 20) -> dict[str, str]:
+    """Session settings sized for an input of ``input_bytes`` on ``cores`` executor cores.
+
+    Shuffle partitions start at about one per ``target_partition_bytes`` of
+    input (at least two waves of the cores) and adaptive execution coalesces
+    them to the advisory size; file splits match that size; a partition more
+    than five times the median and over 1 GiB is split as skewed.
+    """
+    partitions = max(2 * cores, -(-input_bytes // target_partition_bytes))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(1 << 30),
+        "spark.sql.session.timeZone": "UTC",
+    }
+
+
 def scan_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one whole bronze table with its declared schema."""
     prepare_session(spark)

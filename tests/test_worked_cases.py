@@ -344,3 +344,12 @@ def test_calendar_parts_and_defaults(spark):
     rows = fill_defaults(add_calendar(df, "d"), {"s": "vide"}).collect()
     assert (rows[0].annee, rows[0].mois, rows[0].trimestre, rows[0].semaine, rows[0].s) == (2026, 1, 1, 1, "vide")
     assert (rows[1].annee, rows[1].s) == (None, "x")
+
+
+def test_cluster_settings_scale_with_input():
+    from atelier.sources.bronze import cluster_settings
+
+    big = cluster_settings(100 * 2**40, 8000)
+    small = cluster_settings(2**20, 8)
+    assert int(big["spark.sql.shuffle.partitions"]) == 409600
+    assert int(small["spark.sql.shuffle.partitions"]) == 16
