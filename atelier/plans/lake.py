@@ -26,10 +26,12 @@ class Lake:
         self.spark = spark
         self.bronze_dir = bronze_dir
         self.as_of = as_of
-
+        self._raw: dict[str, DataFrame] = {}
 
     def raw(self, name: str) -> DataFrame:
-        return scan_table(self.spark, self.bronze_dir, name)
+        if name not in self._raw:
+            self._raw[name] = scan_table(self.spark, self.bronze_dir, name)
+        return self._raw[name]
 
     # silver
     @cached_property

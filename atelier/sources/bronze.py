@@ -88,20 +88,16 @@ def cluster_settings(input_bytes: int, cores: int, target_partition_bytes: int =
 
 
 def scan_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one whole bronze table with its declared schema."""
+    """Read one whole bronze table with its declared schema.
+
+    The declared schema is given to the reader, so no file footer is read to
+    infer it; a declared column missing from older files reads as NULL.
+    """
     prepare_session(spark)
-    df = spark.read.parquet(os.path.join(folder, f"{name}.parquet"))
+    path = os.path.join(folder, f"{name}.parquet")
     if name in BRONZE_COLUMNS:
-        wanted = BRONZE_COLUMNS[name].split() + list(LINEAGE)
-        present = set(df.columns)
-        cols = []
-        for f in wanted:
-            typ = "double" if name == "raw_iot_stream" and f in DOUBLE_FIELDS else "string"
-            if f == "_ingestion_ts":
-                typ = "timestamp"
-            cols.append((F.col(f) if f in present else F.lit(None)).cast(typ).alias(f))
-        df = df.select(*cols)
-    return df
+        return spark.read.schema(bronze_schema(name)).parquet(path)
+    return spark.read.parquet(path)
 
 
 def work_dir(spark: SparkSession, *parts: str) -> str:
