@@ -20,8 +20,8 @@ from atelier.sources.bronze import changed_order_lines as _changed_lines
 from atelier.sources.bronze import load_incremental as _load_incremental
 
 
-def _lake(spark: SparkSession, bronze_dir: str) -> Lake:
-    return Lake(spark, bronze_dir)
+def _lake(spark: SparkSession, bronze_dir: str, shared: tuple[str, ...] = ()) -> Lake:
+    return Lake(spark, bronze_dir, shared=shared)
 
 
 # silver
@@ -113,7 +113,7 @@ def sales_fact(spark: SparkSession, bronze_dir: str) -> DataFrame:
 
 
 def key_accounts(spark: SparkSession, bronze_dir: str) -> DataFrame:
-    return _lake(spark, bronze_dir).key_accounts
+    return _lake(spark, bronze_dir, shared=('clean_orders',)).key_accounts
 
 
 def sensor_rollup(spark: SparkSession, bronze_dir: str) -> DataFrame:
@@ -149,12 +149,12 @@ def finance_measures(spark: SparkSession, bronze_dir: str) -> DataFrame:
 
 
 def prior_year_revenue(spark: SparkSession, bronze_dir: str) -> DataFrame:
-    lake = _lake(spark, bronze_dir)
+    lake = _lake(spark, bronze_dir, shared=('clean_transactions',))
     return M.prior_year_revenue(lake.monthly_margins, lake.client_dimension_on_demand())
 
 
 def forecast_gap(spark: SparkSession, bronze_dir: str) -> DataFrame:
-    lake = _lake(spark, bronze_dir)
+    lake = _lake(spark, bronze_dir, shared=('clean_transactions',))
     return M.forecast_gap(lake.monthly_margins, lake.moving_average_forecast, lake.client_dimension_on_demand())
 
 
@@ -169,7 +169,7 @@ def sales_measures(spark: SparkSession, bronze_dir: str) -> DataFrame:
 
 
 def key_account_share(spark: SparkSession, bronze_dir: str) -> DataFrame:
-    lake = _lake(spark, bronze_dir)
+    lake = _lake(spark, bronze_dir, shared=('clean_orders',))
     return M.key_account_share(lake.sales_fact, lake.client_dimension)
 
 
@@ -187,7 +187,7 @@ def get_client(spark: SparkSession, bronze_dir: str) -> DataFrame:
 
 
 def finance_kpis(spark: SparkSession, bronze_dir: str) -> DataFrame:
-    lake = _lake(spark, bronze_dir)
+    lake = _lake(spark, bronze_dir, shared=('clean_transactions',))
     return X.finance_kpis(lake.monthly_margins, lake.moving_average_forecast, lake.client_dimension_on_demand())
 
 
@@ -205,14 +205,14 @@ def list_anomalies(spark: SparkSession, bronze_dir: str) -> DataFrame:
 
 # reports
 def report_finance_overview(spark: SparkSession, bronze_dir: str) -> DataFrame:
-    lake = _lake(spark, bronze_dir)
+    lake = _lake(spark, bronze_dir, shared=('clean_transactions',))
     return R.report_finance_overview(
         lake.monthly_margins, lake.moving_average_forecast, lake.client_dimension_on_demand()
     )
 
 
 def report_margin_detail(spark: SparkSession, bronze_dir: str) -> DataFrame:
-    lake = _lake(spark, bronze_dir)
+    lake = _lake(spark, bronze_dir, shared=('clean_transactions',))
     return R.report_margin_detail(lake.monthly_margins, lake.client_dimension)
 
 
@@ -238,12 +238,12 @@ def report_sales_overview(spark: SparkSession, bronze_dir: str) -> DataFrame:
 
 
 def report_client_analysis(spark: SparkSession, bronze_dir: str) -> DataFrame:
-    lake = _lake(spark, bronze_dir)
+    lake = _lake(spark, bronze_dir, shared=('clean_orders', 'clean_order_lines'))
     return R.report_client_analysis(lake.sales_fact, lake.client_dimension)
 
 
 def report_key_accounts(spark: SparkSession, bronze_dir: str) -> DataFrame:
-    lake = _lake(spark, bronze_dir)
+    lake = _lake(spark, bronze_dir, shared=('clean_orders',))
     return R.report_key_accounts(lake.key_accounts, lake.sales_fact, lake.client_dimension)
 
 

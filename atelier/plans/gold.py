@@ -466,7 +466,11 @@ def group_quartiles(df: DataFrame, keys: list[str], value: str, accuracy: int =
 
 
 def iqr_anomalies(readings: DataFrame, k: float = 1.5) -> DataFrame:
-    """Readings outside k interquartile ranges of their sensor and type."""
+    """Readings outside k interquartile ranges of their sensor and type.
+
+    ``readings`` is read twice (quartiles per group, then each reading against
+    its group's fences), so pass a written table rather than a costly plan.
+    """
     keys = ["capteur_id", "type_mesure"]
     q = group_quartiles(readings, keys, "valeur").withColumnsRenamed({c: f"__{c}" for c in keys})
     cond = readings["capteur_id"].eqNullSafe(q["__capteur_id"]) & readings["type_mesure"].eqNullSafe(

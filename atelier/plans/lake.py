@@ -22,12 +22,23 @@ DEFAULT_AS_OF = "2026-12-01"
 class Lake:
     """Lazily derived silver and gold DataFrames over one bronze folder."""
 
-    def __init__(self, spark: SparkSession, bronze_dir: str, as_of: str = DEFAULT_AS_OF):
+    def __init__(
+        self, spark: SparkSession, bronze_dir: str, as_of: str = DEFAULT_AS_OF, shared: tuple[str, ...] = ()
+    ):
+        """``shared`` names silver tables that the requested datasets read more than
+        once; those are written once (to the checkpoint folder) instead of being
+        cleaned again for every reader."""
         self.spark = spark
         self.bronze_dir = bronze_dir
         self.as_of = as_of
+        self.shared = set(shared)
         self._raw: dict[str, DataFrame] = {}
 
+    def _once(self, name: str, df: DataFrame) -> DataFrame:
+        from atelier.operators.ranking import materialize
+
+        return materialize(df) if name in self.shared else df
+
     def raw(self, name: str) -> DataFrame:
         if name not in self._raw:
             self._raw[name] = scan_table(self.spark, self.bronze_dir, name)
@@ -44,7 +55,7 @@ class Lake:
 
     @cached_property
     def clean_transactions(self) -> DataFrame:
-        return silver.clean_transactions(self.raw("raw_erp_finance"))
+        return self._once("clean_transactions", silver.clean_transactions(self.raw("raw_erp_finance")))
 
     @cached_property
     def clean_balance_sheets(self) -> DataFrame:
@@ -64,23 +75,15 @@ class Lake:
 
     @cached_property
     def clean_orders(self) -> DataFrame:
-        return silver.clean_orders(self.raw("raw_erp_sales"), self.raw("raw_sales_lines"))
-
-    @cached_property
-    def shared_orders(self) -> DataFrame:
-        """Cleaned orders written once for the datasets that read them twice
-        (client dimension and sales fact), instead of deduplicating twice."""
-        from atelier.operators.ranking import materialize
-
-        return materialize(self.clean_orders)
+        return self._once("clean_orders", silver.clean_orders(self.raw("raw_erp_sales"), self.raw("raw_sales_lines")))
 
     @cached_property
     def clean_order_lines(self) -> DataFrame:
-        return silver.clean_order_lines(self.raw("raw_sales_lines"))
+        return self._once("clean_order_lines", silver.clean_order_lines(self.raw("raw_sales_lines")))
 
     @cached_property
     def clean_readings(self) -> DataFrame:
-        return silver.clean_readings(self.raw("raw_iot_stream"), self.as_of)
+        return self._once("clean_readings", silver.clean_readings(self.raw("raw_iot_stream"), self.as_of))
 
     @cached_property
     def clean_mails(self) -> DataFrame:
@@ -89,7 +92,7 @@ class Lake:
     # gold
     @cached_property
     def client_dimension(self) -> DataFrame:
-        return gold.client_dimension(self.clean_clients, self.shared_orders, self.as_of)
+        return gold.client_dimension(self.clean_clients, self.clean_orders, self.as_of)
 
     @cached_property
     def product_dimension(self) -> DataFrame:
@@ -138,7 +141,7 @@ class Lake:
 
     @cached_property
     def key_accounts(self) -> DataFrame:
-        return gold.key_accounts(self.shared_orders, self.client_dimension)
+        return gold.key_accounts(self.clean_orders, self.client_dimension)
 
     @cached_property
     def sensor_rollup(self) -> DataFrame:
@@ -146,4 +149,9 @@ class Lake:
 
     @cached_property
     def iqr_anomalies(self) -> DataFrame:
-        return gold.iqr_anomalies(self.clean_readings)
+        # Readings are read twice (group quartiles, then each reading against
+        # them); writing them once avoids deduplicating the stream twice.
+        from atelier.operators.ranking import materialize
+
+        readings = self.clean_readings if "clean_readings" in self.shared else materialize(self.clean_readings)
+        return gold.iqr_anomalies(readings)

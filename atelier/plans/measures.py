@@ -318,23 +318,23 @@ def sales_measures(
 
 
 def key_account_share(
-    sales: DataFrame, client_dim: DataFrame, by: Sequence[str] = ("annee", "categorie_abc"), where: Filters = None
+    sales: DataFrame, client_dim, by: Sequence[str] = ("annee", "categorie_abc"), where: Filters = None
 ) -> DataFrame:
     """Share of net sales made by class A clients.
 
     The numerator replaces any class filter with class A and keeps the other
     filters, so on a class B row it compares A's sales with B's and can exceed 1.
+    The fact is aggregated once per group and class under the other filters;
+    numerator and denominator are both read from that small aggregate.
     """
-    facts = with_client_class(sales, client_dim)
-    den = apply_filters(facts, where).groupBy(*by).agg(F.sum("ca_net_ht").alias("__den"))
-    num_keys = [k for k in by if k != "categorie_abc"]
-    num = (
-        apply_filters(facts, _drop(where, "categorie_abc"))
-        .where(F.col("categorie_abc") == "A")
-        .groupBy(*num_keys)
-        .agg(F.sum("ca_net_ht").alias("__num"))
-    )
-    j = _join_on(den, num, num_keys, "left") if num_keys else _join_one_row(den, num)
+    keys = [k for k in by if k != "categorie_abc"]
+    facts = apply_filters(with_client_class(sales, client_dim), _drop(where, "categorie_abc"), SALES_FILTERS)
+    from atelier.operators.ranking import materialize
+
+    base = materialize(facts.groupBy(*keys, "categorie_abc").agg(F.sum("ca_net_ht").alias("__ca")))
+    den = apply_filters(base, where, ("categorie_abc",)).groupBy(*by).agg(F.sum("__ca").alias("__den"))
+    num = base.where(F.col("categorie_abc") == "A").groupBy(*keys).agg(F.sum("__ca").alias("__num"))
+    j = _join_on(den, num, keys, "left") if keys else _join_one_row(den, num)
     return j.select(*by, div0(F.col("__num"), F.col("__den")).alias("part_grands_comptes"))
 
 

@@ -5,7 +5,9 @@ the grouping value as text (months as ``yyyy-MM``, NULL groups as NULL) and
 NULL for card totals; ``value`` is a double. Each visual is a measure
 evaluated with its own grouping after the page filters; where a page's
 visuals share one fact, all groupings are computed by a single
-``GROUPING SETS`` aggregation. The visuals are unpivoted and stacked.
+``GROUPING SETS`` aggregation, written once (it holds one row per visual
+row) so that the visuals do not each re-read the fact. The visuals are
+unpivoted and stacked.
 """
 
 from __future__ import annotations
@@ -15,6 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from atelier.operators.ranking import materialize
 from atelier.plans import measures as M
 
 REPORT_SCHEMA = "visual STRING, axis STRING, measure STRING, value DOUBLE"
@@ -110,6 +113,7 @@ def balance_matrix_wide(yoy: DataFrame, years: Sequence[int]) -> DataFrame:
 def report_production(prod: DataFrame, where: M.Filters = None) -> DataFrame:
     """Yield and incident cards, yield by date, output and incidents by line."""
     m = M.production_measures(prod, [(), ("date_production",), ("ligne_production",)], where)
+    m = materialize(m)
     cards, by_date, by_line = (m.where(F.col("__set") == i) for i in range(3))
     return _stack(
         long_form(cards, "cartes", None, ["taux_rendement_moyen", "nb_incidents"]),
@@ -123,6 +127,7 @@ def report_production(prod: DataFrame, where: M.Filters = None) -> DataFrame:
 def report_supply(supply: DataFrame, where: M.Filters = None) -> DataFrame:
     """Delay and late-rate cards, late rate by supplier."""
     m = M.supply_measures(supply, [(), ("fournisseur_id",)], where)
+    m = materialize(m)
     cards, by_sup = (m.where(F.col("__set") == i) for i in range(2))
     return _stack(
         long_form(cards, "cartes", None, ["delai_moyen_livraison", "taux_retard"]),
@@ -133,6 +138,7 @@ def report_supply(supply: DataFrame, where: M.Filters = None) -> DataFrame:
 def report_sanitary(sanitary: DataFrame, where: M.Filters = None, target: float = SANITARY_TARGET) -> DataFrame:
     """Compliance against target, nonconformity and alert counts; compliance and checks by line then type."""
     m = M.sanitary_measures(sanitary, [(), ("ligne_production",), ("ligne_production", "type_controle")], where)
+    m = materialize(m)
     cards, by_line, by_type = (m.where(F.col("__set") == i) for i in range(3))
     cards = cards.withColumn("objectif", F.lit(target))
     two = ["taux_conformite_sanitaire", "nb_controles"]
@@ -149,6 +155,7 @@ def report_sanitary(sanitary: DataFrame, where: M.Filters = None, target: float
 def report_sales_overview(sales: DataFrame, client_dim: DataFrame, where: M.Filters = None) -> DataFrame:
     """Revenue, orders, basket and active-client cards; revenue by month and by channel."""
     m = M.sales_measures(sales, client_dim, by=[(), ("annee", "mois"), ("canal_vente",)], where=where)
+    m = materialize(m)
     cards, by_month, by_canal = (m.where(F.col("__set") == i) for i in range(3))
     return _stack(
         long_form(cards, "cartes", None, ["ca_net_ht", "nb_commandes", "panier_moyen", "nb_clients_actifs"]),
