@@ -213,3 +213,14 @@ def test_jobs_run_on_odd_tables(spark, odd, name):
     from atelier.plans import from_bronze
 
     assert getattr(from_bronze, name)(spark, odd).count() >= 0
+
+
+def test_shared_tables_give_the_same_rows(spark, odd):
+    from atelier.plans.lake import Lake
+
+    lazy = Lake(spark, odd)
+    shared = Lake(spark, odd, shared=("clean_orders", "clean_order_lines", "clean_transactions", "clean_readings"))
+    for name in ("sales_fact", "key_accounts", "monthly_margins", "iqr_anomalies"):
+        a = sorted(map(tuple, getattr(lazy, name).collect()), key=repr)
+        b = sorted(map(tuple, getattr(shared, name).collect()), key=repr)
+        assert a == b, name
