@@ -103,12 +103,16 @@ def scan_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def work_dir(spark: SparkSession, *parts: str) -> str:
     """A folder for the tables a job writes.
 
-    Uses the shared folder named by ``spark.checkpoint.dir``; only when the
-    session leaves it unset (local runs, tests) is a fresh local folder made
-    and registered as the checkpoint folder.
+    Uses the shared folder named by ``spark.checkpoint.dir``. Only a session
+    that runs in one process may leave it unset: a fresh local folder is made
+    and registered for it. On a cluster, executors would not see one another's
+    files there, so an unset folder is an error.
     """
     base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
+        master = spark.sparkContext.master
+        if master != "local" and not master.startswith("local["):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         base = tempfile.mkdtemp(prefix="atelier-")
         spark.conf.set("spark.checkpoint.dir", base)
         spark.sparkContext.setCheckpointDir(os.path.join(base, "_checkpoints"))
