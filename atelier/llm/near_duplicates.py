@@ -28,6 +28,10 @@ DEPTH = 12
 # Hashes that two documents must share from the start of an order to be candidates in it.
 MIN_PREFIX = 2
 
+# A pair's signatures agree in about as many places as its sets overlap, give or take 0.05. Pairs that
+# fall this far short of the required overlap are dropped; those that reach it are compared first.
+SHORTFALL = 0.25
+
 _MULTIPLIERS = mix(np.arange(1, HASHES + 1, dtype=np.uint64)) | np.uint64(1)
 # Each order begins with four hashes of its own and goes on with those of the trees after it.
 _ORDERS = np.array(
@@ -157,6 +161,21 @@ def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield pa.RecordBatch.from_arrays(pair, ["a", "b"])
 
 
+def _agreement(least: float):
+    """Share of equal hashes in the signatures of each pair; pairs below ``least`` are dropped."""
+
+    def hashes(column: pa.Array) -> np.ndarray:
+        return np.frombuffer(b"".join(column.to_pylist()), dtype=np.uint32).reshape(-1, HASHES)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            share = (hashes(batch.column("signature_a")) == hashes(batch.column("signature_b"))).mean(axis=1)
+            columns = [batch.column("a"), batch.column("b"), pa.array(share)]
+            yield pa.RecordBatch.from_arrays(columns, ["a", "b", "share"]).filter(pa.array(share >= least))
+
+    return run
+
+
 def _confirm(size: int, percent: int):
     def sets(column: pa.Array) -> list[np.ndarray]:
         texts = Texts(column, lower=True)
@@ -204,14 +223,16 @@ def near_duplicates(documents: DataFrame, shingle_size: int = 5, percent: int =
     orders = classes.select("class_id", "copies", "signature").mapInArrow(
         _orders, "tree int, prefix binary, class_id long, copies long"
     )
-    pairs = materialize(
+    pairs = (
         orders.repartitionByRange("tree", "prefix", "class_id")
         .sortWithinPartitions("tree", "prefix", "class_id")
         .mapInArrow(_candidates, "a long, b long")
         .where("a <> b")
-        .groupBy("a", "b")
-        .agg(F.count("*").alias("trees"))
+        .distinct()
     )
+    for side in ("a", "b"):
+        pairs = pairs.join(classes.select(F.col("class_id").alias(side), F.col("signature").alias(f"signature_{side}")), side)
+    pairs = materialize(pairs.mapInArrow(_agreement(percent / 100 - SHORTFALL), "a long, b long, share double"))
     suspects = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     texts = materialize(documents.join(suspects, "doc_id", "left_semi").groupBy("doc_id").agg(F.min("text").alias("text")))
 
@@ -219,11 +240,11 @@ def near_duplicates(documents: DataFrame, shingle_size: int = 5, percent: int =
         with_a = candidates.select("a", "b").join(texts.toDF("a", "text_a"), "a")
         return with_a.join(texts.toDF("b", "text_b"), "b").mapInArrow(_confirm(shingle_size, percent), "a long, b long")
 
-    # Pairs that most trees propose are compared first; the rest only where they could still join two components.
-    often = pairs.where(F.col("trees") >= TREES // 4)
-    links = materialize(confirmed(often))
+    # The most alike are compared first; the rest only where they could still join two components.
+    alike = F.col("share") >= percent / 100
+    links = materialize(confirmed(pairs.where(alike)))
     joined = component_ids(links)
-    rest = pairs.where(F.col("trees") < TREES // 4)
+    rest = pairs.where(~alike)
     for side in ("a", "b"):
         names = joined.toDF(side, f"of_{side}")
         rest = rest.join(names, side, "left").withColumn(f"of_{side}", F.coalesce(f"of_{side}", side))
