@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from atelier.llm.shared_files import new_folder, open_at, open_new
+from atelier.llm.shared_files import dealt_by_bytes, new_folder, open_at, open_new
 from atelier.llm.token_ids import encoder
 from atelier.operators.ranking import materialize
 
@@ -131,11 +131,8 @@ def _records(rows: list[tuple]) -> pa.RecordBatch:
 
 def read_sequences(index: DataFrame) -> DataFrame:
     """Read records by any part of an index, in any order: ``ids`` are little-endian 32-bit numbers."""
-    return (
-        index.select("file", "offset", "length")
-        .repartition("file")
-        .sortWithinPartitions("file", "offset")
-        .mapInArrow(_read, "file string, offset long, doc_id long, n_tokens long, ids_crc32 long, ids binary")
+    return dealt_by_bytes(index.select("file", "offset", "length")).mapInArrow(
+        _read, "file string, offset long, doc_id long, n_tokens long, ids_crc32 long, ids binary"
     )
 
 

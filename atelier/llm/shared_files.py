@@ -6,11 +6,27 @@ import uuid
 
 from pyarrow import fs
 from pyspark import TaskContext
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from atelier.sources.bronze import work_dir
 
 
+#: Bytes of files that one task reads.
+TASK_BYTES = 32 << 20
+
+
+def dealt_by_bytes(index: DataFrame) -> DataFrame:
+    """Rows of an index (``file``, ``offset``, ``length``) in file order, in parts that name about as many bytes.
+
+    The index is tiny beside what it names, so its own size can't say how many
+    tasks the reads need.
+    """
+    total = index.agg(F.sum("length")).first()[0] or 0
+    parts = index.repartitionByRange(max(1, -(-total // TASK_BYTES)), "file", "offset")
+    return parts.sortWithinPartitions("file", "offset")
+
+
 def new_folder(spark: SparkSession, name: str) -> str:
     """A folder of this run's own under the session's shared folder."""
     return work_dir(spark, f"{name}-{uuid.uuid4().hex[:12]}")

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Candidates and queries that one task scores against each other.
-CANDIDATES, QUERIES = 16_384, 4_096
+CANDIDATES, QUERIES = 8_192, 4_096
 #: Scores held at once: queries by candidates.
 _TILE = (64, 2_048)
 
@@ -110,9 +110,12 @@ def search(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
     queries = vectors.where(is_query).select(F.col("vec_id").alias("query_id"), "vector", block(down).alias("q"))
     queries = queries.withColumn("c", every(across))
     candidates = vectors.select("vec_id", "vector", block(across).alias("c")).withColumn("q", every(down))
+    # The blocks are small for the work they mean, so each gets a task of its own whatever its size.
+    tasks = 2 * across * down
     found = (
-        queries.groupBy("q", "c")
-        .cogroup(candidates.groupBy("q", "c"))
+        queries.repartition(tasks, "q", "c")
+        .groupBy("q", "c")
+        .cogroup(candidates.repartition(tasks, "q", "c").groupBy("q", "c"))
         .applyInArrow(_best(k), "query_id long, vec_id long, score long")
     )
     order = Window.partitionBy("query_id").orderBy(F.col("score").desc(), "vec_id")

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from atelier.llm.shared_files import new_folder, open_at, open_new, open_stream
+from atelier.llm.shared_files import dealt_by_bytes, new_folder, open_at, open_new, open_stream
 from atelier.operators.ranking import materialize
 
 _CHUNK = 1 << 20
@@ -159,7 +159,8 @@ def _normalise(folder: str):
 def normalise_archives(files: DataFrame, folder: str | None = None) -> DataFrame:
     """Rewrite archives so that each record is a gzip member of its own; return the index of the members."""
     folder = folder or new_folder(files.sparkSession, "members")
-    return materialize(files.select("file").repartition("file").mapInArrow(_normalise(folder), INDEX))
+    files = files.select("file")
+    return materialize(files.repartition(max(1, files.count())).mapInArrow(_normalise(folder), INDEX))
 
 
 def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -199,13 +200,8 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def read_records(index: DataFrame) -> DataFrame:
     """Read records by any part of an index and check their payloads against their digests."""
-    return (
-        index.repartition("file")
-        .sortWithinPartitions("file", "offset")
-        .mapInArrow(
-            _read,
-            "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long, url string",
-        )
+    return dealt_by_bytes(index.select("file", "offset", "length")).mapInArrow(
+        _read, "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long, url string"
     )
 
 
