@@ -194,6 +194,26 @@ def _confirm(size: int, percent: int):
     return run
 
 
+def _among(documents: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``documents`` whose ``doc_id`` is in ``ids``.
+
+    A bitmap of hashed ids, 8 MB at most whatever their number, is broadcast
+    first. It lets most other rows go before their texts are shuffled.
+    """
+
+    def slot(column: str):
+        return F.pmod(F.xxhash64(column), F.lit(1 << 26))
+
+    marks = ids.groupBy(F.bitmap_bucket_number(slot("doc_id")).alias("__bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(slot("doc_id"))).alias("__bits")
+    )
+    place = F.bitmap_bit_position(slot("doc_id")).cast("int")
+    byte = F.conv(F.hex(F.substring("__bits", (place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    marked = documents.withColumn("__bucket", F.bitmap_bucket_number(slot("doc_id"))).join(F.broadcast(marks), "__bucket")
+    marked = marked.where(byte.bitwiseAND(F.pow(F.lit(2), place % 8).cast("int")) != 0).select(documents.columns)
+    return marked.join(ids, "doc_id", "left_semi")
+
+
 def near_duplicates(documents: DataFrame, shingle_size: int = 5, percent: int = 75) -> DataFrame:
     """Component of near duplicates of every document.
 
@@ -234,7 +254,7 @@ def near_duplicates(documents: DataFrame, shingle_size: int = 5, percent: int =
         pairs = pairs.join(classes.select(F.col("class_id").alias(side), F.col("signature").alias(f"signature_{side}")), side)
     pairs = materialize(pairs.mapInArrow(_agreement(percent / 100 - SHORTFALL), "a long, b long, share double"))
     suspects = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = materialize(documents.join(suspects, "doc_id", "left_semi").groupBy("doc_id").agg(F.min("text").alias("text")))
+    texts = materialize(_among(documents, suspects).groupBy("doc_id").agg(F.min("text").alias("text")))
 
     def confirmed(candidates: DataFrame) -> DataFrame:
         with_a = candidates.select("a", "b").join(texts.toDF("a", "text_a"), "a")
