@@ -18,6 +18,9 @@ ORDER_STATUSES = ("new", "confirmed", "shipped", "delivered", "cancelled")
 # Keys every order must carry, in the order their absence is reported.
 REQUIRED_KEYS = ("order_id", "client_id", "order_date", "items")
 
+# Follows a payload while it is parsed; must come right after the first value.
+END_MARK = "end of order payload"
+
 PARSED_ORDER_COLUMNS = (
     "order_payload STRING, source_system STRING, received_at STRING, _ingestion_ts TIMESTAMP, "
     "_source_file STRING, _batch_id STRING, order_id STRING, client_id STRING, order_date DATE, "
@@ -27,8 +30,11 @@ PARSED_ORDER_COLUMNS = (
 
 def payload_variant(payload: Column) -> Column:
     """The payload as a VARIANT, or NULL when it is not a valid JSON object."""
-    v = F.try_parse_json(payload)
-    return F.when(F.schema_of_variant(v).startswith("OBJECT"), v)
+    # The parser ignores text after a value, so the payload is read as the first of exactly two elements.
+    pair = F.try_parse_json(F.concat(F.lit("["), payload, F.lit(f',"{END_MARK}"]')))
+    v = F.try_variant_get(pair, "$[0]", "variant")
+    ended = F.try_variant_get(pair, "$[1]", "string") == END_MARK
+    return F.when(ended & F.schema_of_variant(v).startswith("OBJECT"), v)
 
 
 def field(v: Column, key: str) -> Column:

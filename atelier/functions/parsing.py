@@ -18,6 +18,7 @@ INTEGER_TEXT = r"^ *[+-]?[0-9]+ *$"
 # Dot as the decimal separator; no exponent, no thousands separator.
 DECIMAL_TEXT = r"^ *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+) *$"
 ISO_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+ISO_TIME_TEXT = r"^\s*\d{4}-\d{1,2}-\d{1,2}([ T]\d{1,2}:.*)?\s*$"
 
 TRUE_WORDS = ("t", "true", "y", "yes", "1")
 FALSE_WORDS = ("f", "false", "n", "no", "0")
@@ -54,8 +55,10 @@ def to_date(c: str | Column) -> Column:
 
 def to_timestamp(c: str | Column) -> Column:
     """ISO date-time text (space or ``T``, optional fraction and zone) to a
-    timestamp read in the session time zone (UTC for this library)."""
-    return col_of(c).try_cast("timestamp")
+    timestamp read in the session time zone (UTC for this library). A date
+    alone is its midnight; a time or a year alone is NULL."""
+    c = col_of(c)
+    return F.when(c.rlike(ISO_TIME_TEXT), c.try_cast("timestamp"))
 
 
 def to_boolean(c: str | Column) -> Column:

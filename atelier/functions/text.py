@@ -17,8 +17,9 @@ def clean_text(c: Column) -> Column:
 
 
 def count_attachments(c: Column) -> Column:
-    """Element count of a JSON array; 0 for NULL, malformed JSON or a non-array."""
-    return F.coalesce(F.json_array_length(c), F.lit(0)).cast("int")
+    """Element count of a JSON array; 0 for NULL, malformed JSON (text after the array too) or a non-array."""
+    alone = F.json_array_length(F.concat(F.lit("["), c, F.lit(",0]"))) == 2
+    return F.coalesce(F.when(alone, F.json_array_length(c)), F.lit(0)).cast("int")
 
 
 def detect_language(c: Column) -> Column:

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKETS = 256
+DEFAULT_BUCKETS = 64
 
 
 def _boundaries(df: DataFrame, col: str, buckets: int) -> list[float]:
@@ -64,37 +64,18 @@ def _lookup(mapping: dict[int, int], key_col: str):
     return F.coalesce(F.element_at(m, F.col(key_col)), F.lit(0).cast("bigint"))
 
 
-# Distinct values (or rows) up to this count are ranked by one window in a
-# single task; beyond it the bucketed form spreads the ranking over tasks.
-SINGLE_TASK_LIMIT = 2_000_000
-
-
-def percent_rank_desc(
-    df: DataFrame, value: str, out: str, buckets: int = DEFAULT_BUCKETS, single_task_limit: int = SINGLE_TASK_LIMIT
-) -> DataFrame:
+def percent_rank_desc(df: DataFrame, value: str, out: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """``percent_rank`` over all rows by ``value`` descending, NULLs last, ties sharing a rank.
 
     rank = 1 + rows with a greater value (NULL rows: 1 + non-NULL rows);
     percent rank = (rank − 1) / (n − 1), or 0 when n is 1. The input is
     written once; its distinct values are counted from that copy (partial
-    aggregation collapses a hot value) and ranked, then joined back on the
-    value. The number of distinct values is checked first: up to
-    ``single_task_limit`` they are ranked by one window, beyond it per
-    value-range bucket.
+    aggregation collapses a hot value) and ranked per value-range bucket, then
+    joined back on the value.
     """
     df = materialize(df)
     counts = df.groupBy(value).agg(F.count(F.lit(1)).alias("__n"))
-    if counts.count() <= single_task_limit:
-        ordered = Window.orderBy(F.col(value).desc_nulls_last())
-        ranked = counts.select(
-            value,
-            (F.lit(1) + F.coalesce(F.sum("__n").over(ordered.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-            .cast("bigint")
-            .alias("__rank"),
-            F.sum("__n").over(Window.partitionBy()).alias("__total"),
-        )
-    else:
-        ranked = _bucketed_ranks(counts, value, buckets)
+    ranked = _bucketed_ranks(counts, value, buckets)
     pr = F.when(F.col("__total") <= 1, F.lit(0.0)).otherwise(
         (F.col("__rank") - 1).cast("double") / (F.col("__total") - 1).cast("double")
     )
@@ -124,19 +105,13 @@ def _bucketed_ranks(counts: DataFrame, value: str, buckets: int) -> DataFrame:
     )
 
 
-def global_row_number(
-    df: DataFrame, order: str, out: str, buckets: int = DEFAULT_BUCKETS, single_task_limit: int = SINGLE_TASK_LIMIT
-) -> DataFrame:
+def global_row_number(df: DataFrame, order: str, out: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Number all rows from 1 in ascending ``order`` (NULLs first); equal values
     take consecutive numbers in an unspecified order.
 
-    Up to ``single_task_limit`` rows are numbered by one window; larger inputs
-    are numbered per value range plus the row count of earlier ranges.
+    Rows are numbered per value range plus the row count of earlier ranges.
     """
     df = materialize(df)
-    if df.count() <= single_task_limit:
-        w = Window.orderBy(F.col(order).asc_nulls_first(), *[F.col(c) for c in df.columns if c != order])
-        return df.withColumn(out, F.row_number().over(w).cast("int"))
     bounds = _boundaries(df.where(F.col(order).isNotNull()), order, buckets)
     bucket = F.when(F.col(order).isNull(), F.lit(-1)).otherwise(_bucket_of(order, bounds))
     b = df.withColumn("__b", bucket)
@@ -153,9 +128,11 @@ def add_surrogate_key(df: DataFrame, name: str, grain: list[str] | None = None,
     each bucket in grain order, and offset by the sizes of earlier buckets.
     The offsets come from a table of at most ``buckets`` rows, broadcast to the
     numbering; the same rows always get the same ids, whatever the input
-    partitioning.
+    partitioning. The rows are written first, so that they are computed once
+    and both the sizes and the numbers come from the same ones.
     """
     grain = list(grain or df.columns)
+    df = materialize(df)
     b = df.withColumn("__b", F.pmod(F.xxhash64(*[F.col(c) for c in grain]), F.lit(buckets)).cast("int"))
     counts = b.groupBy("__b").agg(F.count(F.lit(1)).alias("__bn"))
     earlier = Window.orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)

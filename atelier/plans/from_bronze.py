@@ -492,17 +492,22 @@ def ingest_json_orders(spark: SparkSession, bronze_dir: str) -> DataFrame:
     return parsed
 
 
+# Files of the event table that one micro-batch reads.
+STREAM_FILES = 64
+
+
 def _stream_source(spark: SparkSession, bronze_dir: str) -> DataFrame:
     from atelier.sources.bronze import prepare_session
     from atelier.streaming.sensors import EVENT_SCHEMA
 
     prepare_session(spark)
     schema = EVENT_SCHEMA + ", _ingestion_ts TIMESTAMP, _source_file STRING, _batch_id STRING"
+    # The table may be one file or a folder of part files; files arrive a few at a time.
     return (
         spark.readStream.format("parquet")
         .schema(schema)
-        .option("pathGlobFilter", "raw_iot_stream.parquet")
-        .load(bronze_dir)
+        .option("maxFilesPerTrigger", STREAM_FILES)
+        .load(f"{bronze_dir}/raw_iot_stream.parquet*")
     )
 
 

@@ -31,8 +31,17 @@ def _values(v) -> list:
     return list(v) if isinstance(v, (list, tuple, set, frozenset)) else [v]
 
 
-def apply_filters(df: DataFrame, where: Filters, allowed: Sequence[str] | None = None) -> DataFrame:
-    """Keep rows whose columns take one of the given values; a NULL value in the list matches NULL."""
+def apply_filters(
+    df: DataFrame, where: Filters, allowed: Sequence[str] | None = None, strict: bool = False
+) -> DataFrame:
+    """Keep rows whose columns take one of the given values; a NULL value in the list matches NULL.
+
+    Filters outside ``allowed`` don't reach this fact and are skipped, or, if
+    ``strict``, are an error.
+    """
+    unknown = sorted(set(where or {}) - set(allowed or where or {}))
+    if strict and unknown:
+        raise ValueError(f"no such filter: {', '.join(unknown)}")
     for col, vals in (where or {}).items():
         if allowed is not None and col not in allowed:
             continue
@@ -111,9 +120,9 @@ def grouping_sets(df: DataFrame, sets: Sequence[Sequence[str]], aggs: list[Colum
 FINANCE_FILTERS = ("annee", "trimestre", "mois", "categorie_abc", "client_id")
 
 
-def _finance_facts(margins: DataFrame, client_dim: DataFrame, where: Filters) -> DataFrame:
+def _finance_facts(margins: DataFrame, client_dim: DataFrame, where: Filters, by: Sequence[str] = ()) -> DataFrame:
     facts = margins
-    if where and "categorie_abc" in where:
+    if "categorie_abc" in {*(where or {}), *by} and "categorie_abc" not in margins.columns:
         facts = with_client_class(facts, client_dim)
     return facts
 
@@ -122,7 +131,7 @@ def finance_measures(
     margins: DataFrame, client_dim: DataFrame, by: Sequence[str] = ("annee", "mois"), where: Filters = None
 ) -> DataFrame:
     """Revenue, gross and net margin and their ratios over the margins fact."""
-    facts = apply_filters(_finance_facts(margins, client_dim, where), where, FINANCE_FILTERS)
+    facts = apply_filters(_finance_facts(margins, client_dim, where, by), where, FINANCE_FILTERS, strict=True)
     g = facts.groupBy(*by).agg(
         F.sum("chiffre_affaires_ht").alias("ca_total_ht"), F.sum("cout_revient").alias("__cout")
     )
@@ -293,7 +302,7 @@ def sales_measures(
     """Net revenue, orders, volume, basket, active clients and revenue per client."""
     several = bool(by) and not isinstance(by[0], str)
     flat = [c for keys in by for c in keys] if several else list(by)
-    facts = apply_filters(_sales_facts(sales, client_dim, where, flat), where, SALES_FILTERS)
+    facts = apply_filters(_sales_facts(sales, client_dim, where, flat), where, SALES_FILTERS, strict=True)
     g = _grouped(
         facts,
         by,

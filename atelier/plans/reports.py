@@ -72,11 +72,14 @@ def report_finance_overview(
 
 def report_margin_detail(margins: DataFrame, client_dim: DataFrame, where: M.Filters = None) -> DataFrame:
     """Revenue and margin ratio by client type and client; monthly gross-margin waterfall."""
-    names = client_dim.select("client_id", "type_client", "raison_sociale")
-    facts = margins.join(names, "client_id", "left")
-    by_type = M.finance_measures(facts, client_dim, by=("type_client",), where=where)
-    by_client = M.finance_measures(facts, client_dim, by=("type_client", "raison_sociale"), where=where)
-    wf = M.finance_measures(facts, client_dim, by=("mois",), where=where)
+
+    def measured(*by: str) -> DataFrame:
+        # A client may have several rows; each of its attributes counts its revenue once.
+        names = client_dim.select("client_id", *by).distinct()
+        return M.finance_measures(margins.join(names, "client_id", "left"), client_dim, by=by, where=where)
+
+    by_type, by_client = measured("type_client"), measured("type_client", "raison_sociale")
+    wf = M.finance_measures(margins, client_dim, by=("mois",), where=where)
     w = Window.orderBy(F.col("mois").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     wf = wf.withColumn("marge_brute_cumulee", F.sum("marge_brute").over(w))
     return _stack(
@@ -140,7 +143,9 @@ def report_sanitary(sanitary: DataFrame, where: M.Filters = None, target: float
     m = M.sanitary_measures(sanitary, [(), ("ligne_production",), ("ligne_production", "type_controle")], where)
     m = materialize(m)
     cards, by_line, by_type = (m.where(F.col("__set") == i) for i in range(3))
-    cards = cards.withColumn("objectif", F.lit(target))
+    # A filter that keeps no row leaves no total either; the target is shown all the same.
+    one = sanitary.sparkSession.range(1).select(F.lit(0).alias("__set"))
+    cards = one.join(cards, "__set", "left").withColumn("objectif", F.lit(target))
     two = ["taux_conformite_sanitaire", "nb_controles"]
     return _stack(
         long_form(cards, "cartes", None, ["taux_conformite_sanitaire", "objectif", "nb_non_conformes", "nb_alertes"]),

@@ -28,5 +28,9 @@ def client_documents(client_dim: DataFrame) -> DataFrame:
 
 
 def write_documents(docs: DataFrame, path: str, partition_key: str) -> None:
-    """Write JSON documents grouped by their partition key (a NULL key is its own folder)."""
-    docs.hint("rebalance", partition_key).write.mode("overwrite").partitionBy(partition_key).json(path)
+    """Write JSON documents in one folder per partition key (a NULL key is its own folder).
+
+    Folders are named by a copy of the key, so every document keeps all fields.
+    """
+    docs = docs.withColumn("_partition", F.col(partition_key))
+    docs.hint("rebalance", "_partition").write.mode("overwrite").partitionBy("_partition").json(path)

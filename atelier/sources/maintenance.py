@@ -11,7 +11,7 @@ import math
 import time
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from atelier.sources.warehouse import PARTITIONS, VERSION_PREFIX, Warehouse
@@ -19,7 +19,9 @@ from atelier.sources.warehouse import PARTITIONS, VERSION_PREFIX, Warehouse
 STATUS_SCHEMA = "table_name STRING, action STRING, status STRING"
 DEFAULT_TARGET_ROWS = 1_000_000
 # Bits per column in the interleaved Z-order value (1024 value ranges per column).
-Z_BITS = 10
+Z_BITS = 6
+# Rows from which the value ranges of a table are cut.
+SAMPLE_ROWS = 20_000
 RETENTION_HOURS = 168
 
 # Weekly maintenance: tables and the columns they are clustered on.
@@ -60,32 +62,32 @@ def compact_table(
     return spark.createDataFrame([(name, "compact", status)], STATUS_SCHEMA)
 
 
-def z_value(df: DataFrame, cols: Sequence[str], bits: int = Z_BITS) -> DataFrame:
+def _range_index(value: Column, bounds: list, low: int = 0, high: int | None = None) -> Column:
+    """Number of ascending ``bounds`` below a value, by binary search; 0 for NULL."""
+    high = len(bounds) if high is None else high
+    if low == high:
+        return F.lit(low).cast("bigint")
+    middle = (low + high) // 2
+    upper = _range_index(value, bounds, middle + 1, high)
+    return F.when(value > F.lit(bounds[middle]), upper).otherwise(_range_index(value, bounds, low, middle))
+
+
+def z_value(df: DataFrame, cols: Sequence[str], bits: int = Z_BITS, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
     """Add ``__z``: the bits of each column's value-range index, interleaved.
 
-    Each column is cut at approximate quantiles (one aggregate for all
-    columns) so that skewed or non-numeric columns still get balanced ranges;
-    strings and timestamps are ranked through a numeric image of their value.
+    Ranges are cut at the quantiles of ``sample_rows`` rows at most, those whose
+    hashes are lowest, so skewed columns get balanced ranges and text is
+    compared whole. The sample only shapes the layout; every row is written.
     """
-    ranges = 1 << bits
-    numeric = {}
-    for c in cols:
-        dt = dict(df.dtypes)[c]
-        if dt in ("string",):
-            numeric[c] = F.conv(F.substring(F.hex(F.col(c)), 1, 12), 16, 10).cast("double")
-        elif dt.startswith("timestamp") or dt == "date":
-            numeric[c] = F.unix_micros(F.col(c).cast("timestamp")).cast("double")
-        else:
-            numeric[c] = F.col(c).cast("double")
-    probs = [i / ranges for i in range(1, ranges)]
-    row = df.agg(*[F.percentile_approx(numeric[c], probs, 10 * ranges).alias(c) for c in cols]).first()
+    keys = [df[c] for c in cols]
+    sample = df.select(*keys).orderBy(F.xxhash64(*[df[c] for c in df.columns])).limit(sample_rows).collect()
     z = F.lit(0).cast("bigint")
     for i, c in enumerate(cols):
-        bounds = sorted(set(b for b in (row[c] or []) if b is not None))
-        arr = F.array(*[F.lit(float(b)) for b in bounds]) if bounds else F.array().cast("array<double>")
-        idx = F.coalesce(F.size(F.filter(arr, lambda b, v=numeric[c]: b < v)), F.lit(0)).cast("bigint")
+        values = sorted(r[c] for r in sample if r[c] is not None)
+        bounds = sorted({values[len(values) * k >> bits] for k in range(1, 1 << bits)}) if values else []
+        index = _range_index(df[c], bounds)
         for bit in range(bits):
-            z = z.bitwiseOR(F.shiftleft(F.shiftright(idx, bit).bitwiseAND(F.lit(1)), bit * len(cols) + i))
+            z = z.bitwiseOR(F.shiftleft(F.shiftright(index, bit).bitwiseAND(F.lit(1)), bit * len(cols) + i))
     return df.withColumn("__z", z)
 
 

@@ -122,9 +122,10 @@ def route_stream(
     (rewritten identically if a batch is replayed); the latest version of each
     window is its value (see ``read_tumbling_stats``).
     """
-    landed = landed_events(stream)
     queries = []
-    for name, path in (("bronze", bronze_path), ("dashboard", dashboard_path)):
+    # Bronze keeps the lineage columns that the batch jobs read; the dashboard needs the nine fields only.
+    sinks = (("bronze", bronze_path, passes_signal_filter(stream)), ("dashboard", dashboard_path, landed_events(stream)))
+    for name, path, landed in sinks:
         w = landed.writeStream.format("parquet").option("path", path).option(
             "checkpointLocation", os.path.join(checkpoint_root, name)
         )

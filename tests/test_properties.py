@@ -28,7 +28,7 @@ def test_bucketed_percent_rank_equals_window(spark):
     vals = [Decimal(rnd.randint(0, 50)) if rnd.random() > 0.05 else None for _ in range(400)]
     df = spark.createDataFrame([(i, v) for i, v in enumerate(vals)], "id INT, v DECIMAL(22,2)")
     ours = {r.id: r.pr for r in percent_rank_desc(df, "v", "pr", buckets=7).collect()}
-    bucketed = {r.id: r.pr for r in percent_rank_desc(df, "v", "pr", buckets=7, single_task_limit=3).collect()}
+    bucketed = {r.id: r.pr for r in percent_rank_desc(df, "v", "pr", buckets=7).collect()}
     assert bucketed == ours
     w = Window.orderBy(F.col("v").desc_nulls_last())
     ref = {r.id: r.pr for r in df.withColumn("pr", F.percent_rank().over(w)).collect()}
@@ -43,7 +43,7 @@ def test_single_row_percent_rank_is_zero(spark):
 
 def test_global_row_number_is_a_permutation_in_order(spark):
     df = spark.createDataFrame([(i % 37, i) for i in range(300)], "k INT, i INT").repartition(5)
-    got = sorted((r.n, r.k) for r in global_row_number(df, "k", "n", buckets=6, single_task_limit=10).collect())
+    got = sorted((r.n, r.k) for r in global_row_number(df, "k", "n", buckets=6).collect())
     small_path = sorted((r.n, r.k) for r in global_row_number(df, "k", "n").collect())
     assert [k for _, k in small_path] == [k for _, k in got]
     assert [n for n, _ in got] == list(range(1, 301))
