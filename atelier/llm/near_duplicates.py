@@ -32,6 +32,11 @@ MIN_PREFIX = 2
 # fall this far short of the required overlap are dropped; those that reach it are compared first.
 SHORTFALL = 0.25
 
+# Of each hash, 16 bits order the trees and 4 bits tell how far two signatures agree. Unequal hashes
+# share those 4 bits in one case of 16, which the agreement takes into account.
+BY_CHANCE = 1 / 16
+_EQUAL_HALVES = np.array([(x < 16) + (x % 16 == 0) for x in range(256)], dtype=np.uint8)
+
 _MULTIPLIERS = mix(np.arange(1, HASHES + 1, dtype=np.uint64)) | np.uint64(1)
 # Each order begins with four hashes of its own and goes on with those of the trees after it.
 _ORDERS = np.array(
@@ -68,12 +73,12 @@ def _signatures(size: int):
                 n = np.bincount(doc, minlength=part.num_rows)
                 full = np.flatnonzero(n)
                 at = np.concatenate(([0], np.cumsum(n)[:-1]))[full]
-                signature = np.full((part.num_rows, HASHES), 0xFFFFFFFF, dtype=np.uint32)
+                signature = np.zeros((part.num_rows, HASHES), dtype="<u2")
                 prints = np.zeros((2, part.num_rows), dtype=np.uint64)
                 if len(full):
                     for k in range(HASHES):
                         permuted = ((hashes * _MULTIPLIERS[k]) >> np.uint64(32)).astype(np.uint32)
-                        signature[full, k] = np.minimum.reduceat(permuted, at)
+                        signature[full, k] = np.minimum.reduceat(permuted, at) & np.uint32(0xFFFF)
                     prints[0, full] = np.add.reduceat(hashes, at)
                     prints[1, full] = np.add.reduceat(mix(hashes), at)
                 yield pa.RecordBatch.from_arrays(
@@ -91,26 +96,29 @@ def _signatures(size: int):
 
 
 def _orders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row for each class and tree: the signature's hashes in the tree's order, big-endian so that bytes sort."""
+    """One row for each class and tree: hashes in the tree's order, big-endian so that bytes sort, and a short signature."""
     for batch in batches:
         ids = batch.column("class_id").to_numpy(zero_copy_only=False)
         weight = batch.column("copies").to_numpy(zero_copy_only=False)
-        signature = np.frombuffer(b"".join(batch.column("signature").to_pylist()), dtype=np.uint32).reshape(-1, HASHES)
+        signature = np.frombuffer(b"".join(batch.column("signature").to_pylist()), dtype="<u2").reshape(-1, HASHES)
+        low = (signature & 15).astype(np.uint8)
+        short = pa.array([row.tobytes() for row in low[:, ::2] << 4 | low[:, 1::2]], pa.binary())
         for tree, order in enumerate(_ORDERS):
-            keys = np.ascontiguousarray(signature[:, order].astype(">u4"))
+            keys = np.ascontiguousarray(signature[:, order].astype(">u2"))
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array(np.full(len(ids), tree, dtype=np.int32)),
                     pa.array([k.tobytes() for k in keys], pa.binary()),
                     pa.array(ids),
                     pa.array(weight),
+                    short,
                 ],
-                ["tree", "prefix", "class_id", "copies"],
+                ["tree", "prefix", "class_id", "copies", "short"],
             )
 
 
 def _neighbours(keys: np.ndarray, ids: np.ndarray, copies: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Candidate pairs of one sorted order: neighbours, and members of a region with its centre.
+    """Candidate pairs of one sorted order, as row numbers: neighbours, and members of a region with its centre.
 
     The centre is the leaf reached by always following the most frequent next
     hash: of all members it agrees most with the rest. Each region is split by
@@ -119,7 +127,7 @@ def _neighbours(keys: np.ndarray, ids: np.ndarray, copies: np.ndarray) -> Iterat
     n = len(ids)
     same = np.cumprod(keys[1:] == keys[:-1], axis=1).sum(axis=1) if n > 1 else np.zeros(0, int)
     near = np.flatnonzero(same >= MIN_PREFIX)
-    yield ids[near], ids[near + 1]
+    yield near, near + 1
     # Runs of rows with a common prefix, found at each depth from where the common length falls short.
     best = np.arange(n)
     regions = []
@@ -142,36 +150,31 @@ def _neighbours(keys: np.ndarray, ids: np.ndarray, copies: np.ndarray) -> Iterat
     for centre, member in regions:
         new = (best[member] != centre) & (centre != member)
         best[member] = centre
-        yield ids[member[new]], ids[centre[new]]
-
-
-def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    rows = [b for b in batches if b.num_rows]
-    if not rows:
-        return
-    table = pa.Table.from_batches(rows)
-    tree = table["tree"].to_numpy()
-    keys = np.frombuffer(b"".join(table["prefix"].to_pylist()), dtype=">u4").reshape(-1, DEPTH)
-    ids, copies = table["class_id"].to_numpy(), table["copies"].to_numpy()
-    cuts = np.concatenate(([0], np.flatnonzero(np.diff(tree)) + 1, [len(tree)]))
-    for a, b in zip(cuts[:-1], cuts[1:]):
-        for x, y in _neighbours(keys[a:b], ids[a:b], copies[a:b]):
-            if len(x):
-                pair = [pa.array(np.minimum(x, y)), pa.array(np.maximum(x, y))]
-                yield pa.RecordBatch.from_arrays(pair, ["a", "b"])
-
+        yield member[new], centre[new]
 
-def _agreement(least: float):
-    """Share of equal hashes in the signatures of each pair; pairs below ``least`` are dropped."""
 
-    def hashes(column: pa.Array) -> np.ndarray:
-        return np.frombuffer(b"".join(column.to_pylist()), dtype=np.uint32).reshape(-1, HASHES)
+def _candidates(least: float):
+    """Candidate pairs of all orders in a partition whose signatures agree in a share of ``least`` or more."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            share = (hashes(batch.column("signature_a")) == hashes(batch.column("signature_b"))).mean(axis=1)
-            columns = [batch.column("a"), batch.column("b"), pa.array(share)]
-            yield pa.RecordBatch.from_arrays(columns, ["a", "b", "share"]).filter(pa.array(share >= least))
+        rows = [b for b in batches if b.num_rows]
+        if not rows:
+            return
+        table = pa.Table.from_batches(rows)
+        tree = table["tree"].to_numpy()
+        keys = np.frombuffer(b"".join(table["prefix"].to_pylist()), dtype=">u2").reshape(-1, DEPTH)
+        short = np.frombuffer(b"".join(table["short"].to_pylist()), dtype=np.uint8).reshape(-1, HASHES // 2)
+        ids, copies = table["class_id"].to_numpy(), table["copies"].to_numpy()
+        cuts = np.concatenate(([0], np.flatnonzero(np.diff(tree)) + 1, [len(tree)]))
+        for start, end in zip(cuts[:-1], cuts[1:]):
+            for x, y in _neighbours(keys[start:end], ids[start:end], copies[start:end]):
+                x, y = x + start, y + start
+                equal = _EQUAL_HALVES[short[x] ^ short[y]].sum(axis=1) / HASHES
+                share = (equal - BY_CHANCE) / (1 - BY_CHANCE)
+                alike = share >= least
+                x, y = ids[x[alike]], ids[y[alike]]
+                pair = [pa.array(np.minimum(x, y)), pa.array(np.maximum(x, y)), pa.array(share[alike])]
+                yield pa.RecordBatch.from_arrays(pair, ["a", "b", "share"])
 
     return run
 
@@ -194,24 +197,24 @@ def _confirm(size: int, percent: int):
     return run
 
 
-def _among(documents: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows of ``documents`` whose ``doc_id`` is in ``ids``.
+def _mostly_among(rows: DataFrame, key: str, ids: DataFrame) -> DataFrame:
+    """``rows`` without most of those whose ``key`` is not in the one column of ``ids``.
 
-    A bitmap of hashed ids, 8 MB at most whatever their number, is broadcast
-    first. It lets most other rows go before their texts are shuffled.
+    A bitmap of hashed ids, 8 MB at most whatever their number, is broadcast.
+    Rows that a join on ``key`` would drop anyway go before their texts are shuffled.
     """
 
     def slot(column: str):
         return F.pmod(F.xxhash64(column), F.lit(1 << 26))
 
-    marks = ids.groupBy(F.bitmap_bucket_number(slot("doc_id")).alias("__bucket")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position(slot("doc_id"))).alias("__bits")
+    ids = ids.toDF("__id")
+    marks = ids.groupBy(F.bitmap_bucket_number(slot("__id")).alias("__bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(slot("__id"))).alias("__bits")
     )
-    place = F.bitmap_bit_position(slot("doc_id")).cast("int")
+    place = F.bitmap_bit_position(slot(key)).cast("int")
     byte = F.conv(F.hex(F.substring("__bits", (place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-    marked = documents.withColumn("__bucket", F.bitmap_bucket_number(slot("doc_id"))).join(F.broadcast(marks), "__bucket")
-    marked = marked.where(byte.bitwiseAND(F.pow(F.lit(2), place % 8).cast("int")) != 0).select(documents.columns)
-    return marked.join(ids, "doc_id", "left_semi")
+    marked = rows.withColumn("__bucket", F.bitmap_bucket_number(slot(key))).join(F.broadcast(marks), "__bucket")
+    return marked.where(byte.bitwiseAND(F.pow(F.lit(2), place % 8).cast("int")) != 0).select(rows.columns)
 
 
 def near_duplicates(documents: DataFrame, shingle_size: int = 5, percent: int = 75) -> DataFrame:
@@ -241,24 +244,30 @@ def near_duplicates(documents: DataFrame, shingle_size: int = 5, percent: int =
         .agg(F.min("doc_id").alias("class_id"), F.count("*").alias("copies"), F.first("signature").alias("signature"))
     )
     orders = classes.select("class_id", "copies", "signature").mapInArrow(
-        _orders, "tree int, prefix binary, class_id long, copies long"
+        _orders, "tree int, prefix binary, class_id long, copies long, short binary"
     )
-    pairs = (
+    pairs = materialize(
         orders.repartitionByRange("tree", "prefix", "class_id")
         .sortWithinPartitions("tree", "prefix", "class_id")
-        .mapInArrow(_candidates, "a long, b long")
+        .mapInArrow(_candidates(percent / 100 - SHORTFALL), "a long, b long, share double")
         .where("a <> b")
         .distinct()
     )
-    for side in ("a", "b"):
-        pairs = pairs.join(classes.select(F.col("class_id").alias(side), F.col("signature").alias(f"signature_{side}")), side)
-    pairs = materialize(pairs.mapInArrow(_agreement(percent / 100 - SHORTFALL), "a long, b long, share double"))
     suspects = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = materialize(_among(documents, suspects).groupBy("doc_id").agg(F.min("text").alias("text")))
+    # An inner join stays behind the bitmap; Spark would move a semi join in front of it and shuffle every text.
+    texts = materialize(
+        _mostly_among(documents, "doc_id", suspects)
+        .join(suspects, "doc_id")
+        .groupBy("doc_id")
+        .agg(F.min("text").alias("text"))
+    )
 
     def confirmed(candidates: DataFrame) -> DataFrame:
-        with_a = candidates.select("a", "b").join(texts.toDF("a", "text_a"), "a")
-        return with_a.join(texts.toDF("b", "text_b"), "b").mapInArrow(_confirm(shingle_size, percent), "a long, b long")
+        found = candidates.select("a", "b")
+        for side in ("a", "b"):
+            own = texts.toDF(side, f"text_{side}")
+            found = found.join(_mostly_among(own, side, candidates.select(side)), side)
+        return found.mapInArrow(_confirm(shingle_size, percent), "a long, b long")
 
     # The most alike are compared first; the rest only where they could still join two components.
     alike = F.col("share") >= percent / 100
@@ -268,7 +277,7 @@ def near_duplicates(documents: DataFrame, shingle_size: int = 5, percent: int =
     for side in ("a", "b"):
         names = joined.toDF(side, f"of_{side}")
         rest = rest.join(names, side, "left").withColumn(f"of_{side}", F.coalesce(f"of_{side}", side))
-    more = materialize(confirmed(rest.where("of_a <> of_b")))
+    more = materialize(confirmed(materialize(rest.where("of_a <> of_b").select("a", "b"))))
     joined = component_ids(links.unionByName(more))
 
     members = classes.join(joined.toDF("class_id", "component_id"), "class_id", "left").select(
