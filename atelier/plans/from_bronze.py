@@ -580,3 +580,50 @@ def load_snapshot(spark: SparkSession, bronze_dir: str) -> DataFrame:
     wh = _warehouse(spark, "snapshot")
     wh.write(_lake(spark, bronze_dir).raw("raw_erp_bilans"), "bronze", "raw_erp_bilans")
     return wh.read("bronze", "raw_erp_bilans")
+
+
+# datasets across domains
+def daily_kpis(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    from atelier.plans.cross_domain import daily_kpis as daily
+
+    lake = _lake(spark, bronze_dir)
+    return daily(lake.clean_transactions, lake.clean_orders, lake.clean_production, lake.iqr_anomalies)
+
+
+def alert_inbox(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    """Write the alerts of all domains to one table and read it back."""
+    from atelier.plans.cross_domain import alert_inbox as inbox
+
+    lake = _lake(spark, bronze_dir)
+    wh = _warehouse(spark, "alerts")
+    wh.write(inbox(lake.iqr_anomalies, lake.clean_supply, lake.clean_sanitary), "gold", "alertes")
+    return wh.read("gold", "alertes")
+
+
+def check_model_relationships(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    """Keys of the margins and sales facts that do not match exactly one dimension row."""
+    from atelier.operators.ranking import materialize
+    from atelier.plans.cross_domain import broken_keys
+
+    lake = _lake(spark, bronze_dir, shared=("clean_orders",))
+    clients = materialize(lake.client_dimension.select("client_id"))
+    sales = materialize(lake.sales_fact.select("client_id", "produit_id"))
+    return (
+        broken_keys("rel_marges_clients", lake.monthly_margins, clients, "client_id")
+        .unionByName(broken_keys("rel_ventes_clients", sales, clients, "client_id"))
+        .unionByName(broken_keys("rel_ventes_produits", sales, lake.product_dimension, "produit_id"))
+    )
+
+
+def sensor_alerts_stream(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    """Append an alert for each anomaly that arrives in the anomaly table, once across restarts."""
+    from atelier.streaming.sensors import build_alerts as alerts
+
+    root = _warehouse(spark, "alert-stream").root
+    anomalies = _lake(spark, bronze_dir).iqr_anomalies
+    anomalies.write.parquet(f"{root}/anomalies")
+    arriving = spark.readStream.schema(anomalies.schema).option("maxFilesPerTrigger", STREAM_FILES)
+    sink = alerts(arriving.parquet(f"{root}/anomalies")).writeStream.format("parquet")
+    sink = sink.option("path", f"{root}/alerts").option("checkpointLocation", f"{root}/_chk")
+    sink.trigger(availableNow=True).start().awaitTermination()
+    return spark.read.parquet(f"{root}/alerts")
