@@ -1,4 +1,4 @@
-"""Text functions for mail bodies and attachment lists."""
+"""Text functions for mail bodies, attachment lists and numbers."""
 
 from __future__ import annotations
 
@@ -31,3 +31,27 @@ def detect_language(c: Column) -> Column:
     for w in ENGLISH_MARKERS:
         en = en | F.coalesce(c.contains(w), F.lit(False))
     return F.when(fr, F.lit("fr")).when(en, F.lit("en")).otherwise(F.lit("unknown"))
+
+
+def plain_number(c: Column) -> Column:
+    """A double as the shortest decimal digits that read back to it: a dot, at least one decimal, no exponent.
+
+    From 10^16 on the last digit may be another one that reads back to the same value.
+    """
+    text = c.cast("string")
+    mantissa = F.regexp_extract(text, r"^-?([0-9.]+)", 1)
+    exponent = F.coalesce(F.regexp_extract(text, r"E(-?[0-9]+)$", 1).try_cast("int"), F.lit(0))
+    digits = F.regexp_replace(mantissa, r"\.", "")
+    # Digits before the dot; zeros at the start of a small number count as such.
+    before = F.instr(mantissa, ".") - 1 + exponent
+    # The JVM sometimes prints one digit more than needed: the last one goes where the rest reads back the same.
+    fewer = F.floor((digits.try_cast("decimal(20,0)") + 5) / 10)
+    same = F.concat(fewer.cast("string"), F.lit("E"), before - F.length(digits) + 1).try_cast("double") == F.abs(c)
+    digits = F.when(same, F.lpad(fewer.cast("string"), F.length(digits) - 1, F.lit("0"))).otherwise(digits)
+    whole = F.when(before > 0, F.rpad(F.substring(digits, F.lit(1), before), before, F.lit("0"))).otherwise("0")
+    after = F.when(before > 0, F.substring(digits, before + 1, F.length(digits))).otherwise(
+        F.concat(F.repeat(F.lit("0"), -before), digits)
+    )
+    after = F.regexp_replace(after, "0+$", "")
+    plain = F.concat(F.when(text.startswith("-"), "-").otherwise(""), whole, F.lit("."), F.when(after == "", "0").otherwise(after))
+    return F.when(mantissa == "", text).otherwise(plain)

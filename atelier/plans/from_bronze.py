@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from atelier.plans import measures as M
 from atelier.plans import reports as R
 from atelier.plans import services as X
-from atelier.plans.lake import Lake
+from atelier.plans.lake import DEFAULT_AS_OF, Lake
 from atelier.sources.bronze import changed_order_lines as _changed_lines
 from atelier.sources.bronze import load_incremental as _load_incremental
 
@@ -401,10 +401,14 @@ def _warehouse(spark: SparkSession, label: str):
     return Warehouse(spark, work_dir(spark, f"{label}-{uuid.uuid4().hex[:10]}"))
 
 
+# Nightly jobs land what the ERP changed from this day on; earlier changes have landed before.
+CHANGED_SINCE = "2026-11-30"
+
+
 def _job(spark: SparkSession, bronze_dir: str, label: str):
     from atelier.plans.refresh import Job
 
-    return Job(spark, bronze_dir, _warehouse(spark, label))
+    return Job(spark, bronze_dir, _warehouse(spark, label), source_dir=bronze_dir, since=CHANGED_SINCE)
 
 
 def shared_domain_refresh(spark: SparkSession, bronze_dir: str) -> DataFrame:
@@ -440,7 +444,22 @@ def iot_domain_refresh(spark: SparkSession, bronze_dir: str) -> DataFrame:
 def daily_refresh_all(spark: SparkSession, bronze_dir: str) -> DataFrame:
     from atelier.plans import refresh
 
-    return refresh.daily_refresh_all(spark, bronze_dir, _warehouse(spark, "daily"))
+    return refresh.daily_refresh_all(
+        spark, bronze_dir, _warehouse(spark, "daily"), source_dir=bronze_dir, since=CHANGED_SINCE
+    )
+
+
+def publish_views(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    """Build the tables of all domains and publish them as views for other domains to query."""
+    from atelier.plans import refresh
+
+    job = _job(spark, bronze_dir, "views")
+    refresh.shared_domain_refresh(job)
+    refresh.finance_domain_refresh(job)
+    refresh.operations_domain_refresh(job)
+    refresh.sales_domain_refresh(job)
+    refresh.iot_domain_refresh(job)
+    return refresh.publish_views(job.wh)
 
 
 def conform_silver_tables(spark: SparkSession, bronze_dir: str) -> DataFrame:
@@ -582,6 +601,18 @@ def load_snapshot(spark: SparkSession, bronze_dir: str) -> DataFrame:
     return wh.read("bronze", "raw_erp_bilans")
 
 
+def land_bronze(
+    spark: SparkSession, source_dir: str, source: str = "lineitem", batch_id: str = "batch-1", as_of: str = DEFAULT_AS_OF
+) -> DataFrame:
+    """Append a typed source table to bronze: every column as text, with its lineage."""
+    from atelier.sources.bronze import land_bronze as as_landed
+    from atelier.sources.bronze import scan_table
+
+    wh = _warehouse(spark, "landing")
+    wh.append(as_landed(scan_table(spark, source_dir, source), source, batch_id, as_of), "bronze", source)
+    return wh.read("bronze", source)
+
+
 # datasets across domains
 def daily_kpis(spark: SparkSession, bronze_dir: str) -> DataFrame:
     from atelier.plans.cross_domain import daily_kpis as daily

@@ -42,6 +42,7 @@ DIM_BILANS = (
     "montant DECIMAL(15,2), montant_n_moins_1 DECIMAL(15,2), variation_pct DECIMAL(20,2), devise STRING, "
     "date_cloture DATE"
 )
+MOVING_AVERAGE = "moyenne_mobile_3m"
 FACT_FORECAST_MA = (
     "date_forecast DATE, horizon_mois INT, annee_cible INT, mois_cible INT, categorie_produit STRING, "
     "ca_prevu DECIMAL(22,2), ca_reel DECIMAL(22,2), ecart_pct DECIMAL(20,2), "
@@ -269,7 +270,7 @@ def moving_average_forecast(tx: DataFrame, as_of: str = "2026-12-01") -> DataFra
         F.when(p != 0, F.round((F.col("ca_reel") - p) * dec("100") / p, 2)).alias("ecart_pct"),
         (dec("0.9") * p).alias("intervalle_confiance_bas"),
         (dec("1.1") * p).alias("intervalle_confiance_haut"),
-        F.lit("moyenne_mobile_3m").alias("modele_utilise"),
+        F.lit(MOVING_AVERAGE).alias("modele_utilise"),
     )
     return conform(df, FACT_FORECAST_MA)
 

@@ -8,24 +8,31 @@ write. Rerunning a job on unchanged input writes identical tables: every
 write is a full replacement by a new version.
 
 Landing from an ERP source (``source_dir``) is optional: when given, rows
-changed since ``since`` are appended to the warehouse's own bronze tables and
-cleaning reads those; otherwise the bronze folder is read as already landed.
+changed since ``since`` are appended to the warehouse's own bronze tables, and
+cleaning reads them together with the bronze folder, which holds what landed
+before. Cleaning keeps one version of each key, so any ``since`` and any rerun
+give the same tables.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from atelier.operators.dedup import conform
 from atelier.operators.ranking import add_surrogate_key
 from atelier.plans import gold, silver
 from atelier.plans.lake import DEFAULT_AS_OF
 from atelier.sources.bronze import changed_order_lines, load_incremental, prepare_session, scan_table
 from atelier.sources.warehouse import Warehouse
 
+# Tables whose source replaces them as a whole.
+SNAPSHOTS = ("raw_erp_bilans",)
+
 AUDIT_SCHEMA = "table_name STRING, row_count BIGINT"
 IOT_AUDIT_SCHEMA = "table_name STRING, row_count BIGINT, flagged_count BIGINT"
 STEP_SCHEMA = "execution_id STRING, step_order INT, step_name STRING, status STRING"
@@ -58,12 +65,13 @@ class Job:
 
     # bronze
     def bronze(self, name: str) -> DataFrame:
-        if self.source_dir and self.wh.has("bronze", name):
-            return self.wh.read("bronze", name)
-        return scan_table(self.spark, self.bronze_dir, name)
+        if not self.source_dir or not self.wh.has("bronze", name):
+            return scan_table(self.spark, self.bronze_dir, name)
+        landed = self.wh.read("bronze", name)
+        return landed if name in SNAPSHOTS else scan_table(self.spark, self.bronze_dir, name).unionByName(landed)
 
-    def land(self, name: str, rows: DataFrame, full: bool = False) -> None:
-        if full:
+    def land(self, name: str, rows: DataFrame) -> None:
+        if name in SNAPSHOTS:
             self.wh.write(rows, "bronze", name)
         else:
             self.wh.append(rows, "bronze", name)
@@ -133,25 +141,28 @@ def finance_domain_refresh(job: Job) -> DataFrame:
     variations and the moving-average forecast."""
     if job.source_dir:
         job.land("raw_erp_finance", load_incremental(job.source("raw_erp_finance"), job.since))
-        job.land("raw_erp_bilans", job.source("raw_erp_bilans"), full=True)
+        job.land("raw_erp_bilans", job.source("raw_erp_bilans"))
     tx = _drop_stamps(job.silver(silver.clean_transactions(job.bronze("raw_erp_finance")), "clean_finance_transactions"))
     sheets = _drop_stamps(job.silver(silver.clean_balance_sheets(job.bronze("raw_erp_bilans")), "clean_bilans_comptables"))
     job.gold(gold.monthly_margins(tx), "fact_marges", "marge_id", ("annee", "mois"), ["date_calcul", "client_id"])
     job.gold(gold.balance_sheet_yoy(sheets), "dim_bilans_comptables")
-    write_forecast(job, gold.moving_average_forecast(tx, job.as_of))
+    write_forecast(job, gold.moving_average_forecast(tx, job.as_of), gold.MOVING_AVERAGE)
     return job.audit_frame()
 
 
-def write_forecast(job: Job, rows: DataFrame) -> None:
-    """Replace one model's rows of ``fact_forecast``, leaving other models' rows in place."""
-    models = [r[0] for r in rows.select("modele_utilise").distinct().collect()]
-    new = rows.withColumn("_computed_ts", _run_ts(job.as_of))
+def write_forecast(job: Job, rows: DataFrame, model: str) -> None:
+    """Replace one model's rows of ``fact_forecast``, leaving other models' rows as they are.
+
+    The table holds amounts as decimals, whichever model they come from.
+    """
+    new = conform(rows, gold.FACT_FORECAST_MA).withColumn("_computed_ts", _run_ts(job.as_of))
     if job.wh.has("gold", "fact_forecast"):
         # The new version goes to a new folder, so the current one can be read while writing.
-        keep = job.wh.read("gold", "fact_forecast").where(~F.col("modele_utilise").isin(models))
-        new = keep.unionByName(new, allowMissingColumns=True)
-    job.wh.write(new, "gold", "fact_forecast")
-    job.audit.append(("fact_forecast", rows.count(), None))
+        keep = job.wh.read("gold", "fact_forecast").where(F.col("modele_utilise") != model)
+        new = keep.unionByName(new)
+    written = {"model_rows": F.count_if(F.col("modele_utilise") == model)}
+    m = job.wh.write(new, "gold", "fact_forecast", metrics=written)
+    job.audit.append(("fact_forecast", m["model_rows"], None))
 
 
 def operations_domain_refresh(job: Job) -> DataFrame:
@@ -228,13 +239,11 @@ def anomaly_model_refresh(job: Job) -> DataFrame:
 
 def sales_forecast_refresh(job: Job) -> DataFrame:
     """Fit the trend-plus-seasonality forecast on monthly net sales and store its rows."""
-    from atelier.operators.dedup import conform
-    from atelier.plans.forecast import FORECAST_COLUMNS, seasonal_forecast
+    from atelier.plans.forecast import MODEL_NAME, seasonal_forecast
     from atelier.plans.measures import monthly_revenue_series
 
     sales = _drop_stamps(job.wh.read("gold", "fact_ventes"))
-    rows = conform(seasonal_forecast(monthly_revenue_series(sales)), FORECAST_COLUMNS)
-    write_forecast(job, rows)
+    write_forecast(job, seasonal_forecast(monthly_revenue_series(sales)), MODEL_NAME)
     return job.audit_frame()
 
 
@@ -287,41 +296,45 @@ def daily_refresh_all(
 
 # --- views ---------------------------------------------------------------------------
 
-# Gold tables exposed to report and service readers as views of the same name.
-GOLD_VIEWS = (
-    "dim_clients",
-    "dim_products",
-    "fact_marges",
-    "dim_bilans_comptables",
-    "fact_forecast",
-    "fact_production",
-    "fact_supply_chain",
-    "fact_process_sanitaire",
-    "fact_ventes",
-    "dim_clients_grands_comptes",
-    "fact_iot_realtime",
-    "fact_iot_anomalies",
-)
-SHARED_VIEWS = ("clean_clients", "clean_produits")
+# Views that other domains query, and the table behind each.
+VIEWS = {
+    "v_marges_mensuelles": ("gold", "fact_marges"),
+    "v_forecast_vs_reel": ("gold", "fact_forecast"),
+    "v_bilans_comparatifs": ("gold", "dim_bilans_comptables"),
+    "v_production_kpi": ("gold", "fact_production"),
+    "v_supply_chain": ("gold", "fact_supply_chain"),
+    "v_sanitaire": ("gold", "fact_process_sanitaire"),
+    "v_ventes_performance": ("gold", "fact_ventes"),
+    "v_grands_comptes": ("gold", "dim_clients_grands_comptes"),
+    "v_capteurs_resume": ("gold", "fact_iot_realtime"),
+    "v_anomalies": ("gold", "fact_iot_anomalies"),
+    "v_clients": ("gold", "dim_clients"),
+    "v_products": ("gold", "dim_products"),
+    "shared_dim_clients": ("gold", "dim_clients"),
+    "shared_dim_products": ("gold", "dim_products"),
+    "shared_clean_clients": ("silver", "clean_clients"),
+    "shared_clean_produits": ("silver", "clean_produits"),
+}
+REVENUE_VIEW = "v_kpi_dashboard"
 
 
 def publish_views(wh: Warehouse) -> DataFrame:
-    """Register every written shared and gold table as a temporary view, plus the
-    stacked monthly revenue of finance and sales as ``v_ca_cross_domain``.
+    """Register a view of every written table in ``VIEWS``, and the monthly revenue
+    of finance and sales, one above the other, as ``v_kpi_dashboard``.
 
-    Returns one row per view published.
+    Returns one row per view: its name, its table (null for the combined view)
+    and the number of rows read through it.
     """
     from atelier.plans.measures import cross_domain_revenue
 
     published = []
-    for layer, names in (("silver", SHARED_VIEWS), ("gold", GOLD_VIEWS)):
-        for name in names:
-            if wh.has(layer, name):
-                wh.read(layer, name).createOrReplaceTempView(name)
-                published.append((name, f"{layer}.{name}"))
-    if wh.has("gold", "fact_marges") and wh.has("gold", "fact_ventes"):
-        cross_domain_revenue(wh.read("gold", "fact_marges"), wh.read("gold", "fact_ventes")).createOrReplaceTempView(
-            "v_ca_cross_domain"
-        )
-        published.append(("v_ca_cross_domain", "gold.fact_marges + gold.fact_ventes"))
-    return wh.spark.createDataFrame(published, "view_name STRING, source STRING")
+    for view, (layer, name) in VIEWS.items():
+        if wh.has(layer, name):
+            wh.publish(view, [(layer, name)], partial(wh.read, layer, name))
+            published.append((view, name))
+    facts = [("gold", "fact_marges"), ("gold", "fact_ventes")]
+    if all(wh.has(*fact) for fact in facts):
+        wh.publish(REVENUE_VIEW, facts, lambda: cross_domain_revenue(*(wh.read(*fact) for fact in facts)))
+        published.append((REVENUE_VIEW, None))
+    rows = [(view, name, wh.spark.table(view).count()) for view, name in published]
+    return wh.spark.createDataFrame(rows, "view_name STRING, table_name STRING, row_count BIGINT")

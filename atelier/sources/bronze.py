@@ -120,9 +120,15 @@ def work_dir(spark: SparkSession, *parts: str) -> str:
 
 
 def land_bronze(df: DataFrame, source: str, batch_id: str, as_of: str) -> DataFrame:
-    """Turn business columns into text and add the three lineage columns."""
+    """Turn business columns into text and add the three lineage columns.
+
+    Text and nulls stay as they are; doubles become plain digits without an exponent.
+    """
+    from atelier.functions.text import plain_number
+
     lineage = {"_ingestion_ts", "_source_file", "_batch_id"}
-    cols = [F.col(c).cast("string").alias(c) for c in df.columns if c not in lineage]
+    as_text = {name: plain_number(F.col(name)) if kind == "double" else F.col(name).cast("string") for name, kind in df.dtypes}
+    cols = [text.alias(name) for name, text in as_text.items() if name not in lineage]
     return df.select(
         *cols,
         F.lit(as_of).cast("timestamp").alias("_ingestion_ts"),

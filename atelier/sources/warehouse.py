@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +28,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._views: dict[str, tuple[list[tuple[str, str]], Callable[[], DataFrame]]] = {}
 
     # --- file system -------------------------------------------------------
     def _fs(self, path: str):
@@ -106,6 +108,14 @@ class Warehouse:
 
     def switch(self, layer: str, name: str, version: str) -> None:
         self.append_record(self.table_dir(layer, name), f"{POINTER}-", version)
+        for view, (tables, rows) in self._views.items():
+            if (layer, name) in tables:
+                rows().createOrReplaceTempView(view)
+
+    def publish(self, view: str, tables: list[tuple[str, str]], rows: Callable[[], DataFrame]) -> None:
+        """Register a view of written tables; it moves on whenever this warehouse rewrites one of them."""
+        rows().createOrReplaceTempView(view)
+        self._views[view] = (tables, rows)
 
     def write(
         self,

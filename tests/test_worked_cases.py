@@ -320,9 +320,47 @@ def test_publish_views(spark, small):
 
     wh = Warehouse(spark, tempfile.mkdtemp(prefix="atelier-views-"))
     refresh.finance_domain_refresh(refresh.Job(spark, small, wh))
-    names = {r.view_name for r in refresh.publish_views(wh).collect()}
-    assert {"fact_marges", "fact_forecast", "dim_bilans_comptables"} <= names
-    assert spark.sql("SELECT count(*) AS n FROM fact_marges").first().n > 0
+    rows = {r.view_name: (r.table_name, r.row_count) for r in refresh.publish_views(wh).collect()}
+    assert set(rows) == {"v_marges_mensuelles", "v_forecast_vs_reel", "v_bilans_comparatifs"}
+    assert rows["v_marges_mensuelles"] == ("fact_marges", wh.read("gold", "fact_marges").count())
+    # A view moves on with its table.
+    wh.write(wh.read("gold", "fact_marges").limit(3), "gold", "fact_marges")
+    assert spark.table("v_marges_mensuelles").count() == 3
+
+
+def test_models_share_the_forecast_table(spark, small):
+    import tempfile
+
+    from atelier.plans import gold, refresh
+    from atelier.plans.forecast import MODEL_NAME, seasonal_forecast
+    from atelier.sources.warehouse import Warehouse
+
+    job = refresh.Job(spark, small, Warehouse(spark, tempfile.mkdtemp(prefix="atelier-forecast-")))
+    refresh.finance_domain_refresh(job)
+    before = job.wh.read("gold", "fact_forecast")
+    series = spark.createDataFrame([(dt.date(2026, m, 1), 100.0 * m) for m in range(1, 7)], "ds DATE, ca_net_ht DOUBLE")
+    for _ in range(2):
+        refresh.write_forecast(job, seasonal_forecast(series), MODEL_NAME)
+        assert job.audit[-1][:2] == ("fact_forecast", 18)
+    after = job.wh.read("gold", "fact_forecast")
+    assert after.dtypes == before.dtypes
+    kept = after.where(F.col("modele_utilise") == gold.MOVING_AVERAGE)
+    assert sorted(kept.collect(), key=repr) == sorted(before.collect(), key=repr)
+
+
+def test_landing_keeps_values_as_text(spark):
+    from atelier.sources.bronze import land_bronze
+
+    when = dt.datetime(2026, 1, 2, 3, 4, 5)
+    rows = [(7, 17.0, " A ", when), (None, 1e10, "", when.replace(microsecond=120000)), (-1, -1.25e-7, None, None),
+            (0, float("nan"), "null", None), (1, 0.05, "é", None), (2, 2.0**-44, "x", None)]
+    landed = land_bronze(spark.createDataFrame(rows, "i INT, d DOUBLE, s STRING, t TIMESTAMP"), "src", "b1", "2026-12-01")
+    got = landed.collect()
+    assert [r.i for r in got] == ["7", None, "-1", "0", "1", "2"]
+    assert [r.d for r in got] == ["17.0", "10000000000.0", "-0.000000125", "NaN", "0.05", "0.00000000000005684341886080802"]
+    assert [r.s for r in got] == [" A ", "", None, "null", "é", "x"]
+    assert [r.t for r in got] == ["2026-01-02 03:04:05", "2026-01-02 03:04:05.12", None, None, None, None]
+    assert {(r._source_file, r._batch_id) for r in got} == {("src", "b1")}
 
 
 def test_incremental_landing_on_typed_and_text_sources(spark):
