@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -33,25 +35,38 @@ def detect_language(c: Column) -> Column:
     return F.when(fr, F.lit("fr")).when(en, F.lit("en")).otherwise(F.lit("unknown"))
 
 
+def _once(value: Column, then: Callable[[Column], Column]) -> Column:
+    """``then(value)`` with the value computed once, however often it is used."""
+    return F.transform(F.array(value), then)[0]
+
+
 def plain_number(c: Column) -> Column:
     """A double as the shortest decimal digits that read back to it: a dot, at least one decimal, no exponent.
 
     From 10^16 on the last digit may be another one that reads back to the same value.
     """
-    text = c.cast("string")
-    mantissa = F.regexp_extract(text, r"^-?([0-9.]+)", 1)
-    exponent = F.coalesce(F.regexp_extract(text, r"E(-?[0-9]+)$", 1).try_cast("int"), F.lit(0))
-    digits = F.regexp_replace(mantissa, r"\.", "")
-    # Digits before the dot; zeros at the start of a small number count as such.
-    before = F.instr(mantissa, ".") - 1 + exponent
-    # The JVM sometimes prints one digit more than needed: the last one goes where the rest reads back the same.
-    fewer = F.floor((digits.try_cast("decimal(20,0)") + 5) / 10)
-    same = F.concat(fewer.cast("string"), F.lit("E"), before - F.length(digits) + 1).try_cast("double") == F.abs(c)
-    digits = F.when(same, F.lpad(fewer.cast("string"), F.length(digits) - 1, F.lit("0"))).otherwise(digits)
-    whole = F.when(before > 0, F.rpad(F.substring(digits, F.lit(1), before), before, F.lit("0"))).otherwise("0")
-    after = F.when(before > 0, F.substring(digits, before + 1, F.length(digits))).otherwise(
-        F.concat(F.repeat(F.lit("0"), -before), digits)
-    )
-    after = F.regexp_replace(after, "0+$", "")
-    plain = F.concat(F.when(text.startswith("-"), "-").otherwise(""), whole, F.lit("."), F.when(after == "", "0").otherwise(after))
-    return F.when(mantissa == "", text).otherwise(plain)
+
+    def split(text: Column) -> Column:
+        mantissa = F.regexp_extract(text, r"^-?([0-9.]+)", 1)
+        exponent = F.coalesce(F.regexp_extract(text, r"E(-?[0-9]+)$", 1).try_cast("int"), F.lit(0))
+        # Digits before the dot; zeros at the start of a small number count as such.
+        before = F.instr(mantissa, ".") - 1 + exponent
+        return F.struct(text.alias("text"), F.regexp_replace(mantissa, r"\.", "").alias("digits"), before.alias("before"))
+
+    def shortest(n: Column) -> Column:
+        # The JVM sometimes prints one digit more than needed: the last one goes where the rest reads back the same.
+        fewer = F.floor((n.digits.try_cast("decimal(20,0)") + 5) / 10).cast("string")
+        size = F.length(n.digits)
+        same = F.concat(fewer, F.lit("E"), n.before - size + 1).try_cast("double") == F.abs(n.text.try_cast("double"))
+        digits = F.when(same, F.lpad(fewer, size - 1, F.lit("0"))).otherwise(n.digits)
+        return F.struct(n.text.alias("text"), digits.alias("digits"), n.before.alias("before"))
+
+    def written(n: Column) -> Column:
+        whole = F.when(n.before > 0, F.rpad(F.substring(n.digits, F.lit(1), n.before), n.before, F.lit("0"))).otherwise("0")
+        small = F.concat(F.repeat(F.lit("0"), -n.before), n.digits)
+        after = F.when(n.before > 0, F.substring(n.digits, n.before + 1, F.length(n.digits))).otherwise(small)
+        after = F.regexp_replace(F.concat(after, F.lit("0")), "(?<=.)0+$", "")
+        sign = F.when(n.text.startswith("-"), "-").otherwise("")
+        return F.when(n.digits == "", n.text).otherwise(F.concat(sign, whole, F.lit("."), after))
+
+    return _once(c.cast("string"), lambda text: _once(split(text), lambda n: _once(shortest(n), written)))

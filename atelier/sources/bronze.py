@@ -114,8 +114,9 @@ def work_dir(spark: SparkSession, *parts: str) -> str:
         if master != "local" and not master.startswith("local["):
             raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         base = tempfile.mkdtemp(prefix="atelier-")
-        spark.conf.set("spark.checkpoint.dir", base)
-        spark.sparkContext.setCheckpointDir(os.path.join(base, "_checkpoints"))
+        # Later calls find the folder through the context: Spark lets no running session change the setting.
+        spark.sparkContext.setCheckpointDir(base)
+        base = spark.sparkContext.getCheckpointDir()
     return os.path.join(base, *parts) if parts else base
 
 
