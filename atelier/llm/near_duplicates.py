@@ -5,8 +5,10 @@ one class. Every class is placed in several sorted orders of its signature (the
 trees of the forest); documents that share a long prefix of an order stand next
 to each other. Candidates are neighbours in an order, and each document with the
 centre of its region, at as many depths as the region needs: a region is split
-by the next hash until two documents are left. Every candidate pair is then
-compared on the full shingle sets, and links that hold are joined to components.
+by the next hash until two documents are left. Tasks sort an order in parts; what
+lies at the edges of the parts is put together, so that regions and neighbours are
+those of the whole order. Every candidate pair is then compared on the full shingle
+sets, and links that hold are joined to components.
 """
 
 from __future__ import annotations
@@ -15,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,6 +41,16 @@ BY_CHANCE = 1 / 16
 _EQUAL_HALVES = np.array([(x < 16) + (x % 16 == 0) for x in range(256)], dtype=np.uint8)
 
 _MULTIPLIERS = mix(np.arange(1, HASHES + 1, dtype=np.uint64)) | np.uint64(1)
+# An order's rows are sorted by tree, DEPTH hashes and the short signature, all in steps of 16 bits.
+STEPS = 1 + DEPTH + HASHES // 4
+
+# A run of rows at an edge of a part: alike in ``depth`` steps, of which ``step`` is the last, with
+# its centre. An open run may go on in the next part. Depth 0 is for the first and last row themselves.
+_RUN = np.dtype(
+    [("part", "i8"), ("depth", "i8"), ("open", "?"), ("region", "u8"), ("parent", "u8"), ("step", "i8")]
+    + [("size", "i8"), ("copies", "i8"), ("id", "i8"), ("short", "u1", HASHES // 2)]
+)
+
 # Each order begins with four hashes of its own and goes on with those of the trees after it.
 _ORDERS = np.array(
     [[(4 * t + (i if i < 4 else 4 * (i - 3) + i % 4)) % HASHES for i in range(DEPTH)] for t in range(TREES)]
@@ -95,14 +108,19 @@ def _signatures(size: int):
     return run
 
 
+def _short(signature: np.ndarray) -> np.ndarray:
+    """Four bits of each hash, two hashes to a byte."""
+    low = (signature & 15).astype(np.uint8)
+    return low[:, ::2] << 4 | low[:, 1::2]
+
+
 def _orders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row for each class and tree: hashes in the tree's order, big-endian so that bytes sort, and a short signature."""
     for batch in batches:
         ids = batch.column("class_id").to_numpy(zero_copy_only=False)
         weight = batch.column("copies").to_numpy(zero_copy_only=False)
         signature = np.frombuffer(b"".join(batch.column("signature").to_pylist()), dtype="<u2").reshape(-1, HASHES)
-        low = (signature & 15).astype(np.uint8)
-        short = pa.array([row.tobytes() for row in low[:, ::2] << 4 | low[:, 1::2]], pa.binary())
+        short = pa.array([row.tobytes() for row in _short(signature)], pa.binary())
         for tree, order in enumerate(_ORDERS):
             keys = np.ascontiguousarray(signature[:, order].astype(">u2"))
             yield pa.RecordBatch.from_arrays(
@@ -117,68 +135,201 @@ def _orders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _neighbours(keys: np.ndarray, ids: np.ndarray, copies: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Candidate pairs of one sorted order, as row numbers: neighbours, and members of a region with its centre.
+def _deeper(region: np.ndarray, step: np.ndarray) -> np.ndarray:
+    """Name of the part of a region that goes on with ``step``."""
+    return mix(region + step.astype(np.uint64) + np.uint64(1))
+
+
+def _first_largest(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Position of the largest value of each run, the first of equals."""
+    n = len(values)
+    return n - 1 - np.maximum.reduceat(values * n + np.arange(n)[::-1], starts) % n
+
 
-    The centre is the leaf reached by always following the most frequent next
-    hash: of all members it agrees most with the rest. Each region is split by
-    its next hash and the parts are treated alike while they hold over two rows.
+def _neighbours(
+    keys: np.ndarray, ids: np.ndarray, copies: np.ndarray, short: np.ndarray, part: int
+) -> tuple[list[tuple[np.ndarray, np.ndarray]], np.ndarray]:
+    """Candidate pairs of one sorted part, as row numbers, and the runs at its edges.
+
+    Pairs are neighbours, and members of a region with its centre. The centre is
+    the leaf reached by always following the most frequent next step: of all
+    members it agrees most with the rest. Each region is split by its next hash
+    and the parts are treated alike while they hold over two rows. Regions that
+    touch an edge have no pairs yet, as their centre may lie in another part.
     """
     n = len(ids)
-    same = np.cumprod(keys[1:] == keys[:-1], axis=1).sum(axis=1) if n > 1 else np.zeros(0, int)
-    near = np.flatnonzero(same >= MIN_PREFIX)
-    yield near, near + 1
-    # Runs of rows with a common prefix, found at each depth from where the common length falls short.
+    differ = np.ones((n - 1, STEPS + 1), dtype=bool)
+    differ[:, :-1] = keys[1:] != keys[:-1]
+    same = differ.argmax(axis=1)
+    near = np.flatnonzero(same > MIN_PREFIX)
+    pairs, edges = [(near, near + 1)], []
+    names = np.zeros((STEPS + 1, 2), dtype=np.uint64)
+    for i in range(STEPS):
+        names[i + 1] = _deeper(names[i], keys[[0, -1], i])
+
+    def edge(depth: int, is_open: bool, region: int, parent: int, row: int, size: int, centre: int) -> None:
+        step = keys[row, depth - 1]
+        edges.append((part, depth, is_open, region, parent, step, size, copies[centre], ids[centre], short[centre]))
+
+    for side, row in enumerate((0, n - 1)):
+        edge(0, True, names[MIN_PREFIX + 1, side], 0, row, 1, row)
     best = np.arange(n)
-    regions = []
-    for depth in range(keys.shape[1], MIN_PREFIX - 1, -1):
+    # Runs of rows with a common start, found at each depth from where the common length falls short.
+    for depth in range(STEPS, MIN_PREFIX, -1):
         cut = np.flatnonzero(np.concatenate(([True], same < depth)))
         size = np.diff(np.append(cut, n))
-        if depth == keys.shape[1]:
-            # Rows alike over the whole order: the one with the most copies stands for them.
-            order = np.lexsort((ids, -copies, np.repeat(np.arange(len(cut)), size)))
-            leaf = order[cut]
+        sides = [(0, 0), (1, len(cut) - 1)][: len(cut)]
+        if depth == STEPS:
+            # Rows alike in all steps: the one with the most copies stands for them.
+            leaf = _first_largest(copies, cut)
         else:
-            # Of the parts one level deeper, the largest hands up its centre.
-            of = np.searchsorted(cut, inner, side="right") - 1
-            order = np.lexsort((inner, -inner_size, of))
-            leaf = leaf[order[np.searchsorted(of[order], np.arange(len(cut)))]]
+            # Of the runs one step deeper, the largest hands up its centre.
+            first = np.searchsorted(inner, cut)
+            closed = inner_size.copy()
+            closed[[0, -1]] = 0
+            largest = _first_largest(closed, first)
+            for side, run in sides:
+                at = largest[run]
+                if closed[at]:
+                    edge(depth + 1, False, 0, names[depth, side], inner[at], closed[at], leaf[at])
+            leaf = leaf[_first_largest(inner_size, first)]
+        for side, run in sides:
+            edge(depth, True, names[depth, side], names[depth - 1, side], cut[run], size[run], leaf[run])
         inner, inner_size = cut, size
         large = size > 2
-        if large.any():
-            regions.append((np.repeat(leaf[large], size[large]), np.flatnonzero(np.repeat(large, size))))
-    for centre, member in regions:
-        new = (best[member] != centre) & (centre != member)
-        best[member] = centre
-        yield member[new], centre[new]
+        large[[0, -1]] = False
+        if depth <= DEPTH + 1 and large.any():
+            centre, member = np.repeat(leaf[large], size[large]), np.flatnonzero(np.repeat(large, size))
+            new = (best[member] != centre) & (centre != member)
+            best[member] = centre
+            pairs.append((member[new], centre[new]))
+    return pairs, np.array(edges, dtype=_RUN)
+
+
+def _alike(x: np.ndarray, short_x: np.ndarray, y: np.ndarray, short_y: np.ndarray, least: float) -> list[np.ndarray]:
+    """``a``, ``b`` and ``share`` of the pairs whose signatures agree in a share of ``least`` or more."""
+    equal = _EQUAL_HALVES[short_x ^ short_y].sum(axis=1) / HASHES
+    share = (equal - BY_CHANCE) / (1 - BY_CHANCE)
+    alike = share >= least
+    return [np.minimum(x, y)[alike], np.maximum(x, y)[alike], share[alike]]
 
 
 def _candidates(least: float):
-    """Candidate pairs of all orders in a partition whose signatures agree in a share of ``least`` or more."""
+    """Candidate pairs inside each sorted part, and one row with the runs at its edges."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = [b for b in batches if b.num_rows]
         if not rows:
             return
         table = pa.Table.from_batches(rows)
-        tree = table["tree"].to_numpy()
-        keys = np.frombuffer(b"".join(table["prefix"].to_pylist()), dtype=">u2").reshape(-1, DEPTH)
-        short = np.frombuffer(b"".join(table["short"].to_pylist()), dtype=np.uint8).reshape(-1, HASHES // 2)
+        n = table.num_rows
+        short = np.frombuffer(b"".join(table["short"].to_pylist()), dtype=np.uint8).reshape(n, -1)
+        keys = np.empty((n, STEPS), dtype=np.uint16)
+        keys[:, 0] = table["tree"].to_numpy()
+        keys[:, 1 : DEPTH + 1] = np.frombuffer(b"".join(table["prefix"].to_pylist()), dtype=">u2").reshape(n, -1)
+        keys[:, DEPTH + 1 :] = short.view(">u2")
         ids, copies = table["class_id"].to_numpy(), table["copies"].to_numpy()
-        cuts = np.concatenate(([0], np.flatnonzero(np.diff(tree)) + 1, [len(tree)]))
-        for start, end in zip(cuts[:-1], cuts[1:]):
-            for x, y in _neighbours(keys[start:end], ids[start:end], copies[start:end]):
-                x, y = x + start, y + start
-                equal = _EQUAL_HALVES[short[x] ^ short[y]].sum(axis=1) / HASHES
-                share = (equal - BY_CHANCE) / (1 - BY_CHANCE)
-                alike = share >= least
-                x, y = ids[x[alike]], ids[y[alike]]
-                pair = [pa.array(np.minimum(x, y)), pa.array(np.maximum(x, y)), pa.array(share[alike])]
-                yield pa.RecordBatch.from_arrays(pair, ["a", "b", "share"])
+        pairs, edges = _neighbours(keys, ids, copies, short, TaskContext.get().partitionId())
+        names = ["a", "b", "share", "edges"]
+        for x, y in pairs:
+            found = [pa.array(c) for c in _alike(ids[x], short[x], ids[y], short[y], least)]
+            yield pa.RecordBatch.from_arrays([*found, pa.nulls(len(found[0]), pa.binary())], names)
+        none = [pa.nulls(1, pa.int64()), pa.nulls(1, pa.int64()), pa.nulls(1, pa.float64())]
+        yield pa.RecordBatch.from_arrays([*none, pa.array([edges.tobytes()], pa.binary())], names)
+
+    return run
+
+
+def _edge_regions(runs: np.ndarray) -> np.ndarray:
+    """The regions of over two rows that touch an edge, with their centres, sorted by name.
+
+    Sizes of open runs add up over the parts; then the largest run of each region
+    hands up its centre, as inside a part.
+    """
+    found, handed = [], {}
+    for depth in range(STEPS, MIN_PREFIX, -1):
+        level = runs[runs["depth"] == depth]
+        if depth == STEPS:
+            level = level[np.lexsort((level["id"], -level["copies"]))]
+        is_open = level["open"]
+        names, first, which = np.unique(level["region"][is_open], return_index=True, return_inverse=True)
+        whole = level[is_open][first]
+        whole["size"] = 0
+        np.add.at(whole["size"], which, level["size"][is_open])
+        if depth < STEPS:
+            centre = handed[np.searchsorted(handed["parent"], names)]
+            whole["id"], whole["short"] = centre["id"], centre["short"]
+        if depth <= DEPTH + 1:
+            found.append(whole[whole["size"] > 2])
+        level = np.concatenate((whole, level[~is_open]))
+        level = level[np.lexsort((level["step"], -level["size"], level["parent"]))]
+        handed = level[np.unique(level["parent"], return_index=True)[1]]
+    regions = np.concatenate(found)
+    return regions[np.argsort(regions["region"])]
+
+
+def _with_centres(regions: np.ndarray, least: float):
+    """Candidate pairs of every class with the centres of those ``regions`` that it belongs to."""
+    names, centres, centre_short = (np.ascontiguousarray(regions[c]) for c in ("region", "id", "short"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch.column("class_id").to_numpy(zero_copy_only=False)
+            signature = np.frombuffer(b"".join(batch.column("signature").to_pylist()), dtype="<u2").reshape(-1, HASHES)
+            short = _short(signature)
+            for tree, order in enumerate(_ORDERS):
+                row, last = np.arange(len(ids)), np.full(len(ids), -1)
+                region = _deeper(np.zeros(len(ids), dtype=np.uint64), np.full(len(ids), tree))
+                for depth, column in enumerate(order, 1):
+                    region = _deeper(region, signature[row, column])
+                    if depth < MIN_PREFIX:
+                        continue
+                    # A region at an edge lies in a larger one at that edge, so rows outside are done.
+                    at = np.minimum(np.searchsorted(names, region), len(names) - 1)
+                    inside = names[at] == region
+                    row, region, at, last = row[inside], region[inside], at[inside], last[inside]
+                    if not len(row):
+                        break
+                    new = (last < 0) | (centres[at] != centres[last])
+                    last = at
+                    x, y = row[new], at[new]
+                    found = _alike(ids[x], short[x], centres[y], centre_short[y], least)
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in found], ["a", "b", "share"])
 
     return run
 
 
+def _candidate_pairs(classes: DataFrame, least: float) -> DataFrame:
+    """Distinct candidate pairs ``a`` < ``b`` of all orders, the same however the orders are cut into parts.
+
+    The driver gets a few kilobytes for each part.
+    """
+    schema = "a long, b long, share double"
+    order = ["tree", "prefix", "short", "class_id"]
+    classes = classes.select("class_id", "copies", "signature")
+    inside = materialize(
+        classes.mapInArrow(_orders, "tree int, prefix binary, class_id long, copies long, short binary")
+        .repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .mapInArrow(_candidates(least), f"{schema}, edges binary")
+    )
+    edges = [np.frombuffer(r["edges"], dtype=_RUN) for r in inside.where("edges IS NOT NULL").select("edges").collect()]
+    pairs = inside.where("edges IS NULL").drop("edges")
+    if edges:
+        runs = np.concatenate(edges)
+        rows = runs[runs["depth"] == 0]
+        rows = rows[np.argsort(rows["part"], kind="stable")]
+        x, y = rows[1:-1:2], rows[2::2]
+        near = x["region"] == y["region"]
+        x, y = x[near], y[near]
+        across = zip(*(c.tolist() for c in _alike(x["id"], x["short"], y["id"], y["short"], least)))
+        pairs = pairs.unionByName(classes.sparkSession.createDataFrame(list(across), schema))
+        regions = _edge_regions(runs)
+        if len(regions):
+            pairs = pairs.unionByName(classes.mapInArrow(_with_centres(regions, least), schema))
+    return materialize(pairs.where("a <> b").distinct())
+
+
 def _confirm(size: int, percent: int):
     def sets(column: pa.Array) -> list[np.ndarray]:
         texts = Texts(column, lower=True)
@@ -243,16 +394,7 @@ def near_duplicates(documents: DataFrame, shingle_size: int = 5, percent: int =
         .groupBy(*sets)
         .agg(F.min("doc_id").alias("class_id"), F.count("*").alias("copies"), F.first("signature").alias("signature"))
     )
-    orders = classes.select("class_id", "copies", "signature").mapInArrow(
-        _orders, "tree int, prefix binary, class_id long, copies long, short binary"
-    )
-    pairs = materialize(
-        orders.repartitionByRange("tree", "prefix", "class_id")
-        .sortWithinPartitions("tree", "prefix", "class_id")
-        .mapInArrow(_candidates(percent / 100 - SHORTFALL), "a long, b long, share double")
-        .where("a <> b")
-        .distinct()
-    )
+    pairs = _candidate_pairs(classes, percent / 100 - SHORTFALL)
     suspects = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     # An inner join stays behind the bitmap; Spark would move a semi join in front of it and shuffle every text.
     texts = materialize(

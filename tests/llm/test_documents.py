@@ -73,6 +73,31 @@ def test_near_duplicates_equal_all_pairs(corpus):
     assert sorted(r["doc_id"] for r in kept.collect()) == sorted({root(i) for i in texts})
 
 
+@pytest.mark.parametrize("parts", [1, 40])
+def test_variants_of_one_original_stay_together(spark, parts):
+    """Each variant is near the original only, which is neither the first document nor has copies."""
+    rng = random.Random(11)
+    original = prose(rng, 300)
+    texts = {700: " ".join(original)}
+    for i in range(1500):
+        words = list(original)
+        for place in rng.sample(range(5, 295, 5), 8):
+            words[place] = f"changed{i}"
+        texts[i if i < 700 else i + 1] = " ".join(words)
+    documents = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    settings = {"spark.sql.shuffle.partitions": str(parts), "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        found = near_duplicates(documents).collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert len(found) == 1501
+    assert {r["component_id"] for r in found} == {0}
+
+
 def cut(texts, window=35):
     words = {i: WORD.findall(t or "") for i, t in texts.items()}
     seen = Counter(tuple(w[k : k + window]) for w in words.values() for k in range(len(w) - window + 1))
