@@ -1,15 +1,13 @@
-"""Removal of passages that repeat anywhere in a corpus, by relative Lempel-Ziv parsing.
-
-Every document is parsed against one reference, the corpus itself, held as an
-index of blocks. A block is all text around one anchor: the word sequence with
-the smallest hash in a window. Equal windows have equal anchors, so all places
-where a passage stands meet in the same block, and blocks are looked up by key.
-
-The parse is greedy: a document's factor goes on for as long as its next stretch
-stands, word for word, in the reference too. Where copies differ in the stretch
-around an anchor, a factor begins or ends there, and its windows are compared one
-by one. The windows found are exactly those whose word sequence starts more than
-once in the corpus.
+"""Removal of passages that repeat anywhere in a corpus, by anchors and exact window counts.
+
+A window is a run of words of fixed length. Its anchor is the word sequence with
+the smallest hash in it. Equal windows have equal anchors, so all places where a
+passage stands meet under the same anchor, and neighbouring windows of a document
+that share one make a stretch.
+
+Where all stretches under an anchor are alike, all their windows repeat. Where they
+differ, their windows are counted one by one by hash. The windows found are exactly
+those whose word sequence starts more than once in the corpus.
 """
 
 from __future__ import annotations
