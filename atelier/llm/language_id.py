@@ -21,10 +21,8 @@ from atelier.llm.samples import rows_of_sample
 from atelier.llm.textscan import Texts, groups
 from atelier.llm.toxicity import held_out
 
-#: Pieces of more bytes are left to be sums of shorter ones.
-MAX_PIECE = 12
-#: Words are scored in parts of at most this many bytes, which keeps sums in range.
-MAX_PART = 32
+#: Words are scored in parts of at most this many bytes, which keeps sums in range; no piece crosses into the next part.
+MAX_PART = 64
 SLOTS = 1 << 20
 #: Probability of a byte that no piece covers, and what sums are scaled by for each byte.
 UNKNOWN, SCALE = 1e-5, 12.0
@@ -39,7 +37,8 @@ class LanguageModel:
     """``slot`` maps a piece's hash to its row in ``keys`` and in ``start`` and ``inner``, which have a column per language.
 
     ``start`` is the probability of the piece at the start of a word, ``inner``
-    within one.
+    within one. Pieces that share a slot, ``crowd`` at most, have rows one after
+    the other. ``sizes`` are the lengths of pieces in bytes.
     """
 
     languages: list[str]
@@ -47,6 +46,8 @@ class LanguageModel:
     keys: np.ndarray
     start: np.ndarray
     inner: np.ndarray
+    crowd: int
+    sizes: list[int]
 
 
 def _piece_hashes(pieces: list[str]) -> np.ndarray:
@@ -63,7 +64,7 @@ def build_model(pieces: list[str], counts: dict[str, np.ndarray]) -> LanguageMod
     languages = sorted(counts)
     share = np.stack([(counts[x] + 0.1) / (counts[x].sum() + 0.1 * len(pieces)) for x in languages], axis=1)
     mark = share[pieces.index("▁")] if "▁" in pieces else np.full(len(languages), UNKNOWN)
-    plain = sorted({p.removeprefix("▁") for p in pieces if 0 < len(p.removeprefix("▁").encode()) <= MAX_PIECE})
+    plain = sorted({p.removeprefix("▁") for p in pieces} - {""})
     row = {p: i for i, p in enumerate(plain)}
     start, inner = np.zeros((2, len(plain), len(languages)))
     for i, piece in enumerate(pieces):
@@ -72,11 +73,13 @@ def build_model(pieces: list[str], counts: dict[str, np.ndarray]) -> LanguageMod
             (start if piece.startswith("▁") else inner)[at] += share[i]
     start += mark * inner
     keys = _piece_hashes(plain)
+    order = np.argsort(keys & np.uint64(SLOTS - 1), kind="stable")
+    keys, start, inner = keys[order], start[order], inner[order]
     slot = np.full(SLOTS, -1, dtype=np.int32)
-    # Of pieces that share a slot, the first stays; texts are covered by the other pieces.
-    place, first = np.unique(keys & np.uint64(SLOTS - 1), return_index=True)
+    place, first, sharing = np.unique(keys & np.uint64(SLOTS - 1), return_index=True, return_counts=True)
     slot[place.astype(np.int64)] = first
-    return LanguageModel(languages, slot, keys, start, inner)
+    sizes = sorted({len(p.encode()) for p in plain})
+    return LanguageModel(languages, slot, keys, start, inner, int(sharing.max(initial=1)), sizes)
 
 
 def word_likelihoods(texts: Texts, start: np.ndarray, end: np.ndarray, at_start: np.ndarray, model: LanguageModel) -> np.ndarray:
@@ -89,24 +92,32 @@ def word_likelihoods(texts: Texts, start: np.ndarray, end: np.ndarray, at_start:
     order = np.argsort(-length, kind="stable")
     start, length, at_start = start[order], length[order], at_start[order]
     n, longest = len(start), int(length.max(initial=0))
-    sums = np.zeros((longest + 1, n, len(model.languages)))
-    sums[0] = 1.0
+    # Longer ranges come first, so each step holds those that still go on.
+    sums = [np.ones((n, len(model.languages)))]
+    whole = sums[0].copy()
     for stop in range(1, longest + 1):
         active = int(np.searchsorted(-length, -stop, side="right"))
-        total = sums[stop - 1, :active] * (UNKNOWN * SCALE)
-        for size in range(1, min(stop, MAX_PIECE) + 1):
+        total = sums[stop - 1][:active] * (UNKNOWN * SCALE)
+        for size in model.sizes:
+            if size > stop:
+                break
             begin = start[:active] + stop - size
             hashes = texts.bytes_hash.spans(begin, begin + size)
             found = model.slot[(hashes & np.uint64(SLOTS - 1)).astype(np.int64)]
-            hit = np.flatnonzero((found >= 0) & (model.keys[found] == hashes))
-            rows = found[hit]
+            hit = np.flatnonzero(found >= 0)
+            rows, hashes = found[hit], hashes[hit]
+            for _ in range(model.crowd - 1):
+                rows = np.minimum(rows + (model.keys[rows] != hashes), len(model.keys) - 1)
+            same = model.keys[rows] == hashes
+            hit, rows = hit[same], rows[same]
             share = model.inner[rows]
             if size == stop:
                 share = np.where(at_start[hit, None], model.start[rows], share)
-            total[hit] += sums[stop - size, hit] * share * SCALE**size
-        sums[stop, :active] = total
+            total[hit] += sums[stop - size][hit] * share * SCALE**size
+        sums.append(total)
+        whole[:active] = total
     out = np.empty((n, len(model.languages)))
-    out[order] = np.log(sums[length, np.arange(n)]) - length[:, None] * np.log(SCALE)
+    out[order] = np.log(whole) - length[:, None] * np.log(SCALE)
     return out
 
 

@@ -8,13 +8,15 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from atelier.llm.language_id import fit_languages, identify_languages
+from atelier.llm.language_id import SLOTS, UNKNOWN, _piece_hashes, build_model, fit_languages, identify_languages, text_likelihoods
 from atelier.llm.near_duplicates import drop_near_duplicates, near_duplicates
 from atelier.llm.quality_rules import judge_documents, keep_good_documents
 from atelier.llm.repeated_passages import describe_repeated_passages, remove_repeated_passages
 from atelier.llm.source_mix import mix_sources, source_targets, take_mix
+from atelier.llm.textscan import Texts
 from atelier.llm.toxicity import fit_toxicity, maximal_segments, score_toxicity
 
 WORD = re.compile("[^\x20\x09-\x0d]+")
@@ -216,6 +218,33 @@ def test_toxic_words_are_learned_and_found(spark):
     assert nothing.where("predicted = 1").count() == 0
 
 
+def test_every_piece_counts_in_every_segmentation():
+    """Pieces that share a slot of the lookup table, and one of 20 bytes."""
+    made_up = sorted(set(prose(random.Random(5), 20_000)))
+    slots: dict[int, list[str]] = {}
+    for piece, key in zip(made_up, _piece_hashes(made_up).tolist()):
+        slots.setdefault(key % SLOTS, []).append(piece)
+    sharing = [piece for same in slots.values() if len(same) > 1 for piece in same]
+    assert sharing
+    long = "abcdefghijabcdefghij"
+    pieces = sorted({*"abcdefghij", *sharing, long}) + ["▁" + long]
+    counts = {"x": np.arange(len(pieces)) % 7 * 10.0, "y": np.arange(len(pieces)) % 5 * 10.0}
+    words = [*sharing, long, "a" + long, long + "b"]
+    found = text_likelihoods(Texts(pa.array(words)), build_model(pieces, counts))
+    for column, seen in enumerate(counts.values()):
+        share = dict(zip(pieces, (seen + 0.1) / (seen.sum() + 0.1 * len(pieces))))
+        for word, likely in zip(words, found[:, column]):
+            sums = [1.0]
+            for stop in range(1, len(word) + 1):
+                total = sums[-1] * UNKNOWN
+                for begin in range(stop):
+                    piece = word[begin:stop]
+                    inner = share.get(piece, 0)
+                    total += sums[begin] * (inner if begin else share.get("▁" + piece, 0) + UNKNOWN * inner)
+                sums.append(total)
+            assert likely == pytest.approx(np.log(sums[-1]))
+
+
 def test_languages_are_told_apart(spark):
     import os
 
