@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from atelier.llm.components import component_ids
+from atelier.llm.prefilter import mostly_among
 from atelier.llm.textscan import Texts, groups, mix
 from atelier.operators.ranking import materialize
 
@@ -348,26 +349,6 @@ def _confirm(size: int, percent: int):
     return run
 
 
-def _mostly_among(rows: DataFrame, key: str, ids: DataFrame) -> DataFrame:
-    """``rows`` without most of those whose ``key`` is not in the one column of ``ids``.
-
-    A bitmap of hashed ids, 8 MB at most whatever their number, is broadcast.
-    Rows that a join on ``key`` would drop anyway go before their texts are shuffled.
-    """
-
-    def slot(column: str):
-        return F.pmod(F.xxhash64(column), F.lit(1 << 26))
-
-    ids = ids.toDF("__id")
-    marks = ids.groupBy(F.bitmap_bucket_number(slot("__id")).alias("__bucket")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position(slot("__id"))).alias("__bits")
-    )
-    place = F.bitmap_bit_position(slot(key)).cast("int")
-    byte = F.conv(F.hex(F.substring("__bits", (place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-    marked = rows.withColumn("__bucket", F.bitmap_bucket_number(slot(key))).join(F.broadcast(marks), "__bucket")
-    return marked.where(byte.bitwiseAND(F.pow(F.lit(2), place % 8).cast("int")) != 0).select(rows.columns)
-
-
 def near_duplicates(documents: DataFrame, shingle_size: int = 5, percent: int = 75) -> DataFrame:
     """Component of near duplicates of every document.
 
@@ -398,7 +379,7 @@ def near_duplicates(documents: DataFrame, shingle_size: int = 5, percent: int =
     suspects = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     # An inner join stays behind the bitmap; Spark would move a semi join in front of it and shuffle every text.
     texts = materialize(
-        _mostly_among(documents, "doc_id", suspects)
+        mostly_among(documents, "doc_id", suspects)
         .join(suspects, "doc_id")
         .groupBy("doc_id")
         .agg(F.min("text").alias("text"))
@@ -408,7 +389,7 @@ def near_duplicates(documents: DataFrame, shingle_size: int = 5, percent: int =
         found = candidates.select("a", "b")
         for side in ("a", "b"):
             own = texts.toDF(side, f"text_{side}")
-            found = found.join(_mostly_among(own, side, candidates.select(side)), side)
+            found = found.join(mostly_among(own, side, candidates.select(side)), side)
         return found.mapInArrow(_confirm(shingle_size, percent), "a long, b long")
 
     # The most alike are compared first; the rest only where they could still join two components.

@@ -52,6 +52,8 @@ _MARKS = _members(b".,;:!?")
 def _repeated_lines(texts: Texts) -> np.ndarray:
     """Lines with a word that equal an earlier line of their document, by document."""
     n = len(texts.n_words)
+    if not len(texts.data):
+        return np.zeros(n, dtype=np.int64)
     breaks = np.flatnonzero(texts.data == 10)
     start = np.union1d(texts.offsets[:-1], breaks + 1)
     start = start[start < len(texts.data)]

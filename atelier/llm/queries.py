@@ -11,8 +11,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from atelier.llm import language_id, near_duplicates, packing, quality_rules, repeated_passages, sequence_files
-from atelier.llm import source_mix, toxicity, vector_search, web_archives
+from atelier.llm import centroids, exact_duplicates, language_id, near_duplicates, packing, quality_rules, repeated_passages, sequence_files
+from atelier.llm import source_mix, toxicity, vector_codes, vector_search, web_archives
+from atelier.llm.whole_vectors import quantised
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -31,7 +32,7 @@ def packed_batches(spark: SparkSession, folder: str) -> DataFrame:
 
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 best matches of every twentieth vector among all others."""
-    vectors = read(spark, folder, "embeddings").select("vec_id", vector_search.quantised(F.col("embedding")).alias("vector"))
+    vectors = read(spark, folder, "embeddings").select("vec_id", quantised(F.col("embedding"), 64).alias("vector"))
     return vector_search.search(vectors, F.col("vec_id") % 20 == 0, k=20)
 
 
@@ -76,3 +77,20 @@ def repeated_passage_removal(spark: SparkSession, folder: str) -> DataFrame:
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The predicted language of every document."""
     return language_id.predict_languages(read(spark, folder, "documents"), vocabulary("piece_bpe_32k.model"))
+
+
+def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The code of every vector and what the coding loses."""
+    vectors = read(spark, folder, "embeddings").select("vec_id", "label", quantised(F.col("embedding"), 1024).alias("vector"))
+    return vector_codes.encode_vectors(vectors)
+
+
+def clustered_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of every vector of 64 components and its distance to the centroid."""
+    vectors = read(spark, folder, "embeddings").select("vec_id", quantised(F.col("embedding"), 1024).alias("vector"))
+    return centroids.cluster_vectors(vectors, width=64)
+
+
+def equal_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of equal texts of every document, and which of them stays."""
+    return exact_duplicates.exact_duplicates(read(spark, folder, "documents"))

@@ -14,19 +14,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from atelier.llm.whole_vectors import as_long, largest
+
 #: Candidates and queries that one task scores against each other.
 CANDIDATES, QUERIES = 8_192, 4_096
 #: Scores held at once: queries by candidates.
 _TILE = (64, 2_048)
 
 
-def quantised(vector: Column, scale: int = 64) -> Column:
-    """``floor(scale * x)`` of each component; null for a vector that is null or has a null or non-finite component."""
-    found = F.transform(vector, lambda x: F.floor(x.cast("double") * scale).cast("int"))
-    odd = F.exists(vector, lambda x: x.isNull() | F.isnan(x) | (F.abs(x.cast("double")) == float("inf")))
-    return F.when(vector.isNotNull() & ~odd, found)
-
-
 def _matrix(vectors: pa.Array) -> np.ndarray:
     """Rows of one width; shorter vectors have no terms at the end."""
     sizes = np.diff(vectors.offsets.to_numpy())
@@ -38,8 +33,8 @@ def _matrix(vectors: pa.Array) -> np.ndarray:
 def accumulate(queries: np.ndarray, candidates: np.ndarray) -> np.ndarray:
     """Inner products of all queries and candidates, one term after the other."""
     terms = min(queries.shape[1], candidates.shape[1])
-    largest = np.abs(queries).max(initial=0) * np.abs(candidates).max(initial=0) * max(terms, 1)
-    kind = np.int32 if largest < 2**31 else np.int64
+    bound = largest(queries) * largest(candidates) * max(terms, 1)
+    kind = np.int32 if bound < 2**30 else np.int64 if bound < 2**62 else object
     scores = np.zeros((len(queries), len(candidates)), dtype=kind)
     weights, postings = queries.T.astype(kind), np.ascontiguousarray(candidates.T.astype(kind))
     added = np.empty_like(scores)
@@ -63,24 +58,27 @@ def _best(k: int):
         right = right.sort_by("vec_id")
         ids, candidates = right["vec_id"].to_numpy(), _matrix(right["vector"].combine_chunks())
         asked, queries = left["query_id"].to_numpy(), _matrix(left["vector"].combine_chunks())
+        # Scores are ordered together with places, so both have to fit one number.
+        fits = largest(queries) * largest(candidates) * max(queries.shape[1], 1) * len(ids) < 2**62
+        kind, none = (np.int64, np.iinfo(np.int64).min) if fits else (object, float("-inf"))
         parts = []
         for q in range(0, len(asked), _TILE[0]):
-            found = [np.zeros((len(asked[q : q + _TILE[0]]), 0), dtype=np.int64)] * 2
+            found = np.zeros((len(asked[q : q + _TILE[0]]), 0), dtype=kind)
             for c in range(0, len(ids), _TILE[1]):
-                scores = accumulate(queries[q : q + _TILE[0]], candidates[c : c + _TILE[1]]).astype(np.int64)
+                scores = accumulate(queries[q : q + _TILE[0]], candidates[c : c + _TILE[1]]).astype(kind)
                 # One number orders by score, then by smaller vec_id: rows are sorted by it.
                 place = np.arange(c, c + scores.shape[1])
                 order = scores * len(ids) + (len(ids) - 1 - place)
-                order[asked[q : q + _TILE[0], None] == ids[None, c : c + _TILE[1]]] = np.iinfo(np.int64).min
-                order = np.concatenate((found[0], order), axis=1)
+                order[asked[q : q + _TILE[0], None] == ids[None, c : c + _TILE[1]]] = none
+                order = np.concatenate((found, order), axis=1)
                 if order.shape[1] > k:
                     order = np.partition(order, order.shape[1] - k, axis=1)[:, -k:]
-                found[0] = order
-            row, column = np.nonzero(found[0] != np.iinfo(np.int64).min)
-            order = found[0][row, column]
-            place = len(ids) - 1 - order % len(ids)
+                found = order
+            row, column = np.nonzero(found != none)
+            order = found[row, column]
+            place = (len(ids) - 1 - order % len(ids)).astype(np.int64)
             parts.append((asked[q + row], ids[place], order // len(ids)))
-        columns = [pa.array(np.concatenate(x)) for x in zip(*parts)]
+        columns = [as_long(np.concatenate(x)) for x in zip(*parts)]
         return pa.table(dict(zip(("query_id", "vec_id", "score"), columns)))
 
     return run
@@ -92,12 +90,14 @@ def search(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
     ``vectors`` has ``vec_id`` and ``vector`` (whole numbers); ``is_query``
     marks the rows that are queries too. A query isn't its own candidate; ties
     go to the smaller vec_id. Returns ``query_id``, ``rank`` from 1, ``vec_id``
-    and ``score``. Rows with a null vec_id or vector take no part.
+    and ``score``. Rows with a null vec_id or vector take no part. Rows that share a
+    vec_id count once, with the smallest of their vectors. Scores that a long can't
+    hold are given as its largest or smallest value.
 
     Queries and candidates are dealt out to a grid of blocks of bounded size,
     and each pair of blocks is one task's work.
     """
-    vectors = vectors.where("vec_id IS NOT NULL AND vector IS NOT NULL")
+    vectors = vectors.where("vec_id IS NOT NULL AND vector IS NOT NULL").groupBy("vec_id").agg(F.min("vector").alias("vector"))
     n = vectors.agg(F.count("*"), F.count_if(is_query)).first()
     across, down = max(1, -(-n[0] // CANDIDATES)), max(1, -(-n[1] // QUERIES))
 

@@ -14,7 +14,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from atelier.llm import boosted_trees, packing, sequence_files, vector_search, web_archives
+from atelier.llm import boosted_trees, packing, sequence_files, vector_search, web_archives, whole_vectors
 from atelier.llm.token_ids import Encoder
 
 
@@ -115,7 +115,7 @@ def test_search_equals_all_inner_products(spark):
     vectors = [[rng.choice([0.0, 0.0, -0.3, 0.2, 0.21, 0.9]) for _ in range(8)] for _ in range(200)]
     odd = [(300, None), (320, [float("nan")] * 8), (340, [None] * 8), (360, [float("inf")] * 8)]
     table = spark.createDataFrame([*enumerate(vectors), *odd], "vec_id long, embedding array<float>")
-    table = table.select("vec_id", vector_search.quantised(F.col("embedding")).alias("vector"))
+    table = table.select("vec_id", whole_vectors.quantised(F.col("embedding"), 64).alias("vector"))
     found = vector_search.search(table, F.col("vec_id") % 20 == 0, k=7).collect()
     whole = np.floor(64 * np.array(vectors, dtype=np.float32).astype(float)).astype(int)
     expected = []
