@@ -252,14 +252,14 @@ def report_key_accounts(spark: SparkSession, bronze_dir: str) -> DataFrame:
 def load_incremental(spark: SparkSession, bronze_dir: str) -> DataFrame:
     wh = _warehouse(spark, "landing")
     wh.append(_load_incremental(_lake(spark, bronze_dir).raw("raw_erp_sales")), "bronze", "raw_erp_sales")
-    return wh.read("bronze", "raw_erp_sales")
+    return wh.read("raw_erp_sales")
 
 
 def changed_order_lines(spark: SparkSession, bronze_dir: str) -> DataFrame:
     lake = _lake(spark, bronze_dir)
     wh = _warehouse(spark, "landing")
     wh.append(_changed_lines(lake.raw("raw_sales_lines"), lake.raw("raw_erp_sales")), "bronze", "raw_sales_lines")
-    return wh.read("bronze", "raw_sales_lines")
+    return wh.read("raw_sales_lines")
 
 
 # semi-structured
@@ -598,7 +598,7 @@ def load_snapshot(spark: SparkSession, bronze_dir: str) -> DataFrame:
     """Full-snapshot landing of the balance sheets: the whole source table replaces the bronze copy."""
     wh = _warehouse(spark, "snapshot")
     wh.write(_lake(spark, bronze_dir).raw("raw_erp_bilans"), "bronze", "raw_erp_bilans")
-    return wh.read("bronze", "raw_erp_bilans")
+    return wh.read("raw_erp_bilans")
 
 
 def land_bronze(
@@ -610,7 +610,7 @@ def land_bronze(
 
     wh = _warehouse(spark, "landing")
     wh.append(as_landed(scan_table(spark, source_dir, source), source, batch_id, as_of), "bronze", source)
-    return wh.read("bronze", source)
+    return wh.read(source)
 
 
 # datasets across domains
@@ -628,7 +628,7 @@ def alert_inbox(spark: SparkSession, bronze_dir: str) -> DataFrame:
     lake = _lake(spark, bronze_dir)
     wh = _warehouse(spark, "alerts")
     wh.write(inbox(lake.iqr_anomalies, lake.clean_supply, lake.clean_sanitary), "gold", "alertes")
-    return wh.read("gold", "alertes")
+    return wh.read("alertes")
 
 
 def check_model_relationships(spark: SparkSession, bronze_dir: str) -> DataFrame:

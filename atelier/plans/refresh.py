@@ -5,7 +5,7 @@ Each job reads bronze tables, writes silver tables stamped with
 surrogate id where the table declares one) into a ``Warehouse``, and returns
 one audit row per table written with the row count observed during the
 write. Rerunning a job on unchanged input writes identical tables: every
-write is a full replacement by a new version.
+write replaces a table, or the partitions it touches.
 
 Landing from an ERP source (``source_dir``) is optional: when given, rows
 changed since ``since`` are appended to the warehouse's own bronze tables, and
@@ -18,13 +18,12 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
-from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from atelier.operators.dedup import conform
-from atelier.operators.ranking import add_surrogate_key
+from atelier.operators.ranking import add_surrogate_key, materialize
 from atelier.plans import gold, silver
 from atelier.plans.lake import DEFAULT_AS_OF
 from atelier.sources.bronze import changed_order_lines, load_incremental, prepare_session, scan_table
@@ -65,9 +64,9 @@ class Job:
 
     # bronze
     def bronze(self, name: str) -> DataFrame:
-        if not self.source_dir or not self.wh.has("bronze", name):
+        if not self.source_dir or not self.wh.has(name):
             return scan_table(self.spark, self.bronze_dir, name)
-        landed = self.wh.read("bronze", name)
+        landed = self.wh.read(name)
         return landed if name in SNAPSHOTS else scan_table(self.spark, self.bronze_dir, name).unionByName(landed)
 
     def land(self, name: str, rows: DataFrame) -> None:
@@ -83,7 +82,7 @@ class Job:
     def silver(self, df: DataFrame, name: str, metrics=None) -> DataFrame:
         m = self.wh.write(df.withColumn("_cleaned_ts", _run_ts(self.as_of)), "silver", name, metrics=metrics)
         self.audit.append((name, m["row_count"], m.get("flagged_count")))
-        return self.wh.read("silver", name)
+        return self.wh.read(name)
 
     def gold(
         self, df: DataFrame, name: str, key: str | None = None, partition_by: tuple[str, ...] = (), grain=None
@@ -93,7 +92,7 @@ class Job:
             df = df.select(key, *[c for c in df.columns if c != key])
         m = self.wh.write(df.withColumn("_computed_ts", _run_ts(self.as_of)), "gold", name, partition_by)
         self.audit.append((name, m["row_count"], None))
-        return self.wh.read("gold", name)
+        return self.wh.read(name)
 
     def audit_frame(self, with_flags: bool = False) -> DataFrame:
         if with_flags:
@@ -102,10 +101,10 @@ class Job:
 
     def silver_or_clean(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         """A silver table written by an earlier job, or computed from bronze when absent."""
-        return self.wh.read("silver", name) if self.wh.has("silver", name) else build()
+        return self.wh.read(name) if self.wh.has(name) else build()
 
     def gold_or_build(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
-        return self.wh.read("gold", name) if self.wh.has("gold", name) else build()
+        return self.wh.read(name) if self.wh.has(name) else build()
 
 
 def _drop_stamps(df: DataFrame) -> DataFrame:
@@ -130,9 +129,8 @@ def shared_domain_refresh(job: Job, cold_start: bool = False) -> DataFrame:
         dim = gold.client_dimension(clients, orders, job.as_of)
     job.gold(dim, "dim_clients")
     job.gold(gold.product_dimension(products), "dim_products")
-    for layer, name in (("silver", "clean_clients"), ("silver", "clean_produits"), ("gold", "dim_clients"),
-                        ("gold", "dim_products")):
-        job.wh.read(layer, name).createOrReplaceTempView(name)
+    for name in ("clean_clients", "clean_produits", "dim_clients", "dim_products"):
+        job.wh.publish(name, f"SELECT * FROM {job.wh.table(name)}")
     return job.audit_frame()
 
 
@@ -151,18 +149,16 @@ def finance_domain_refresh(job: Job) -> DataFrame:
 
 
 def write_forecast(job: Job, rows: DataFrame, model: str) -> None:
-    """Replace one model's rows of ``fact_forecast``, leaving other models' rows as they are.
+    """Replace one model's rows of ``fact_forecast``, a partition of their own; other models' rows stay as they are.
 
     The table holds amounts as decimals, whichever model they come from.
     """
-    new = conform(rows, gold.FACT_FORECAST_MA).withColumn("_computed_ts", _run_ts(job.as_of))
-    if job.wh.has("gold", "fact_forecast"):
-        # The new version goes to a new folder, so the current one can be read while writing.
-        keep = job.wh.read("gold", "fact_forecast").where(F.col("modele_utilise") != model)
-        new = keep.unionByName(new)
-    written = {"model_rows": F.count_if(F.col("modele_utilise") == model)}
-    m = job.wh.write(new, "gold", "fact_forecast", metrics=written)
-    job.audit.append(("fact_forecast", m["model_rows"], None))
+    new = materialize(conform(rows, gold.FACT_FORECAST_MA).withColumn("_computed_ts", _run_ts(job.as_of)))
+    if job.wh.has("fact_forecast"):
+        job.wh.replace_partitions(new, "fact_forecast", [Row(modele_utilise=model)])
+    else:
+        job.wh.write(new, "gold", "fact_forecast", ("modele_utilise",))
+    job.audit.append(("fact_forecast", new.count(), None))
 
 
 def operations_domain_refresh(job: Job) -> DataFrame:
@@ -224,7 +220,6 @@ def iot_domain_refresh(job: Job) -> DataFrame:
 
 def anomaly_model_refresh(job: Job) -> DataFrame:
     """Fit the k-means anomaly model on the cleaned readings, save it and write the anomalies."""
-    from atelier.operators.ranking import materialize
     from atelier.plans.anomaly import AnomalyModel, sensor_feature_windows
 
     readings = _drop_stamps(
@@ -242,55 +237,45 @@ def sales_forecast_refresh(job: Job) -> DataFrame:
     from atelier.plans.forecast import MODEL_NAME, seasonal_forecast
     from atelier.plans.measures import monthly_revenue_series
 
-    sales = _drop_stamps(job.wh.read("gold", "fact_ventes"))
+    sales = _drop_stamps(job.wh.read("fact_ventes"))
     write_forecast(job, seasonal_forecast(monthly_revenue_series(sales)), MODEL_NAME)
     return job.audit_frame()
 
 
-# --- daily orchestration ----------------------------------------------------------
+def mail_refresh(job: Job) -> DataFrame:
+    """Clean all customer mails and replace ``clean_mails_parsed``."""
+    job.silver(silver.clean_mails(job.bronze("raw_mails")), "clean_mails_parsed")
+    return job.audit_frame()
+
 
 DAILY_STEPS = (
-    (1, "shared_domain_refresh", shared_domain_refresh, ()),
-    (2, "finance_domain_refresh", finance_domain_refresh, ()),
-    (3, "operations_domain_refresh", operations_domain_refresh, (1,)),
-    (4, "sales_domain_refresh", sales_domain_refresh, (1,)),
-    (5, "iot_domain_refresh", iot_domain_refresh, ()),
-    (6, "kmeans_anomalies", anomaly_model_refresh, (5,)),
-    (7, "seasonal_forecast", sales_forecast_refresh, (4,)),
+    shared_domain_refresh,
+    finance_domain_refresh,
+    operations_domain_refresh,
+    sales_domain_refresh,
+    iot_domain_refresh,
+    anomaly_model_refresh,
+    sales_forecast_refresh,
 )
+STEP_NAMES = {"anomaly_model_refresh": "kmeans_anomalies", "sales_forecast_refresh": "seasonal_forecast"}
 
 
 def daily_refresh_all(
     spark: SparkSession, bronze_dir: str, warehouse: Warehouse, as_of: str = DEFAULT_AS_OF, **job_args
 ) -> DataFrame:
-    """Run every domain in order, then the anomaly model, and the forecast on the 1st.
+    """Refresh every domain in order, then the anomaly model, and on the first of a month the sales forecast.
 
-    Each step's status is recorded under the warehouse's run folder as soon as
-    it finishes, so a rerun of the same ``as_of`` skips succeeded steps and
-    resumes after the last one. A failed step marks its dependants skipped.
+    Returns one row per step. An error ends the run; every step replaces its
+    tables, so the run can simply be started again. When to start, retry or
+    resume is up to whatever starts the job.
     """
-    execution_id = "EXEC-" + as_of.replace("-", "")[:8]
-    run_dir = f"{warehouse.root}/_runs/{execution_id}"
-    first_of_month = dt.date.fromisoformat(as_of[:10]).day == 1
-    status: dict[int, str] = {}
-    for order, name, fn, deps in DAILY_STEPS:
-        done = warehouse.latest_record(run_dir, f"step={order}-")
-        if done and done.strip() == "succeeded":
-            status[order] = "succeeded"
-            continue
-        if order == 7 and not first_of_month:
-            status[order] = "skipped"
-            continue
-        if any(status.get(d) != "succeeded" for d in deps):
-            status[order] = "skipped"
-            continue
-        try:
-            fn(Job(spark, bronze_dir, warehouse, as_of, **job_args))
-            status[order] = "succeeded"
-        except Exception:
-            status[order] = "failed"
-        warehouse.append_record(run_dir, f"step={order}-", status[order])
-    rows = [(execution_id, o, n, status[o]) for o, n, _, _ in DAILY_STEPS]
+    rows = []
+    for order, step in enumerate(DAILY_STEPS, 1):
+        due = step is not sales_forecast_refresh or dt.date.fromisoformat(as_of[:10]).day == 1
+        if due:
+            step(Job(spark, bronze_dir, warehouse, as_of, **job_args))
+        name = STEP_NAMES.get(step.__name__, step.__name__)
+        rows.append(("EXEC-" + as_of.replace("-", "")[:8], order, name, "succeeded" if due else "skipped"))
     return spark.createDataFrame(rows, STEP_SCHEMA)
 
 
@@ -298,43 +283,43 @@ def daily_refresh_all(
 
 # Views that other domains query, and the table behind each.
 VIEWS = {
-    "v_marges_mensuelles": ("gold", "fact_marges"),
-    "v_forecast_vs_reel": ("gold", "fact_forecast"),
-    "v_bilans_comparatifs": ("gold", "dim_bilans_comptables"),
-    "v_production_kpi": ("gold", "fact_production"),
-    "v_supply_chain": ("gold", "fact_supply_chain"),
-    "v_sanitaire": ("gold", "fact_process_sanitaire"),
-    "v_ventes_performance": ("gold", "fact_ventes"),
-    "v_grands_comptes": ("gold", "dim_clients_grands_comptes"),
-    "v_capteurs_resume": ("gold", "fact_iot_realtime"),
-    "v_anomalies": ("gold", "fact_iot_anomalies"),
-    "v_clients": ("gold", "dim_clients"),
-    "v_products": ("gold", "dim_products"),
-    "shared_dim_clients": ("gold", "dim_clients"),
-    "shared_dim_products": ("gold", "dim_products"),
-    "shared_clean_clients": ("silver", "clean_clients"),
-    "shared_clean_produits": ("silver", "clean_produits"),
+    "v_marges_mensuelles": "fact_marges",
+    "v_forecast_vs_reel": "fact_forecast",
+    "v_bilans_comparatifs": "dim_bilans_comptables",
+    "v_production_kpi": "fact_production",
+    "v_supply_chain": "fact_supply_chain",
+    "v_sanitaire": "fact_process_sanitaire",
+    "v_ventes_performance": "fact_ventes",
+    "v_grands_comptes": "dim_clients_grands_comptes",
+    "v_capteurs_resume": "fact_iot_realtime",
+    "v_anomalies": "fact_iot_anomalies",
+    "v_clients": "dim_clients",
+    "v_products": "dim_products",
+    "shared_dim_clients": "dim_clients",
+    "shared_dim_products": "dim_products",
+    "shared_clean_clients": "clean_clients",
+    "shared_clean_produits": "clean_produits",
 }
-REVENUE_VIEW = "v_kpi_dashboard"
+# Monthly revenue of finance and sales, one above the other.
+REVENUE_VIEW = """
+SELECT 'finance' AS domaine, annee, mois, CAST(SUM(chiffre_affaires_ht) AS DECIMAL(38, 6)) AS montant
+FROM {margins} GROUP BY annee, mois
+UNION ALL
+SELECT 'sales', annee, mois, CAST(SUM(ca_net_ht) AS DECIMAL(38, 6)) FROM {sales} GROUP BY annee, mois
+"""
 
 
 def publish_views(wh: Warehouse) -> DataFrame:
-    """Register a view of every written table in ``VIEWS``, and the monthly revenue
-    of finance and sales, one above the other, as ``v_kpi_dashboard``.
+    """Create a view of every written table in ``VIEWS``, and ``v_kpi_dashboard`` with the revenue of both domains.
 
     Returns one row per view: its name, its table (null for the combined view)
     and the number of rows read through it.
     """
-    from atelier.plans.measures import cross_domain_revenue
-
-    published = []
-    for view, (layer, name) in VIEWS.items():
-        if wh.has(layer, name):
-            wh.publish(view, [(layer, name)], partial(wh.read, layer, name))
-            published.append((view, name))
-    facts = [("gold", "fact_marges"), ("gold", "fact_ventes")]
-    if all(wh.has(*fact) for fact in facts):
-        wh.publish(REVENUE_VIEW, facts, lambda: cross_domain_revenue(*(wh.read(*fact) for fact in facts)))
-        published.append((REVENUE_VIEW, None))
+    published = [(view, name) for view, name in VIEWS.items() if wh.has(name)]
+    for view, name in published:
+        wh.publish(view, f"SELECT * FROM {wh.table(name)}")
+    if wh.has("fact_marges") and wh.has("fact_ventes"):
+        wh.publish("v_kpi_dashboard", REVENUE_VIEW.format(margins=wh.table("fact_marges"), sales=wh.table("fact_ventes")))
+        published.append(("v_kpi_dashboard", None))
     rows = [(view, name, wh.spark.table(view).count()) for view, name in published]
     return wh.spark.createDataFrame(rows, "view_name STRING, table_name STRING, row_count BIGINT")

@@ -1,28 +1,28 @@
-"""Table maintenance: compaction, Z-order clustering and removal of old versions.
+"""Table maintenance: compaction and Z-order clustering.
 
-Rewrites always go to a new version folder; readers are switched only after
-the rewrite succeeded, and the source version is never overwritten. A
-failure on one table is reported as a status row and does not stop the rest.
+Rewrites go to a new folder and readers move to it only after they succeeded. A
+failure on one table is logged and reported as a status row; the rest goes on.
 """
 
 from __future__ import annotations
 
+import logging
 import math
-import time
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from atelier.sources.warehouse import PARTITIONS, VERSION_PREFIX, Warehouse
+from atelier.sources.warehouse import Warehouse
+
+log = logging.getLogger(__name__)
 
 STATUS_SCHEMA = "table_name STRING, action STRING, status STRING"
 DEFAULT_TARGET_ROWS = 1_000_000
-# Bits per column in the interleaved Z-order value (1024 value ranges per column).
+# Bits per column in the interleaved Z-order value (64 value ranges per column).
 Z_BITS = 6
 # Rows from which the value ranges of a table are cut.
 SAMPLE_ROWS = 20_000
-RETENTION_HOURS = 168
 
 # Weekly maintenance: tables and the columns they are clustered on.
 WEEKLY_TABLES = {
@@ -58,6 +58,7 @@ def compact_table(
         df.write.option("maxRecordsPerFile", target_rows).mode("errorifexists").parquet(destination)
         status = "success"
     except Exception:
+        log.exception("rewriting %s failed", name)
         status = "failed"
     return spark.createDataFrame([(name, "compact", status)], STATUS_SCHEMA)
 
@@ -112,73 +113,38 @@ def cluster_table(
         cluster(df, cols, files).write.mode("errorifexists").parquet(destination)
         status = "success"
     except Exception:
+        log.exception("rewriting %s failed", name)
         status = "failed"
     return spark.createDataFrame([(name, "cluster", status)], STATUS_SCHEMA)
 
 
-def superseded_versions(wh: Warehouse, layer: str, name: str, hours: int = RETENTION_HOURS) -> list[str]:
-    """Version folders of a table that are not current and older than ``hours``.
-
-    They are what a retention policy of the storage may remove; the job only
-    deletes versions it wrote itself in the same run.
-    """
-    current = wh.current_version(layer, name)
-    cutoff_ms = (time.time() - hours * 3600) * 1000
-    return [
-        entry
-        for entry, mtime in wh.list_dir(wh.table_dir(layer, name))
-        if entry.startswith(VERSION_PREFIX) and entry != current and mtime < cutoff_ms and not entry.endswith(PARTITIONS)
-    ]
-
-
 def maintain_tables(
     wh: Warehouse,
     tables: Mapping[str, tuple[str, Sequence[str]]] = WEEKLY_TABLES,
     target_rows: int = DEFAULT_TARGET_ROWS,
 ) -> DataFrame:
-    """Compact then cluster each table into new versions, switching readers after each success.
+    """Compact, then cluster each table; its partitioning and its rows stay the same.
 
-    Returns one ``(table_name, action, status)`` row per step; a failure on one
-    table leaves its current version untouched and does not stop the others.
-    The compacted version written here is removed once the clustered version
-    that supersedes it is current; versions older than 168 hours from earlier
-    runs are listed by ``superseded_versions`` for the storage's retention.
+    Returns one ``(table_name, action, status)`` row per step. Folders that no
+    table points at any more are left to the retention rules of the storage.
     """
+
+    def compacted(name: str) -> DataFrame:
+        parts = wh.partition_columns(name)
+        # Rebalanced on the partition columns: few, large files per partition.
+        return wh.read(name).hint("rebalance", *parts) if parts else compact(wh.read(name), target_rows)[0]
+
+    def clustered(name: str) -> DataFrame:
+        files = max(1, math.ceil(wh.read(name).count() / target_rows))
+        return cluster(wh.read(name), tables[name][1], files, wh.partition_columns(name))
+
     rows = []
-    for name, (layer, cols) in tables.items():
-        compacted = None
-        try:
-            parts = wh.partition_columns(layer, name)
-            src = wh.read(layer, name)
-            if parts:
-                # Rebalanced on the partition columns: few, large files per partition.
-                df = src.hint("rebalance", *parts)
-                writer = df.write.partitionBy(*parts)
-            else:
-                df, _ = compact(src, target_rows)
-                writer = df.write
-            version, path = wh.new_version_path(layer, name)
-            writer.option("maxRecordsPerFile", target_rows).mode("errorifexists").parquet(path)
-            wh.write_text(f"{path}.{PARTITIONS}", ",".join(parts))
-            wh.switch(layer, name, version)
-            compacted = path
-            rows.append((name, "compact", "success"))
-        except Exception:
-            rows.append((name, "compact", "failed"))
-        try:
-            parts = wh.partition_columns(layer, name)
-            src = wh.read(layer, name)
-            files = max(1, math.ceil(src.count() / target_rows))
-            version, path = wh.new_version_path(layer, name)
-            clustered = cluster(src, cols, files, parts)
-            writer = clustered.write.partitionBy(*parts) if parts else clustered.write
-            writer.option("maxRecordsPerFile", target_rows).mode("errorifexists").parquet(path)
-            wh.write_text(f"{path}.{PARTITIONS}", ",".join(parts))
-            wh.switch(layer, name, version)
-            rows.append((name, "cluster", "success"))
-            if compacted:
-                # Written by this run and superseded by the clustered version just switched to.
-                wh.delete(compacted)
-        except Exception:
-            rows.append((name, "cluster", "failed"))
+    for name, (layer, _) in tables.items():
+        for action, rewrite in (("compact", compacted), ("cluster", clustered)):
+            try:
+                wh.store(rewrite(name), layer, name, wh.partition_columns(name), target_rows)
+                rows.append((name, action, "success"))
+            except Exception:
+                log.exception("%s of %s failed", action, name)
+                rows.append((name, action, "failed"))
     return wh.spark.createDataFrame(rows, STATUS_SCHEMA)

@@ -1,164 +1,97 @@
-"""A folder of versioned Parquet tables with a pointer to the current version.
-
-Every write of ``<root>/<layer>/<table>`` goes to a fresh version folder
-``v=<run>``; readers follow the newest ``_CURRENT-<stamp>`` pointer file,
-which is added only after the write succeeded. A table is therefore never
-overwritten while it is being read and a failed write leaves the previous
-version in place. Nothing is ever rewritten or deleted in place: pointers and
-step records are new files whose names sort by time. File-system calls go
-through Hadoop's ``FileSystem`` so the same code works on a local folder,
-HDFS or an object store.
+"""Parquet tables of one database in Spark's catalogue.
+
+A full write goes to a new folder; the table's name then moves to it, so a failed
+write leaves the table as it was. Views are plain ``CREATE VIEW`` statements over
+table names and always show the current rows. With a persistent metastore
+(``spark.sql.catalogImplementation=hive``) later sessions find the same tables.
 """
 
 from __future__ import annotations
 
-import time
 import uuid
-from collections.abc import Callable
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
-POINTER = "_CURRENT"
-PARTITIONS = "_PARTITION_BY"
-VERSION_PREFIX = "v="
+
+def _literal(value) -> str:
+    return "null" if value is None else str(value) if isinstance(value, int) else "'" + str(value).replace("'", "\\'") + "'"
+
+
+def _columns(df: DataFrame) -> str:
+    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema)
 
 
 class Warehouse:
-    def __init__(self, spark: SparkSession, root: str):
+    """Tables whose files lie under ``root``; ``layer`` is a table's folder, names are unique across layers."""
+
+    def __init__(self, spark: SparkSession, root: str, database: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._views: dict[str, tuple[list[tuple[str, str]], Callable[[], DataFrame]]] = {}
-
-    # --- file system -------------------------------------------------------
-    def _fs(self, path: str):
-        jvm = self.spark._jvm
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        return p.getFileSystem(self.spark._jsc.hadoopConfiguration()), p
-
-    def exists(self, path: str) -> bool:
-        fs, p = self._fs(path)
-        return bool(fs.exists(p))
-
-    def write_text(self, path: str, text: str) -> None:
-        """Write a new small file: a temporary file renamed to a name that does not exist yet."""
-        fs, p = self._fs(path)
-        tmp = self.spark._jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex}.tmp")
-        out = fs.create(tmp, False)
-        out.write(bytearray(text.encode("utf-8")))
-        out.close()
-        if not fs.rename(tmp, p):
-            raise OSError(f"could not create {path}")
-
-    def append_record(self, folder: str, prefix: str, text: str) -> None:
-        """Add a record file whose name sorts after every earlier record of the same prefix."""
-        stamp = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-        self.write_text(f"{folder}/{prefix}{stamp}", text)
-
-    def latest_record(self, folder: str, prefix: str) -> str | None:
-        """Content of the newest record with a prefix, or None."""
-        names = sorted(n for n, _ in self.list_dir(folder) if n.startswith(prefix) and not n.endswith(".tmp"))
-        return self.read_text(f"{folder}/{names[-1]}") if names else None
-
-    def read_text(self, path: str) -> str | None:
-        fs, p = self._fs(path)
-        if not fs.exists(p):
-            return None
-        stream = fs.open(p)
-        try:
-            return self.spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
-        finally:
-            stream.close()
-
-    def list_dir(self, path: str) -> list[tuple[str, int]]:
-        """Names and modification times (ms) of the entries of a folder."""
-        fs, p = self._fs(path)
-        if not fs.exists(p):
-            return []
-        return [(s.getPath().getName(), int(s.getModificationTime())) for s in fs.listStatus(p)]
-
-    def delete(self, path: str) -> None:
-        fs, p = self._fs(path)
-        fs.delete(p, True)
-
-    # --- tables --------------------------------------------------------------
-    def table_dir(self, layer: str, name: str) -> str:
-        return f"{self.root}/{layer}/{name}"
-
-    def current_version(self, layer: str, name: str) -> str | None:
-        version = self.latest_record(self.table_dir(layer, name), f"{POINTER}-")
-        return version.strip() if version else None
-
-    def current_path(self, layer: str, name: str) -> str | None:
-        version = self.current_version(layer, name)
-        return f"{self.table_dir(layer, name)}/{version}" if version else None
-
-    def has(self, layer: str, name: str) -> bool:
-        return self.current_path(layer, name) is not None
-
-    def read(self, layer: str, name: str) -> DataFrame:
-        path = self.current_path(layer, name)
-        if path is None:
-            raise FileNotFoundError(f"{layer}.{name} has not been written under {self.root}")
-        return self.spark.read.parquet(path)
-
-    def new_version_path(self, layer: str, name: str) -> tuple[str, str]:
-        version = f"{VERSION_PREFIX}{time.strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:8]}"
-        return version, f"{self.table_dir(layer, name)}/{version}"
-
-    def switch(self, layer: str, name: str, version: str) -> None:
-        self.append_record(self.table_dir(layer, name), f"{POINTER}-", version)
-        for view, (tables, rows) in self._views.items():
-            if (layer, name) in tables:
-                rows().createOrReplaceTempView(view)
-
-    def publish(self, view: str, tables: list[tuple[str, str]], rows: Callable[[], DataFrame]) -> None:
-        """Register a view of written tables; it moves on whenever this warehouse rewrites one of them."""
-        rows().createOrReplaceTempView(view)
-        self._views[view] = (tables, rows)
+        self.database = database or f"atelier_{uuid.uuid4().hex[:12]}"
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION '{self.root}'")
+
+    def table(self, name: str) -> str:
+        return f"{self.database}.{name}"
+
+    def has(self, name: str) -> bool:
+        return self.spark.catalog.tableExists(self.table(name))
+
+    def read(self, name: str) -> DataFrame:
+        return self.spark.table(self.table(name))
+
+    def partition_columns(self, name: str) -> tuple[str, ...]:
+        return tuple(c.name for c in self.spark.catalog.listColumns(self.table(name)) if c.isPartition)
 
     def write(
-        self,
-        df: DataFrame,
-        layer: str,
-        name: str,
-        partition_by: tuple[str, ...] = (),
-        metrics: dict | None = None,
+        self, df: DataFrame, layer: str, name: str, partition_by: Sequence[str] = (), metrics: dict | None = None
     ) -> dict:
-        """Write a new version of a table and switch readers to it.
+        """Replace a table, or create it.
 
         Row counts (and any extra ``metrics`` aggregates) are collected with
         ``observe`` during the write itself, so the plan runs once.
         """
-        obs = Observation(f"{layer}.{name}.{uuid.uuid4().hex[:6]}")
-        aggs = [F.count(F.lit(1)).alias("row_count")] + [c.alias(k) for k, c in (metrics or {}).items()]
-        observed = df.observe(obs, *aggs)
-        version, path = self.new_version_path(layer, name)
-        # ``rebalance`` clusters rows by the partition columns but lets adaptive
-        # execution split a large partition (one month of a big fact) over tasks.
-        writer = (
-            observed.hint("rebalance", *partition_by).write.partitionBy(*partition_by)
-            if partition_by
-            else observed.write
-        )
-        writer.mode("errorifexists").parquet(path)
-        self.write_text(f"{path}.{PARTITIONS}", ",".join(partition_by))
-        self.switch(layer, name, version)
+        obs = Observation(f"{name}.{uuid.uuid4().hex[:6]}")
+        df = df.observe(obs, F.count(F.lit(1)).alias("row_count"), *[c.alias(k) for k, c in (metrics or {}).items()])
+        # Rows are clustered by the partition columns, but adaptive execution may
+        # split a large partition (one month of a big fact) over tasks.
+        self.store(df.hint("rebalance", *partition_by) if partition_by else df, layer, name, partition_by)
         return dict(obs.get)
 
-    def partition_columns(self, layer: str, name: str) -> tuple[str, ...]:
-        """The columns the current version is partitioned by (empty when unpartitioned)."""
-        path = self.current_path(layer, name)
-        text = (self.read_text(f"{path}.{PARTITIONS}") or "").strip() if path else ""
-        return tuple(c for c in text.split(",") if c)
-
-
-    def append(self, df: DataFrame, layer: str, name: str) -> dict:
-        """Append rows to an append-only table (bronze landing); its folder is the table."""
-        obs = Observation(f"{layer}.{name}.{uuid.uuid4().hex[:6]}")
-        df.observe(obs, F.count(F.lit(1)).alias("row_count")).write.mode("append").parquet(
-            f"{self.table_dir(layer, name)}/data"
-        )
-        if not self.has(layer, name):
-            self.switch(layer, name, "data")
-        return dict(obs.get)
+    def store(self, df: DataFrame, layer: str, name: str, partition_by: Sequence[str] = (), max_rows: int = 0) -> None:
+        """Write rows as they are dealt to a new folder and point the table at it."""
+        path = f"{self.root}/{layer}/{name}/{uuid.uuid4().hex}"
+        df.write.option("maxRecordsPerFile", max_rows).partitionBy(*partition_by).parquet(path)
+        parts = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.table(name)}")
+        self.spark.sql(f"CREATE TABLE {self.table(name)} ({_columns(df)}) USING parquet {parts} LOCATION '{path}'")
+        if partition_by:
+            self.spark.catalog.recoverPartitions(self.table(name))
+
+    def append(self, df: DataFrame, layer: str, name: str) -> None:
+        """Add rows to a table, or create it with them."""
+        writer = df.write.mode("append").format("parquet")
+        writer = writer if self.has(name) else writer.option("path", f"{self.root}/{layer}/{name}/{uuid.uuid4().hex}")
+        writer.saveAsTable(self.table(name))
+
+    def replace_partitions(self, df: DataFrame, name: str, touched: Iterable[Row]) -> None:
+        """Replace the ``touched`` partitions of a table by ``df``, which has rows of no others.
+
+        Files of other partitions aren't rewritten. A touched partition without
+        rows goes from the table.
+        """
+        columns = self.partition_columns(name)
+        place = self.spark.sql(f"DESCRIBE FORMATTED {self.table(name)}").where("col_name = 'Location'").first()["data_type"]
+        df = df.select(self.read(name).columns).hint("rebalance", *columns)
+        df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*columns).parquet(place)
+        written = set(map(tuple, df.select(*columns).distinct().collect()))
+        for part in map(tuple, touched):
+            spec = ", ".join(f"{c} = {_literal(v)}" for c, v in zip(columns, part))
+            change = "ADD IF NOT EXISTS" if part in written else "DROP IF EXISTS"
+            self.spark.sql(f"ALTER TABLE {self.table(name)} {change} PARTITION ({spec})")
+        self.spark.catalog.refreshTable(self.table(name))
+
+    def publish(self, view: str, query: str) -> None:
+        """Create or replace a view in the session's current database."""
+        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {query}")

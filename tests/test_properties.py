@@ -155,11 +155,11 @@ def test_forecast_recovers_a_planted_trend_and_season(spark):
     assert by_cat.count() == 48
 
 
-def test_daily_refresh_resumes(spark, small):
+def test_daily_refresh_can_be_started_again(spark, small):
     wh = Warehouse(spark, _fresh("daily"))
     first = {r.step_order: r.status for r in refresh.daily_refresh_all(spark, small, wh).collect()}
     assert all(s == "succeeded" for s in first.values())
-    ids = sorted(r.vente_id for r in wh.read("gold", "fact_ventes").collect())
+    ids = sorted(r.vente_id for r in wh.read("fact_ventes").collect())
     again = {r.step_order: r.status for r in refresh.daily_refresh_all(spark, small, wh).collect()}
     assert again == first
     assert ids == list(range(1, len(ids) + 1))
@@ -172,38 +172,62 @@ def test_refresh_writes_the_query_rows_and_reruns_identically(spark, small):
     audit = {r.table_name: r.row_count for r in refresh.sales_domain_refresh(refresh.Job(spark, small, wh)).collect()}
     lake = _lake(spark, small)
     assert audit["clean_sales_orders"] == lake.clean_orders.count()
-    written = wh.read("gold", "fact_ventes").drop("vente_id", "_computed_ts")
+    written = wh.read("fact_ventes").drop("vente_id", "_computed_ts")
     assert sorted(map(tuple, written.select(*lake.sales_fact.columns).collect()), key=repr) == sorted(
         map(tuple, lake.sales_fact.collect()), key=repr
     )
-    first = sorted(map(tuple, wh.read("gold", "fact_ventes").collect()), key=repr)
+    first = sorted(map(tuple, wh.read("fact_ventes").collect()), key=repr)
     refresh.sales_domain_refresh(refresh.Job(spark, small, wh))
-    assert sorted(map(tuple, wh.read("gold", "fact_ventes").collect()), key=repr) == first
+    assert sorted(map(tuple, wh.read("fact_ventes").collect()), key=repr) == first
 
 
 def test_landing_from_a_source_appends(spark, small):
     wh = Warehouse(spark, _fresh("landing"))
     job = refresh.Job(spark, small, wh, source_dir=small, since="1900-01-01")
     refresh.finance_domain_refresh(job)
-    n = wh.read("bronze", "raw_erp_finance").count()
+    n = wh.read("raw_erp_finance").count()
     refresh.finance_domain_refresh(refresh.Job(spark, small, wh, source_dir=small))
-    assert wh.read("bronze", "raw_erp_finance").count() == 2 * n
-    assert wh.read("silver", "clean_finance_transactions").count() == _lake(spark, small).clean_transactions.count()
+    assert wh.read("raw_erp_finance").count() == 2 * n
+    assert wh.read("clean_finance_transactions").count() == _lake(spark, small).clean_transactions.count()
+
+
+def test_replacing_partitions_leaves_the_others_alone(spark):
+    wh = Warehouse(spark, _fresh("partitions"))
+    rows = [(1, 2025, 1), (2, 2025, None), (3, 2026, 3), (4, None, None)]
+    wh.write(spark.createDataFrame(rows, "a INT, annee INT, mois INT"), "gold", "facts", ("annee", "mois"))
+    others = wh.read("facts").where("a IN (1, 4)").select("_metadata.file_path", "_metadata.file_modification_time")
+    before = sorted(others.collect())
+    new = spark.createDataFrame([(5, 2025, None), (6, 2027, 1)], "a INT, annee INT, mois INT")
+    touched = [(2025, None), (2026, 3), (2027, 1), (2030, 1)]
+    for _ in range(2):
+        wh.replace_partitions(new, "facts", touched)
+        found = sorted(map(tuple, wh.read("facts").collect()), key=repr)
+        assert found == sorted([rows[0], rows[3], (5, 2025, None), (6, 2027, 1)], key=repr)
+        again = wh.read("facts").where("a IN (1, 4)").select("_metadata.file_path", "_metadata.file_modification_time")
+        assert sorted(again.collect()) == before
+
+
+def test_a_failed_write_leaves_the_table(spark):
+    wh = Warehouse(spark, _fresh("failing"))
+    wh.write(spark.range(3), "gold", "numbers")
+    with pytest.raises(Exception):
+        wh.write(spark.range(2).selectExpr("assert_true(id < 1)", "id"), "gold", "numbers")
+    assert wh.read("numbers").count() == 3
 
 
 def test_weekly_maintenance_keeps_rows(spark, small):
     wh = Warehouse(spark, _fresh("weekly"))
     job = refresh.Job(spark, small, wh)
     refresh.finance_domain_refresh(job)
-    before = sorted(map(tuple, wh.read("gold", "fact_marges").collect()), key=repr)
+    before = sorted(map(tuple, wh.read("fact_marges").collect()), key=repr)
     status = maintenance.maintain_tables(wh, {"fact_marges": ("gold", ("annee", "mois")),
                                               "missing_table": ("gold", ("x",))})
     got = {(r.table_name, r.action): r.status for r in status.collect()}
     assert got[("fact_marges", "compact")] == got[("fact_marges", "cluster")] == "success"
     assert got[("missing_table", "compact")] == "failed"
-    after = wh.read("gold", "fact_marges").select(*wh.read("gold", "fact_marges").columns)
+    after = wh.read("fact_marges").select(*wh.read("fact_marges").columns)
     assert sorted(map(tuple, after.select(*sorted(after.columns)).collect()), key=repr) == sorted(
-        map(tuple, spark.createDataFrame(before, wh.read("gold", "fact_marges").schema)
+        map(tuple, spark.createDataFrame(before, wh.read("fact_marges").schema)
             .select(*sorted(after.columns)).collect()), key=repr
     )
 

@@ -322,9 +322,9 @@ def test_publish_views(spark, small):
     refresh.finance_domain_refresh(refresh.Job(spark, small, wh))
     rows = {r.view_name: (r.table_name, r.row_count) for r in refresh.publish_views(wh).collect()}
     assert set(rows) == {"v_marges_mensuelles", "v_forecast_vs_reel", "v_bilans_comparatifs"}
-    assert rows["v_marges_mensuelles"] == ("fact_marges", wh.read("gold", "fact_marges").count())
+    assert rows["v_marges_mensuelles"] == ("fact_marges", wh.read("fact_marges").count())
     # A view moves on with its table.
-    wh.write(wh.read("gold", "fact_marges").limit(3), "gold", "fact_marges")
+    wh.write(wh.read("fact_marges").limit(3), "gold", "fact_marges")
     assert spark.table("v_marges_mensuelles").count() == 3
 
 
@@ -337,15 +337,15 @@ def test_models_share_the_forecast_table(spark, small):
 
     job = refresh.Job(spark, small, Warehouse(spark, tempfile.mkdtemp(prefix="atelier-forecast-")))
     refresh.finance_domain_refresh(job)
-    before = job.wh.read("gold", "fact_forecast")
+    dtypes, before = job.wh.read("fact_forecast").dtypes, job.wh.read("fact_forecast").collect()
     series = spark.createDataFrame([(dt.date(2026, m, 1), 100.0 * m) for m in range(1, 7)], "ds DATE, ca_net_ht DOUBLE")
     for _ in range(2):
         refresh.write_forecast(job, seasonal_forecast(series), MODEL_NAME)
         assert job.audit[-1][:2] == ("fact_forecast", 18)
-    after = job.wh.read("gold", "fact_forecast")
-    assert after.dtypes == before.dtypes
+    after = job.wh.read("fact_forecast")
+    assert after.dtypes == dtypes
     kept = after.where(F.col("modele_utilise") == gold.MOVING_AVERAGE)
-    assert sorted(kept.collect(), key=repr) == sorted(before.collect(), key=repr)
+    assert sorted(kept.collect(), key=repr) == sorted(before, key=repr)
 
 
 def test_landing_keeps_values_as_text(spark):
