@@ -511,44 +511,34 @@ def ingest_json_orders(spark: SparkSession, bronze_dir: str) -> DataFrame:
     return parsed
 
 
-# Files of the event table that one micro-batch reads.
-STREAM_FILES = 64
-
+def _routed(spark: SparkSession, bronze_dir: str) -> str:
+    """Route the whole event table as a stream; returns the folder of its sinks.
 
-def _stream_source(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    The files of a finished table are in no order of arrival. All of them are one
+    micro-batch, so no event is late because another file came first.
+    """
     from atelier.sources.bronze import prepare_session
-    from atelier.streaming.sensors import EVENT_SCHEMA
+    from atelier.streaming.sensors import read_sensor_stream, route_stream
 
     prepare_session(spark)
-    schema = EVENT_SCHEMA + ", _ingestion_ts TIMESTAMP, _source_file STRING, _batch_id STRING"
-    # The table may be one file or a folder of part files; files arrive a few at a time.
-    return (
-        spark.readStream.format("parquet")
-        .schema(schema)
-        .option("maxFilesPerTrigger", STREAM_FILES)
-        .load(f"{bronze_dir}/raw_iot_stream.parquet*")
-    )
+    root = _warehouse(spark, "stream").root
+    events = read_sensor_stream(spark, f"{bronze_dir}/raw_iot_stream.parquet*")
+    route_stream(events, root).awaitTermination()
+    return root
 
 
 def sensor_stream_ingest(spark: SparkSession, bronze_dir: str) -> DataFrame:
-    from atelier.streaming.sensors import route_stream
+    """Route the event stream to bronze, dashboard and statistics; the dashboard's events are returned."""
+    from atelier.streaming.sensors import read_sink
 
-    root = _warehouse(spark, "stream").root
-    for q in route_stream(_stream_source(spark, bronze_dir), f"{root}/bronze", f"{root}/dashboard", f"{root}/_chk"):
-        q.awaitTermination()
-    return spark.read.parquet(f"{root}/dashboard")
+    return read_sink(spark, _routed(spark, bronze_dir), "dashboard")
 
 
 def stream_tumbling_stats(spark: SparkSession, bronze_dir: str) -> DataFrame:
-    from atelier.streaming.sensors import read_tumbling_stats, route_stream
+    """The statistics that the routed event stream leaves."""
+    from atelier.streaming.sensors import read_tumbling_stats
 
-    root = _warehouse(spark, "stream").root
-    queries = route_stream(
-        _stream_source(spark, bronze_dir), f"{root}/bronze", f"{root}/dashboard", f"{root}/_chk", f"{root}/stats"
-    )
-    for q in queries:
-        q.awaitTermination()
-    return read_tumbling_stats(spark, f"{root}/stats")
+    return read_tumbling_stats(spark, _routed(spark, bronze_dir))
 
 
 def compact_table(spark: SparkSession, bronze_dir: str) -> DataFrame:
@@ -646,6 +636,10 @@ def check_model_relationships(spark: SparkSession, bronze_dir: str) -> DataFrame
     )
 
 
+# Files of the anomaly table that one micro-batch reads.
+STREAM_FILES = 64
+
+
 def sensor_alerts_stream(spark: SparkSession, bronze_dir: str) -> DataFrame:
     """Append an alert for each anomaly that arrives in the anomaly table, once across restarts."""
     from atelier.streaming.sensors import build_alerts as alerts

@@ -8,8 +8,6 @@ result can be checked against the batch result.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -105,56 +103,66 @@ def tumbling_stats(
     )
 
 
+SINKS = ("bronze", "dashboard", "stats")
+
+
 def route_stream(
-    stream: DataFrame,
-    bronze_path: str,
-    dashboard_path: str,
-    checkpoint_root: str,
-    stats_path: str | None = None,
-    available_now: bool = True,
-    prefilter_stats: bool = False,
-) -> list[StreamingQuery]:
-    """Land filtered events to bronze and to the dashboard table, and statistics to a third sink.
-
-    Each sink is its own query with its own checkpoint; the Parquet file sink
-    commits each micro-batch once, so a restart neither loses nor repeats an
-    arrival. Statistics are written in update mode, one folder per micro-batch
-    (rewritten identically if a batch is replayed); the latest version of each
-    window is its value (see ``read_tumbling_stats``).
+    stream: DataFrame, root: str, available_now: bool = True, prefilter_stats: bool = False
+) -> StreamingQuery:
+    """Fill three sinks under ``root`` from one stream of events.
+
+    ``bronze`` gets the filtered events with their lineage, ``dashboard`` the same
+    events with their nine fields, and ``stats`` each window's statistics once, when
+    the watermark passes its end; they count unfiltered events unless
+    ``prefilter_stats`` is set.
+
+    One query has one source and one checkpoint. Each micro-batch is computed once
+    and written to folders of its own, so a batch that is repeated after a restart
+    replaces its rows and adds nothing.
     """
-    queries = []
-    # Bronze keeps the lineage columns that the batch jobs read; the dashboard needs the nine fields only.
-    sinks = (("bronze", bronze_path, passes_signal_filter(stream)), ("dashboard", dashboard_path, landed_events(stream)))
-    for name, path, landed in sinks:
-        w = landed.writeStream.format("parquet").option("path", path).option(
-            "checkpointLocation", os.path.join(checkpoint_root, name)
-        )
-        w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="30 seconds")
-        queries.append(w.start())
-    if stats_path:
-        stats = tumbling_stats(stream, prefilter=prefilter_stats)
-
-        def write_batch(batch: DataFrame, batch_id: int) -> None:
-            batch.withColumn("_batch", F.lit(batch_id)).write.mode("overwrite").parquet(
-                os.path.join(stats_path, f"_batch={batch_id}")
-            )
-
-        w = stats.writeStream.outputMode("update").foreachBatch(write_batch).option(
-            "checkpointLocation", os.path.join(checkpoint_root, "stats")
-        )
-        w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="30 seconds")
-        queries.append(w.start())
-    return queries
-
-
-def read_tumbling_stats(spark: SparkSession, stats_path: str) -> DataFrame:
-    """Final statistics: the latest emitted version of each window and key."""
-    from pyspark.sql import Window
-
-    df = spark.read.parquet(stats_path)
-    keys = ["window_start", *STAT_KEYS]
-    w = Window.partitionBy(*keys).orderBy(F.col("_batch").desc())
-    return df.withColumn("__v", F.row_number().over(w)).where("__v = 1").drop("__v", "_batch")
+    stats = tumbling_stats(stream, prefilter=prefilter_stats)
+    landed = passes_signal_filter(stream)
+
+    def packed(df: DataFrame, name: str, other: str, other_schema: str) -> DataFrame:
+        return df.select(F.struct(*df.columns).alias(name), F.lit(None).cast(other_schema).alias(other))
+
+    def kind(df: DataFrame) -> str:
+        return df.schema.simpleString()
+
+    both = packed(landed, "event", "window", kind(stats)).unionByName(packed(stats, "window", "event", kind(landed)))
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        events = batch.where("event IS NOT NULL").select("event.*")
+        windows = batch.where("window IS NOT NULL").select("window.*")
+        for name, rows in zip(SINKS, (events, events.select(*EVENT_FIELDS), windows)):
+            rows.write.mode("overwrite").parquet(f"{root}/{name}/_batch={batch_id}")
+        batch.unpersist()
+
+    writer = both.writeStream.outputMode("append").foreachBatch(write_batch)
+    writer = writer.option("checkpointLocation", f"{root}/_checkpoint")
+    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")).start()
+
+
+def read_sink(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """All rows that ``route_stream`` has written to one of its ``SINKS``."""
+    return spark.read.parquet(f"{root}/{name}").drop("_batch")
+
+
+def open_windows(spark: SparkSession, root: str) -> DataFrame:
+    """Statistics so far of the windows that aren't closed, read from the state of a stopped ``route_stream``."""
+    state = spark.read.format("statestore").load(f"{root}/_checkpoint").select("key.*", "value.*")
+    # Names repeat in the state, so its columns are taken by their places: mean's sum and count, min, max, count.
+    state = state.toDF("w", *STAT_KEYS, "total", "n", "valeur_min", "valeur_max", "nb_mesures")
+    mean = F.when(F.col("n") > 0, F.col("total") / F.col("n")).alias("valeur_moyenne")
+    return state.select(
+        F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), *STAT_KEYS, mean, "valeur_min", "valeur_max", "nb_mesures"
+    )
+
+
+def read_tumbling_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Statistics of all windows of a stopped ``route_stream``: the closed ones as written, the others so far."""
+    return read_sink(spark, root, "stats").unionByName(open_windows(spark, root))
 
 
 # --- alerts and grading ------------------------------------------------------

@@ -93,18 +93,16 @@ def test_stream_equals_batch_and_survives_restart(spark, small):
     for part in (1, 2):
         spark.read.parquet(f"{out}/staged/__part={part}").write.mode("append").parquet(src_dir)
     stream = sensors.read_sensor_stream(spark, src_dir, max_files=1)
-    for q in sensors.route_stream(stream, f"{out}/b", f"{out}/d", f"{out}/chk", f"{out}/s"):
-        q.awaitTermination()
+    sensors.route_stream(stream, f"{out}/sinks").awaitTermination()
     for part in (3, 4):
         spark.read.parquet(f"{out}/staged/__part={part}").write.mode("append").parquet(src_dir)
     stream = sensors.read_sensor_stream(spark, src_dir, max_files=1)
-    for q in sensors.route_stream(stream, f"{out}/b", f"{out}/d", f"{out}/chk", f"{out}/s"):
-        q.awaitTermination()
-    landed = sorted(map(tuple, spark.read.parquet(f"{out}/d").collect()), key=repr)
+    sensors.route_stream(stream, f"{out}/sinks").awaitTermination()
+    landed = sorted(map(tuple, sensors.read_sink(spark, f"{out}/sinks", "dashboard").collect()), key=repr)
     expected = sorted(map(tuple, sensors.landed_events(raw).collect()), key=repr)
     assert landed == expected
-    assert spark.read.parquet(f"{out}/b").count() == len(expected)
-    stats = sensors.read_tumbling_stats(spark, f"{out}/s")
+    assert sensors.read_sink(spark, f"{out}/sinks", "bronze").count() == len(expected)
+    stats = sensors.read_tumbling_stats(spark, f"{out}/sinks")
     batch = sensors.tumbling_stats(raw)
     # Windows the watermark may close early can lose late events; every other window equals the batch result.
     assert stats.count() > 0

@@ -66,19 +66,50 @@ def test_late_events_behind_the_watermark_may_be_dropped_but_others_count(spark)
                 for i, (v, t) in enumerate(rows)]
         spark.createDataFrame(data, schema).write.mode("append").parquet(f"{out}/src")
 
+    def run():
+        stream = sensors.read_sensor_stream(spark, f"{out}/src", max_files=1)
+        query = sensors.route_stream(stream, f"{out}/sinks")
+        query.awaitTermination()
+        return query
+
     batch([(1.0, "2026-11-30T10:01:00Z"), (3.0, "2026-11-30T10:02:00Z")], "b1")
-    for q in sensors.route_stream(sensors.read_sensor_stream(spark, f"{out}/src", max_files=1),
-                                  f"{out}/b", f"{out}/d", f"{out}/chk", f"{out}/s"):
-        q.awaitTermination()
+    assert len(run().lastProgress["sources"]) == 1
     # A clock far ahead moves the watermark; the next on-time window still counts in full.
     batch([(5.0, "2026-11-30T11:00:00Z")], "b2")
     batch([(7.0, "2026-11-30T11:01:00Z"), (100.0, "2026-11-30T10:03:00Z")], "b3")
-    for q in sensors.route_stream(sensors.read_sensor_stream(spark, f"{out}/src", max_files=1),
-                                  f"{out}/b", f"{out}/d", f"{out}/chk", f"{out}/s"):
-        q.awaitTermination()
-    stats = {r.window_start: r for r in sensors.read_tumbling_stats(spark, f"{out}/s").collect()}
+    run()
+    stats = {r.window_start: r for r in sensors.read_tumbling_stats(spark, f"{out}/sinks").collect()}
     first = stats[dt.datetime(2026, 11, 30, 10, 0)]
     assert first.nb_mesures in (2, 3) and first.valeur_min == 1.0
     late = stats[dt.datetime(2026, 11, 30, 11, 0)]
     assert late.nb_mesures == 2 and late.valeur_moyenne == 6.0
-    assert spark.read.parquet(f"{out}/d").count() == 5
+
+    def sinks():
+        return {name: sorted(map(tuple, sensors.read_sink(spark, f"{out}/sinks", name).collect()), key=repr) for name in sensors.SINKS}
+
+    # Only the first window is closed, and it is written once; the other is still in the state.
+    before = sinks()
+    assert {name: len(rows) for name, rows in before.items()} == {"bronze": 5, "dashboard": 5, "stats": 1}
+    # A batch that was written but not committed is repeated after a restart.
+    commits = f"{out}/sinks/_checkpoint/commits"
+    last = max(int(name) for name in os.listdir(commits) if name.isdigit())
+    os.remove(f"{commits}/{last}")
+    os.remove(f"{commits}/.{last}.crc")
+    run()
+    assert sinks() == before
+    assert len(sensors.read_tumbling_stats(spark, f"{out}/sinks").collect()) == 2
+
+
+def test_files_out_of_order_give_the_batch_result(spark, small):
+    from atelier.plans import from_bronze
+
+    out = _fresh("unordered")
+    raw = _lake(spark, small).raw("raw_iot_stream")
+    newest_first = raw.repartitionByRange(7, F.col("_ingestion_ts").desc())
+    newest_first.write.parquet(f"{out}/raw_iot_stream.parquet")
+    columns = ["window_start", *sensors.STAT_KEYS, "valeur_min", "valeur_max", "nb_mesures"]
+    got = from_bronze.stream_tumbling_stats(spark, out)
+    assert got.columns == sensors.tumbling_stats(raw).columns
+    want = sensors.tumbling_stats(raw).select(*columns, F.round("valeur_moyenne", 6))
+    got = got.select(*columns, F.round("valeur_moyenne", 6))
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
