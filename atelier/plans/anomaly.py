@@ -4,25 +4,21 @@ Feature windows (mean and spread per measurement type) are imputed with
 column medians, standardised, clustered by k-means, and scored by the
 distance to their own centre; windows beyond the 95th percentile distance
 are anomalies. Every step is a Spark job: one aggregate builds the
-features, one aggregate yields all medians, MLlib fits the scaler and the
-clusters, and the distance is a higher-order-function expression over the
-centres (no Python per row).
+features, one yields all medians, one all means and spreads, and distances
+to the centres are plain column expressions (no Python per row).
 """
 
 from __future__ import annotations
 
 import json
-import os
+from dataclasses import asdict, dataclass
+from math import isclose
 
-from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from atelier.operators.ranking import materialize
-
 FEATURE_TYPES = ("temperature", "pression", "humidite")
 FEATURES = tuple(f"{t}_{s}" for t in FEATURE_TYPES for s in ("avg", "std"))
 WINDOW_KEYS = ("capteur_id", "ligne_production", "zone")
@@ -86,97 +82,98 @@ def impute_features(features: DataFrame, fills: dict[str, float]) -> DataFrame:
     return features.withColumns({c: F.coalesce(F.col(c), F.lit(v)) for c, v in fills.items()})
 
 
-def fit_clusters(imputed: DataFrame, k: int = 3, seed: int = 42, max_iter: int = 300) -> PipelineModel:
-    """Standardise (centre, divide by sample stddev; zero spread gives 0) and fit k-means to convergence."""
-    assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="__raw")
-    scaler = StandardScaler(inputCol="__raw", outputCol="features", withMean=True, withStd=True)
-    kmeans = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, featuresCol="features", predictionCol="cluster")
-    return Pipeline(stages=[assembler, scaler, kmeans]).fit(imputed)
-
-
-def centre_distance(scored: DataFrame, centres: list[list[float]]) -> DataFrame:
-    """Euclidean distance from each scaled vector to its own centre (centres are k small literals)."""
-    table = F.array(*[F.array(*[F.lit(float(x)) for x in c]) for c in centres])
-    own = F.element_at(table, F.col("cluster") + 1)
-    vec = vector_to_array("features")
-    sq = F.aggregate(F.zip_with(vec, own, lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda acc, x: acc + x)
-    return scored.withColumn("distance_centre", F.sqrt(sq))
-
-
-def cluster_windows(imputed: DataFrame, model: PipelineModel) -> DataFrame:
-    """Cluster and distance of every window under a fitted model."""
-    centres = [list(c) for c in model.stages[-1].clusterCenters()]
-    scored = model.transform(imputed).withColumn("cluster", F.col("cluster").cast("int"))
-    return centre_distance(scored, centres).drop("__raw", "features")
-
-
-def distance_threshold(clustered: DataFrame) -> float:
-    row = clustered.agg(
-        F.percentile_approx("distance_centre", DISTANCE_QUANTILE, QUANTILE_ACCURACY).alias("t")
-    ).first()
-    return float(row["t"]) if row and row["t"] is not None else 0.0
-
-
-def flag_far_windows(clustered: DataFrame, threshold: float) -> DataFrame:
-    """Windows strictly beyond the threshold, 'critical' past 1.5 × threshold, else 'warning'."""
-    far = clustered.where(F.col("distance_centre") > F.lit(threshold))
-    sev = F.when(F.col("distance_centre") > F.lit(CRITICAL_FACTOR * threshold), "critical").otherwise("warning")
-    return far.select(
-        "capteur_id",
-        F.col("window_start").alias("timestamp_detection"),
-        "temperature_avg",
-        "pression_avg",
-        "humidite_avg",
-        "distance_centre",
-        sev.alias("severite"),
-        "ligne_production",
-        "zone",
-        F.lit("kmeans_distance").alias("modele_detection"),
-    )
-
-
+@dataclass
 class AnomalyModel:
-    """Fill values, fitted scaler and centres, and the distance threshold."""
+    """Everything that scoring needs: fill values, mean and spread of each feature, centres and the distance threshold."""
 
-    def __init__(self, fills: dict[str, float], model: PipelineModel, threshold: float):
-        self.fills, self.model, self.threshold = fills, model, threshold
+    fills: dict[str, float]
+    means: list[float]
+    spreads: list[float]
+    centres: list[list[float]]
+    threshold: float = 0.0
 
     @classmethod
-    def fit(cls, features: DataFrame, k: int = 3, seed: int = 42) -> "AnomalyModel":
+    def fit(cls, features: DataFrame, k: int = 3, seed: int = 42) -> AnomalyModel:
+        """Fit all values to feature windows, which are read several times."""
         fills = fill_values(features)
         imputed = impute_features(features, fills)
-        model = fit_clusters(imputed, k, seed)
-        threshold = distance_threshold(cluster_windows(imputed, model))
-        return cls(fills, model, threshold)
-
-    def score(self, features: DataFrame) -> DataFrame:
-        clustered = cluster_windows(impute_features(features, self.fills), self.model)
-        return flag_far_windows(clustered, self.threshold)
-
-    def save(self, path: str) -> None:
-        """Save all fitted values, overwriting an earlier save."""
-        self.model.write().overwrite().save(os.path.join(path, "pipeline"))
-        spark = SparkSession.getActiveSession()
-        params = json.dumps({"fills": self.fills, "threshold": self.threshold})
-        spark.createDataFrame([(params,)], "params STRING").coalesce(1).write.mode("overwrite").text(
-            os.path.join(path, "params")
+        stats = [f(c).alias(f"{name}_{c}") for c in FEATURES for name, f in (("mean", F.avg), ("spread", F.stddev_samp))]
+        row = imputed.agg(*stats).first()
+        model = cls(fills, *([float(row[f"{name}_{c}"] or 0.0) for c in FEATURES] for name in ("mean", "spread")), [])
+        model.centres = fit_centres(model.scaled(imputed), k, seed)
+        far = model.cluster(features).agg(F.percentile_approx("distance_centre", DISTANCE_QUANTILE, QUANTILE_ACCURACY))
+        model.threshold = float(far.first()[0] or 0.0)
+        return model
+
+    def scaled(self, imputed: DataFrame) -> DataFrame:
+        """Add ``scaled``: each feature less its mean, divided by its spread; 0 where there is none."""
+        each = [
+            (F.col(c) - mean) / spread if spread else F.lit(0.0) for c, mean, spread in zip(FEATURES, self.means, self.spreads)
+        ]
+        return imputed.withColumn("scaled", F.array(*each))
+
+    def cluster(self, features: DataFrame) -> DataFrame:
+        """Feature windows with missing values filled, their cluster and the distance to its centre."""
+        return nearest_centre(self.scaled(impute_features(features, self.fills)), self.centres).drop("scaled")
+
+    def severity(self) -> Column:
+        """'critical' past 1.5 times the threshold, else 'warning' past it, else NULL."""
+        distance = F.col("distance_centre")
+        return F.when(distance > CRITICAL_FACTOR * self.threshold, "critical").when(distance > self.threshold, "warning")
+
+    def anomalies(self, features: DataFrame) -> DataFrame:
+        """The windows beyond the threshold."""
+        found = self.cluster(features).withColumn("severite", self.severity()).where("severite IS NOT NULL")
+        found = found.withColumn("timestamp_detection", F.col("window_start"))
+        means = [f"{t}_avg" for t in FEATURE_TYPES]
+        return found.select(
+            "capteur_id", "timestamp_detection", *means, "distance_centre", "severite", "ligne_production", "zone",
+            F.lit("kmeans_distance").alias("modele_detection"),
+        )
+
+    def scores(self, features: DataFrame) -> DataFrame:
+        """Distance and severity of every window; each depends on the window and the fitted values alone."""
+        return self.cluster(features).select(
+            *WINDOW_KEYS, "window_start", "distance_centre", F.lit(self.threshold).alias("seuil"), self.severity().alias("severite")
         )
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Save all values as one line of JSON, replacing an earlier save."""
+        spark.createDataFrame([(json.dumps(asdict(self)),)], "value STRING").coalesce(1).write.mode("overwrite").text(path)
+
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "AnomalyModel":
-        model = PipelineModel.load(os.path.join(path, "pipeline"))
-        params = json.loads(spark.read.text(os.path.join(path, "params")).first()[0])
-        return cls(params["fills"], model, params["threshold"])
+    def load(cls, spark: SparkSession, path: str) -> AnomalyModel:
+        return cls(**json.loads(spark.read.text(path).first()[0]))
+
+
+def nearest_centre(scaled: DataFrame, centres: list[list[float]]) -> DataFrame:
+    """Add ``cluster``, the number of the nearest centre (the smaller of two as near), and ``distance_centre``."""
+
+    def distance(centre: list[float]) -> Column:
+        return F.sqrt(sum(((F.col("scaled")[i] - x) * (F.col("scaled")[i] - x) for i, x in enumerate(centre)), F.lit(0.0)))
+
+    each = [F.struct(distance(c).alias("distance"), F.lit(i).alias("cluster")) for i, c in enumerate(centres)]
+    nearest = F.array_min(F.array(*each)) if each else F.lit(None).cast("struct<distance: double, cluster: int>")
+    found = scaled.withColumn("__nearest", nearest)
+    return found.withColumns({"cluster": F.col("__nearest.cluster"), "distance_centre": F.col("__nearest.distance")}).drop("__nearest")
 
 
-def kmeans_anomalies(readings: DataFrame, model_path: str | None = None) -> DataFrame:
-    """Daily learned anomaly detection over cleaned readings.
+def fit_centres(scaled: DataFrame, k: int, seed: int, tolerance: float = 5e-5) -> list[list[float]]:
+    """Centres that are the means of their own members, up to a relative ``tolerance``.
 
-    The features are written to the checkpoint folder once, then reused by
-    the median pass, the fit, the threshold and the scoring.
+    A few passes of MLlib's k-means give the start. Then centres move to the means
+    of their members until they are there already: each pass is one aggregate
+    with a row per cluster.
     """
-    features = materialize(sensor_feature_windows(readings))
-    m = AnomalyModel.fit(features)
-    if model_path:
-        m.save(model_path)
-    return m.score(features)
+    if scaled.isEmpty():
+        return []
+    vectors = scaled.select(array_to_vector("scaled").alias("features"))
+    centres = [[float(x) for x in c] for c in KMeans(k=k, seed=seed, maxIter=20, tol=1e-4).fit(vectors).clusterCenters()]
+    while True:
+        means = [F.avg(F.col("scaled")[i]) for i in range(len(FEATURES))]
+        moved = [list(c) for c in centres]
+        for number, *mean in nearest_centre(scaled, centres).groupBy("cluster").agg(*means).collect():
+            moved[number] = mean
+        if all(isclose(a, b, rel_tol=tolerance, abs_tol=1e-9) for c, m in zip(centres, moved) for a, b in zip(c, m)):
+            return centres
+        centres = moved

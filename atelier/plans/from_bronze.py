@@ -66,7 +66,12 @@ def clean_readings(spark: SparkSession, bronze_dir: str) -> DataFrame:
 
 
 def clean_mails(spark: SparkSession, bronze_dir: str) -> DataFrame:
-    return _lake(spark, bronze_dir).clean_mails
+    """Run the mail job and return the rows of the table it replaces."""
+    from atelier.plans import refresh
+
+    job = _job(spark, bronze_dir, "mails")
+    refresh.mail_refresh(job)
+    return job.wh.read("clean_mails_parsed").drop("_cleaned_ts")
 
 
 # gold
@@ -187,7 +192,7 @@ def get_client(spark: SparkSession, bronze_dir: str) -> DataFrame:
 
 
 def finance_kpis(spark: SparkSession, bronze_dir: str) -> DataFrame:
-    lake = _lake(spark, bronze_dir, shared=('clean_transactions',))
+    lake = _lake(spark, bronze_dir, shared=("clean_transactions", "monthly_margins"))
     return X.finance_kpis(lake.monthly_margins, lake.moving_average_forecast, lake.client_dimension_on_demand())
 
 
@@ -205,14 +210,14 @@ def list_anomalies(spark: SparkSession, bronze_dir: str) -> DataFrame:
 
 # reports
 def report_finance_overview(spark: SparkSession, bronze_dir: str) -> DataFrame:
-    lake = _lake(spark, bronze_dir, shared=('clean_transactions',))
+    lake = _lake(spark, bronze_dir, shared=("clean_transactions", "monthly_margins"))
     return R.report_finance_overview(
         lake.monthly_margins, lake.moving_average_forecast, lake.client_dimension_on_demand()
     )
 
 
 def report_margin_detail(spark: SparkSession, bronze_dir: str) -> DataFrame:
-    lake = _lake(spark, bronze_dir, shared=('clean_transactions',))
+    lake = _lake(spark, bronze_dir, shared=("clean_transactions", "monthly_margins"))
     return R.report_margin_detail(lake.monthly_margins, lake.client_dimension)
 
 
@@ -358,22 +363,40 @@ def impute_sensor_features(spark: SparkSession, bronze_dir: str) -> DataFrame:
     return impute_features(features, fill_values(features))
 
 
+def _anomaly_model(spark: SparkSession, features: DataFrame):
+    """An anomaly model fitted to feature windows, saved and loaded back."""
+    from atelier.plans.anomaly import AnomalyModel
+
+    place = f"{_warehouse(spark, 'anomalies').root}/models/kmeans_anomalies"
+    AnomalyModel.fit(features).save(spark, place)
+    return AnomalyModel.load(spark, place)
+
+
 def cluster_sensor_windows(spark: SparkSession, bronze_dir: str) -> DataFrame:
-    from atelier.plans.anomaly import cluster_windows, fill_values, fit_clusters, impute_features
     from atelier.operators.ranking import materialize
 
     features = materialize(sensor_feature_windows(spark, bronze_dir))
-    imputed = impute_features(features, fill_values(features))
-    model = fit_clusters(imputed)
-    return cluster_windows(imputed, model).select(
+    return _anomaly_model(spark, features).cluster(features).select(
         "capteur_id", "ligne_production", "zone", "window_start", "cluster", "distance_centre"
     )
 
 
 def kmeans_anomalies(spark: SparkSession, bronze_dir: str) -> DataFrame:
-    from atelier.plans.anomaly import kmeans_anomalies as detect
+    """Run the daily anomaly job and return the anomalies it writes."""
+    from atelier.plans import refresh
 
-    return detect(_lake(spark, bronze_dir).clean_readings)
+    job = _job(spark, bronze_dir, "anomalies")
+    refresh.anomaly_model_refresh(job)
+    return job.wh.read("fact_iot_anomalies_ml").drop("_computed_ts")
+
+
+def score_sensor_windows(spark: SparkSession, bronze_dir: str, cutoff: str = "2026-11-30 05:00:00") -> DataFrame:
+    """Score the windows from ``cutoff`` on with a model fitted to all earlier ones."""
+    from atelier.operators.ranking import materialize
+
+    features = materialize(sensor_feature_windows(spark, bronze_dir))
+    later = F.col("window_start") >= F.lit(cutoff).cast("timestamp")
+    return _anomaly_model(spark, features.where(~later)).scores(features.where(later))
 
 
 def seasonal_forecast(spark: SparkSession, bronze_dir: str) -> DataFrame:
@@ -423,6 +446,14 @@ def finance_domain_refresh(spark: SparkSession, bronze_dir: str) -> DataFrame:
     return refresh.finance_domain_refresh(_job(spark, bronze_dir, "finance"))
 
 
+def refresh_changed_months(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    """Bring the monthly margins up to date after the last day's landing."""
+    from atelier.plans import refresh
+
+    job = refresh.Job(spark, bronze_dir, _warehouse(spark, "months"))
+    return refresh.refresh_changed_months(job, CHANGED_SINCE)
+
+
 def operations_domain_refresh(spark: SparkSession, bronze_dir: str) -> DataFrame:
     from atelier.plans import refresh
 

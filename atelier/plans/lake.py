@@ -25,9 +25,9 @@ class Lake:
     def __init__(
         self, spark: SparkSession, bronze_dir: str, as_of: str = DEFAULT_AS_OF, shared: tuple[str, ...] = ()
     ):
-        """``shared`` names silver tables that the requested datasets read more than
-        once; those are written once (to the checkpoint folder) instead of being
-        cleaned again for every reader."""
+        """``shared`` names tables that the requested datasets read more than once;
+        those are written once (to the checkpoint folder) instead of being
+        computed again for every reader."""
         self.spark = spark
         self.bronze_dir = bronze_dir
         self.as_of = as_of
@@ -100,7 +100,7 @@ class Lake:
 
     @cached_property
     def monthly_margins(self) -> DataFrame:
-        return gold.monthly_margins(self.clean_transactions)
+        return self._once("monthly_margins", gold.monthly_margins(self.clean_transactions))
 
     @cached_property
     def balance_sheet_yoy(self) -> DataFrame:

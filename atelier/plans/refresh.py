@@ -148,6 +148,46 @@ def finance_domain_refresh(job: Job) -> DataFrame:
     return job.audit_frame()
 
 
+def refresh_changed_months(job: Job, since: str) -> DataFrame:
+    """Bring ``fact_marges`` up to date, rewriting only months that rows landed from ``since`` on can change.
+
+    A month is affected if a transaction with a landed version was, or now is, an
+    invoice of that month. The table is stored by year and month and holds the rows
+    of ``monthly_margins`` without numbers of their own, since those would change in
+    every month; it is built from the earlier rows if it doesn't exist.
+
+    Returns a row for each month before or after: whether it was rewritten, its
+    rows and its revenue.
+    """
+    raw, month = job.bronze("raw_erp_finance"), ("annee", "mois")
+    landed = F.col("_ingestion_ts") >= F.lit(since).cast("timestamp")
+    if not job.wh.has("fact_marges"):
+        job.wh.write(gold.monthly_margins(silver.clean_transactions(raw.where(~landed))), "gold", "fact_marges", month)
+
+    changed = raw.join(raw.where(landed).select("transaction_id").distinct(), "transaction_id", "left_semi")
+    versions = silver.clean_transactions(changed).unionByName(silver.clean_transactions(changed.where(~landed)))
+    invoiced = versions.where("type_transaction = 'facture'").select(F.year("date_transaction"), F.month("date_transaction"))
+    touched = set(map(tuple, invoiced.distinct().collect()))
+    held = set(map(tuple, job.wh.read("fact_marges").select(*month).distinct().collect()))
+
+    # There are few months, however many transactions.
+    months = job.spark.createDataFrame([(*m, m in touched) for m in held | touched], "annee INT, mois INT, rewritten BOOLEAN")
+    margins = gold.monthly_margins(silver.clean_transactions(raw))
+
+    def same_month(other: DataFrame) -> F.Column:
+        return other["annee"].eqNullSafe(months["annee"]) & other["mois"].eqNullSafe(months["mois"])
+
+    new = margins.join(F.broadcast(months.where("rewritten")), same_month(margins), "left_semi")
+    job.wh.replace_partitions(materialize(new), "fact_marges", touched)
+
+    now = job.wh.read("fact_marges").groupBy(*month).agg(F.count("*").alias("n"), F.sum("chiffre_affaires_ht").alias("ca"))
+    return months.join(now, same_month(now), "left").select(
+        months["annee"], months["mois"], "rewritten",
+        F.coalesce("n", F.lit(0)).cast("bigint").alias("row_count"),
+        F.coalesce("ca", F.lit(0)).cast("decimal(32,2)").alias("ca_ht"),
+    )
+
+
 def write_forecast(job: Job, rows: DataFrame, model: str) -> None:
     """Replace one model's rows of ``fact_forecast``, a partition of their own; other models' rows stay as they are.
 
@@ -227,8 +267,9 @@ def anomaly_model_refresh(job: Job) -> DataFrame:
     )
     features = materialize(sensor_feature_windows(readings))
     model = AnomalyModel.fit(features)
-    model.save(f"{job.wh.root}/models/kmeans_anomalies")
-    job.gold(model.score(features), "fact_iot_anomalies_ml")
+    place = f"{job.wh.root}/models/kmeans_anomalies"
+    model.save(job.spark, place)
+    job.gold(AnomalyModel.load(job.spark, place).anomalies(features), "fact_iot_anomalies_ml")
     return job.audit_frame()
 
 

@@ -13,6 +13,8 @@ import tempfile
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from atelier.functions.parsing import to_int, to_timestamp
+
 LINEAGE = ("_ingestion_ts", "_source_file", "_batch_id")
 
 BRONZE_COLUMNS = {
@@ -149,7 +151,7 @@ def load_incremental(raw: DataFrame, since: str = "1900-01-01", column: str = "d
     bound = F.lit(since).cast("timestamp")
     if typ.startswith("timestamp") or typ == "date":
         return raw.where(F.col(column) >= bound)
-    return raw.where(F.col(column).try_cast("timestamp") >= bound)
+    return raw.where(to_timestamp(column) >= bound)
 
 
 def changed_order_lines(lines: DataFrame, orders: DataFrame, since: str = "1900-01-01") -> DataFrame:
@@ -157,8 +159,6 @@ def changed_order_lines(lines: DataFrame, orders: DataFrame, since: str = "1900-
 
     A left-semi join keeps each line once however often its order changed.
     """
-    from atelier.functions.parsing import to_int
-
     changed = load_incremental(orders, since).select(to_int("commande_id").alias("__cid")).where("__cid IS NOT NULL")
     return lines.join(changed, to_int(lines["commande_id"]) == changed["__cid"], "left_semi")
 

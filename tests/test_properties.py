@@ -114,25 +114,27 @@ def test_kmeans_fixed_point_and_reload(spark, small):
     readings = _lake(spark, small).clean_readings
     features = anomaly.sensor_feature_windows(readings).cache()
     model = anomaly.AnomalyModel.fit(features)
-    imputed = anomaly.impute_features(features, model.fills)
-    clustered = anomaly.cluster_windows(imputed, model.model)
-    centres = model.model.stages[-1].clusterCenters()
-    rows = model.model.transform(imputed).select("features", "cluster").collect()
+    clustered = model.cluster(features)
+    rows = model.scaled(clustered).select("scaled", "cluster", "distance_centre").collect()
+    assert len(rows) == features.count()
     for r in rows:
-        d = [sum((a - b) ** 2 for a, b in zip(r.features, c)) for c in centres]
-        assert d[r.cluster] <= min(d) + 1e-9
-    for k, c in enumerate(centres):
-        members = [r.features for r in rows if r.cluster == k]
+        d = [math.dist(r.scaled, c) for c in model.centres]
+        assert d[r.cluster] <= min(d) + 1e-9 and math.isclose(d[r.cluster], r.distance_centre, abs_tol=1e-9)
+    for k, c in enumerate(model.centres):
+        members = [r.scaled for r in rows if r.cluster == k]
         mean = [sum(v[i] for v in members) / len(members) for i in range(len(c))]
         assert all(math.isclose(a, b, rel_tol=1e-4, abs_tol=1e-9) for a, b in zip(mean, c))
-    assert clustered.count() == features.count()
     path = _fresh("model")
-    model.save(path)
-    model.save(path)
+    model.save(spark, path)
+    model.save(spark, path)
     again = anomaly.AnomalyModel.load(spark, path)
-    a = sorted(map(tuple, model.score(features).collect()), key=repr)
-    b = sorted(map(tuple, again.score(features).collect()), key=repr)
-    assert a == b
+    assert again == model
+    # A window's score doesn't depend on the others.
+    scores = {(r.capteur_id, r.ligne_production, r.zone, r.window_start): r for r in again.scores(features).collect()}
+    some = again.scores(features.where("zone = 'A'")).collect()
+    assert some and all(scores[r.capteur_id, r.ligne_production, r.zone, r.window_start] == r for r in some)
+    assert again.anomalies(features).count() == sum(r.severite is not None for r in scores.values())
+    assert anomaly.AnomalyModel.fit(features.limit(0)).anomalies(features.limit(0)).count() == 0
 
 
 def test_forecast_recovers_a_planted_trend_and_season(spark):

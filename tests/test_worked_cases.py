@@ -6,6 +6,7 @@ All names, amounts and payloads below are made up for the tests.
 import datetime as dt
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from atelier.functions.json_orders import parse_json_orders, validate_json_orders
@@ -328,6 +329,48 @@ def test_publish_views(spark, small):
     assert spark.table("v_marges_mensuelles").count() == 3
 
 
+@pytest.mark.parametrize("since", ["2026-11-30", "2026-03-01", "2030-01-01"])
+def test_changed_months_equal_a_full_rebuild(spark, small, since):
+    import tempfile
+
+    from atelier.plans import refresh
+    from atelier.plans.from_bronze import _lake
+    from atelier.sources.warehouse import Warehouse
+
+    job = refresh.Job(spark, small, Warehouse(spark, tempfile.mkdtemp(prefix="atelier-months-")))
+    margins = _lake(spark, small).monthly_margins
+    want = sorted(map(tuple, margins.collect()), key=repr)
+    for _ in range(2):
+        months = refresh.refresh_changed_months(job, since).collect()
+        assert sorted(map(tuple, job.wh.read("fact_marges").select(margins.columns).collect()), key=repr) == want
+        assert sum(r.row_count for r in months) == len(want)
+    assert any(r.rewritten for r in months) == (since < "2030")
+
+
+def test_an_invoice_that_moves_changes_both_months(spark):
+    import tempfile
+
+    from atelier.plans import refresh
+    from atelier.sources.bronze import bronze_schema
+    from atelier.sources.warehouse import Warehouse
+
+    folder = tempfile.mkdtemp(prefix="atelier-moved-")
+
+    def row(key, date, kind, landed):
+        fields = [key, date, kind, "1", "10.00", None, None, None, None, None, None, None, None]
+        return (*fields, dt.datetime.fromisoformat(landed), "f", "b")
+
+    # Transactions are made up for the test.
+    rows = [row("1", "2026-03-05", "facture", "2026-03-06"), row("2", "2026-05-05", "facture", "2026-05-06"),
+            row("3", "2026-06-05", "facture", "2026-06-06"), row("1", "2026-04-05", "facture", "2026-11-30"),
+            row("3", "2026-06-05", "avoir", "2026-12-01"), row("4", None, "facture", "2026-12-01")]
+    spark.createDataFrame(rows, bronze_schema("raw_erp_finance")).write.parquet(f"{folder}/raw_erp_finance.parquet")
+    months = refresh.refresh_changed_months(refresh.Job(spark, folder, Warehouse(spark, f"{folder}/tables")), "2026-11-30")
+    assert {(r.annee, r.mois): (r.rewritten, r.row_count, int(r.ca_ht)) for r in months.collect()} == {
+        (2026, 3): (True, 0, 0), (2026, 4): (True, 1, 10), (2026, 5): (False, 1, 10), (2026, 6): (True, 0, 0), (None, None): (True, 1, 10),
+    }
+
+
 def test_models_share_the_forecast_table(spark, small):
     import tempfile
 
@@ -370,9 +413,10 @@ def test_incremental_landing_on_typed_and_text_sources(spark):
         [(1, dt.datetime(2025, 1, 1)), (2, dt.datetime(2025, 6, 1)), (3, None)], "id INT, date_modification TIMESTAMP"
     )
     assert [r.id for r in load_incremental(typed, "2025-06-01").collect()] == [2]
-    text = spark.createDataFrame([(1, "2025-01-01 00:00:00"), (2, "2025-06-01 00:00:00"), (3, "hier")],
+    text = spark.createDataFrame([(1, "2025-01-01 00:00:00"), (2, "2025-06-01 00:00:00"), (3, "hier"), (4, "12:30"), (5, "2025")],
                                  "id INT, date_modification STRING")
     assert [r.id for r in load_incremental(text, "2025-06-01").collect()] == [2]
+    assert [r.id for r in load_incremental(text).collect()] == [1, 2]
 
 
 def test_calendar_parts_and_defaults(spark):
