@@ -454,6 +454,30 @@ def refresh_changed_months(spark: SparkSession, bronze_dir: str) -> DataFrame:
     return refresh.refresh_changed_months(job, CHANGED_SINCE)
 
 
+def sensor_quartiles(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    """Quartiles of each sensor over 30 days, merged from a stored sketch per day."""
+    from atelier.plans import refresh
+
+    return refresh.quartile_refresh(refresh.Job(spark, bronze_dir, _warehouse(spark, "quartiles")))
+
+
+def active_clients_by_period(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    """Active clients of every year, quarter and month, merged from a stored set of clients per month."""
+    from atelier.plans import refresh
+
+    job = refresh.Job(spark, bronze_dir, _warehouse(spark, "clients"))
+    job.wh.write(_lake(spark, bronze_dir).sales_fact, "gold", "fact_ventes", ("annee", "mois"))
+    return refresh.active_client_refresh(job)
+
+
+def live_tiles(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    """The means on the live dashboard, from the minute totals that the routed event stream keeps."""
+    from atelier.streaming.dashboard import tiles_from_minutes
+    from atelier.streaming.sensors import read_sink
+
+    return tiles_from_minutes(read_sink(spark, _routed(spark, bronze_dir), "minutes"))
+
+
 def operations_domain_refresh(spark: SparkSession, bronze_dir: str) -> DataFrame:
     from atelier.plans import refresh
 

@@ -26,6 +26,7 @@ from atelier.operators.dedup import conform
 from atelier.operators.ranking import add_surrogate_key, materialize
 from atelier.plans import gold, silver
 from atelier.plans.lake import DEFAULT_AS_OF
+from atelier.plans.summaries import active_clients, daily_sketches, merged_quartiles, monthly_client_sets
 from atelier.sources.bronze import changed_order_lines, load_incremental, prepare_session, scan_table
 from atelier.sources.warehouse import Warehouse
 
@@ -258,6 +259,29 @@ def iot_domain_refresh(job: Job) -> DataFrame:
     return job.audit_frame(with_flags=True)
 
 
+def quartile_refresh(job: Job, days: int = 30) -> DataFrame:
+    """Store a sketch of each sensor's values per day and return the quartiles of the last ``days`` days.
+
+    Only days that got readings are stored anew, in partitions of their own.
+    """
+    readings = _drop_stamps(
+        job.silver_or_clean("clean_iot_measures", lambda: silver.clean_readings(job.bronze("raw_iot_stream"), job.as_of))
+    )
+    sketches = materialize(daily_sketches(readings))
+    if job.wh.has("iot_valeurs_jour"):
+        job.wh.replace_partitions(sketches, "iot_valeurs_jour", sketches.select("jour").distinct().collect())
+    else:
+        job.wh.write(sketches, "gold", "iot_valeurs_jour", ("jour",))
+    since = F.date_sub(_run_ts(job.as_of).cast("date"), days)
+    return merged_quartiles(job.wh.read("iot_valeurs_jour").where(F.col("jour") >= since))
+
+
+def active_client_refresh(job: Job) -> DataFrame:
+    """Store the set of clients of each month of ``fact_ventes`` and return the active clients of all periods."""
+    job.wh.write(monthly_client_sets(job.wh.read("fact_ventes")), "gold", "ventes_clients_mois")
+    return active_clients(job.wh.read("ventes_clients_mois"))
+
+
 def anomaly_model_refresh(job: Job) -> DataFrame:
     """Fit the k-means anomaly model on the cleaned readings, save it and write the anomalies."""
     from atelier.plans.anomaly import AnomalyModel, sensor_feature_windows

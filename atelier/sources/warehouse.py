@@ -16,7 +16,10 @@ from pyspark.sql import functions as F
 
 
 def _literal(value) -> str:
-    return "null" if value is None else str(value) if isinstance(value, int) else "'" + str(value).replace("'", "\\'") + "'"
+    """A partition value in SQL: a number, or anything else as text."""
+    if value is None or isinstance(value, int):
+        return "null" if value is None else str(value)
+    return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 def _columns(df: DataFrame) -> str:

@@ -97,6 +97,35 @@ def latest_events(events: DataFrame, n: int = 50) -> DataFrame:
     )
 
 
+def tiles_from_minutes(minutes: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Gauges, timeline and heatmap from minute totals: ``as_of`` is the start of a minute.
+
+    Each tile reads the minutes it shows. Returns ``tuile``, the fields that
+    tell its rows apart (null where a tile has no such field), the mean and the
+    number of events.
+    """
+
+    def since(length: int) -> DataFrame:
+        start = F.lit(as_of).cast("timestamp") - F.make_interval(mins=F.lit(length))
+        return minutes.where((F.col("minute") >= start) & ~((F.col("minute") == start) & F.col("au_debut")))
+
+    fields = {"type_mesure": "string", "minute": "timestamp", "ligne_production": "string", "zone": "string"}
+
+    def tile(name: str, rows: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+        means = rows.groupBy(*keys).agg(
+            F.try_divide(F.sum("total"), F.sum("nb_valeurs")).alias("valeur_moyenne"),
+            F.coalesce(F.sum("nb_events"), F.lit(0)).cast("bigint").alias("nb_events"),
+        )
+        shown = [F.col(c) if c in keys else F.lit(None).cast(kind).alias(c) for c, kind in fields.items()]
+        return means.select(F.lit(name).alias("tuile"), *shown, "valeur_moyenne", "nb_events")
+
+    out = tile("timeline", since(30), ("type_mesure", "minute"))
+    out = out.unionByName(tile("heatmap", since(15).where("type_mesure = 'temperature'"), ("ligne_production", "zone")))
+    for kind in ("temperature", "pression", "humidite"):
+        out = out.unionByName(tile(f"gauge_{kind}", since(5).where(F.col("type_mesure") == kind), ()))
+    return out
+
+
 def recent_event_documents(events: DataFrame, as_of: str = DEFAULT_AS_OF, ttl_seconds: int = 86400) -> DataFrame:
     """Documents for events of the last ``ttl_seconds``: id ``evt-<event_id>`` and the parsed time."""
     since = F.lit(as_of).cast("timestamp") - F.make_interval(secs=F.lit(ttl_seconds))

@@ -103,16 +103,28 @@ def tumbling_stats(
     )
 
 
-SINKS = ("bronze", "dashboard", "stats")
+SINKS = ("bronze", "dashboard", "minutes", "stats")
+
+
+def minute_totals(events: DataFrame) -> DataFrame:
+    """Sum and counts of each minute, type, line and zone; totals of several batches simply add up.
+
+    Events at the very start of a minute are kept apart (``au_debut``), since a
+    trailing time range leaves them out.
+    """
+    minute = F.date_trunc("minute", "event_ts")
+    keys = [minute.alias("minute"), (minute == F.col("event_ts")).alias("au_debut"), "type_mesure", "ligne_production", "zone"]
+    totals = [F.sum("valeur").alias("total"), F.count("valeur").alias("nb_valeurs"), F.count("*").alias("nb_events")]
+    return event_time(events).where("event_ts IS NOT NULL").groupBy(*keys).agg(*totals)
 
 
 def route_stream(
     stream: DataFrame, root: str, available_now: bool = True, prefilter_stats: bool = False
 ) -> StreamingQuery:
-    """Fill three sinks under ``root`` from one stream of events.
+    """Fill all ``SINKS`` under ``root`` from one stream of events.
 
     ``bronze`` gets the filtered events with their lineage, ``dashboard`` the same
-    events with their nine fields, and ``stats`` each window's statistics once, when
+    events with their nine fields, ``minutes`` their totals, and ``stats`` each window's statistics once, when
     the watermark passes its end; they count unfiltered events unless
     ``prefilter_stats`` is set.
 
@@ -135,7 +147,7 @@ def route_stream(
         batch = batch.persist()
         events = batch.where("event IS NOT NULL").select("event.*")
         windows = batch.where("window IS NOT NULL").select("window.*")
-        for name, rows in zip(SINKS, (events, events.select(*EVENT_FIELDS), windows)):
+        for name, rows in zip(SINKS, (events, events.select(*EVENT_FIELDS), minute_totals(events), windows)):
             rows.write.mode("overwrite").parquet(f"{root}/{name}/_batch={batch_id}")
         batch.unpersist()
 

@@ -89,7 +89,7 @@ def test_late_events_behind_the_watermark_may_be_dropped_but_others_count(spark)
 
     # Only the first window is closed, and it is written once; the other is still in the state.
     before = sinks()
-    assert {name: len(rows) for name, rows in before.items()} == {"bronze": 5, "dashboard": 5, "stats": 1}
+    assert {name: len(rows) for name, rows in before.items()} == {"bronze": 5, "dashboard": 5, "minutes": 5, "stats": 1}
     # A batch that was written but not committed is repeated after a restart.
     commits = f"{out}/sinks/_checkpoint/commits"
     last = max(int(name) for name in os.listdir(commits) if name.isdigit())
