@@ -3,17 +3,18 @@
 Each language has a probability for every piece of one fixed vocabulary. A word
 can be cut into pieces in many ways; the forward algorithm sums the probability of
 all of them, so no single segmentation has to be right. A text's score is the
-product over its words.
+product over its words, which are its runs of letters in lower case.
 """
 
 from __future__ import annotations
 
-import re
+from collections import deque
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,15 +22,18 @@ from atelier.llm.samples import rows_of_sample
 from atelier.llm.textscan import Texts, groups
 from atelier.llm.toxicity import held_out
 
-#: Words are scored in parts of at most this many bytes, which keeps sums in range; no piece crosses into the next part.
-MAX_PART = 64
 SLOTS = 1 << 20
+#: Sums are brought back into range after so many bytes of a word.
+RESCALED = 32
 #: Probability of a byte that no piece covers, and what sums are scaled by for each byte.
 UNKNOWN, SCALE = 1e-5, 12.0
 UNDETERMINED = "und"
 
-SEPARATORS = np.array([b < 128 and not chr(b).isalpha() for b in range(256)])
-_LETTER = re.compile(r"[^\W\d_]")
+
+
+def only_letters(texts: pa.Array) -> pa.Array:
+    """Texts in lower case, with one space for each run of anything but letters and their marks."""
+    return pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\pL\pM]+", " ")
 
 
 @dataclass
@@ -82,22 +86,22 @@ def build_model(pieces: list[str], counts: dict[str, np.ndarray]) -> LanguageMod
     return LanguageModel(languages, slot, keys, start, inner, int(sharing.max(initial=1)), sizes)
 
 
-def word_likelihoods(texts: Texts, start: np.ndarray, end: np.ndarray, at_start: np.ndarray, model: LanguageModel) -> np.ndarray:
-    """Log-probability of each byte range in each language, summed over all its segmentations.
+def word_likelihoods(texts: Texts, start: np.ndarray, end: np.ndarray, model: LanguageModel) -> np.ndarray:
+    """Log-probability of each word (a byte range) in each language, summed over all its segmentations.
 
-    All ranges advance together, one byte at a time; ``at_start`` marks those
-    that begin a word.
+    All words advance together, one byte at a time.
     """
     length = end - start
     order = np.argsort(-length, kind="stable")
-    start, length, at_start = start[order], length[order], at_start[order]
-    n, longest = len(start), int(length.max(initial=0))
-    # Longer ranges come first, so each step holds those that still go on.
-    sums = [np.ones((n, len(model.languages)))]
-    whole = sums[0].copy()
-    for stop in range(1, longest + 1):
+    start, length = start[order], length[order]
+    # Longer words come first, so each step holds those that still go on.
+    whole = np.ones((len(start), len(model.languages)))
+    scale = np.zeros((len(start), 1))
+    # Sums up to each of the last bytes, as far back as a piece can start.
+    sums = deque([whole.copy()], maxlen=model.sizes[-1])
+    for stop in range(1, int(length.max(initial=0)) + 1):
         active = int(np.searchsorted(-length, -stop, side="right"))
-        total = sums[stop - 1][:active] * (UNKNOWN * SCALE)
+        total = sums[-1][:active] * (UNKNOWN * SCALE)
         for size in model.sizes:
             if size > stop:
                 break
@@ -110,28 +114,23 @@ def word_likelihoods(texts: Texts, start: np.ndarray, end: np.ndarray, at_start:
                 rows = np.minimum(rows + (model.keys[rows] != hashes), len(model.keys) - 1)
             same = model.keys[rows] == hashes
             hit, rows = hit[same], rows[same]
-            share = model.inner[rows]
-            if size == stop:
-                share = np.where(at_start[hit, None], model.start[rows], share)
-            total[hit] += sums[stop - size][hit] * share * SCALE**size
+            total[hit] += sums[-size][hit] * (model.start if size == stop else model.inner)[rows] * SCALE**size
         sums.append(total)
         whole[:active] = total
-    out = np.empty((n, len(model.languages)))
-    out[order] = np.log(whole) - length[:, None] * np.log(SCALE)
+        if stop % RESCALED == 0:
+            most = total.max(axis=1, keepdims=True)
+            for kept in (*sums, whole):
+                kept[:active] /= most
+            scale[:active] += np.log(most)
+    out = np.empty_like(whole)
+    out[order] = np.log(whole) + scale - length[:, None] * np.log(SCALE)
     return out
 
 
 def text_likelihoods(texts: Texts, model: LanguageModel) -> np.ndarray:
     """Log-probability of each document in each language; each distinct word is scored once."""
     _, first, which = np.unique(texts.word_hash, return_index=True, return_inverse=True)
-    start, end = texts.start[first], texts.end[first]
-    parts = -(-(end - start) // MAX_PART)
-    word = np.repeat(np.arange(len(first)), parts)
-    part = np.arange(len(word)) - np.repeat(np.cumsum(parts) - parts, parts)
-    begin = start[word] + part * MAX_PART
-    scores = word_likelihoods(texts, begin, np.minimum(begin + MAX_PART, end[word]), part == 0, model)
-    by_word = np.zeros((len(first), len(model.languages)))
-    np.add.at(by_word, word, scores)
+    by_word = word_likelihoods(texts, texts.start[first], texts.end[first], model)
     total = np.concatenate((np.zeros((1, len(model.languages))), np.cumsum(by_word[which], axis=0)))
     return np.diff(total[texts.doc_words], axis=0)
 
@@ -150,8 +149,8 @@ def fit_languages(documents: DataFrame, vocabulary: str, max_rows: int = 8_000)
         cutter = SentencePieceProcessor(model_file=vocabulary)
         totals: dict[str, np.ndarray] = {}
         for batch in batches:
-            for text, language in zip(batch.column("text"), batch.column("language").to_pylist()):
-                words = " ".join(re.findall(r"[^\W\d_]+", (text.as_py() or "").lower()))
+            for text, language in zip(only_letters(batch.column("text")), batch.column("language").to_pylist()):
+                words = (text.as_py() or "").strip()
                 seen = totals.setdefault(language, np.zeros(cutter.get_piece_size(), dtype=np.int64))
                 seen += np.bincount(np.array(cutter.encode(words), dtype=np.int64), minlength=len(seen))
         for language, seen in totals.items():
@@ -183,14 +182,13 @@ def identify_languages(documents: DataFrame, model: LanguageModel | None) -> Dat
                 column = part.column("text")
                 language, score = [UNDETERMINED] * part.num_rows, np.zeros(part.num_rows)
                 if model:
-                    texts = Texts(column, lower=True, separators=SEPARATORS)
+                    texts = Texts(only_letters(column))
                     likely = text_likelihoods(texts, model)
                     best = likely.argmax(axis=1)
                     posterior = 1 / np.exp(likely - likely.max(axis=1, keepdims=True)).sum(axis=1)
-                    ascii_letters = texts.per_doc(~SEPARATORS[texts.data] & (texts.data < 128))
-                    for d in np.flatnonzero(texts.n_words):
-                        if ascii_letters[d] or _LETTER.search(column[int(d)].as_py()):
-                            language[d], score[d] = model.languages[best[d]], posterior[d]
+                    has_letter = pc.match_substring_regex(column, r"\pL").fill_null(False).to_numpy(zero_copy_only=False)
+                    for d in np.flatnonzero(has_letter):
+                        language[d], score[d] = model.languages[best[d]], posterior[d]
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), pa.array(language), pa.array(score)], ["doc_id", "lang_pred", "score"]
                 )

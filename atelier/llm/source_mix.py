@@ -134,7 +134,7 @@ def mix_sources(documents: DataFrame, weights: tuple[float, ...] = WEIGHTS, seed
     ``documents`` has ``doc_id``, ``source`` and ``text``; other columns are
     ignored. Returns ``doc_id``, ``source``, ``size`` (words), ``source_size``,
     ``target`` (words of its source), ``copies`` and ``taken`` (copies times
-    size), one row per distinct document; equal rows are taken together. Reruns
+    size), one row per row; equal rows are taken equally often. Reruns
     with one ``seed`` agree. Documents without words are taken as often as the
     whole part of their source's share says.
     """
@@ -169,7 +169,8 @@ def mix_sources(documents: DataFrame, weights: tuple[float, ...] = WEIGHTS, seed
     r, e = rows.alias("r"), extra.alias("e")
     same = [F.col(f"r.{c}").eqNullSafe(F.col(f"e.{c}")) for c in ("doc_id", "source", "size")]
     copies = (F.col("whole") + F.coalesce("extra", F.lit(0))).cast("long")
-    return r.join(e, same[0] & same[1] & same[2], "left").select(
+    mixed = r.join(e, same[0] & same[1] & same[2], "left").withColumn("row", F.explode(F.sequence(F.lit(1), "rows")))
+    return mixed.select(
         "r.doc_id", "r.source", "r.size", "source_size", "target", copies.alias("copies"), (copies * F.col("r.size")).alias("taken")
     )
 

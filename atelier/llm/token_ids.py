@@ -54,8 +54,9 @@ class _Words(dict):
 class Encoder:
     """Encodes texts with the byte-level BPE vocabulary of a ``tokenizers`` JSON file.
 
-    Strings of special tokens in a text are ordinary text. ``width`` is the
-    size of an id in bytes: two where the vocabulary allows it, else four.
+    Ids are those of the tokenizer itself, which also finds its special tokens where
+    a text spells them out; such texts are encoded whole. ``width`` is the size of an
+    id in bytes: two where the vocabulary allows it, else four.
     """
 
     def __init__(self, path: str):
@@ -63,7 +64,8 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        special = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.special = re.compile("|".join(special) or r"(?!)")
         self.width = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
         self.dtype = np.dtype(f"<u{self.width}")
         self.packed = [i.to_bytes(self.width, "little") for i in range(self.tokenizer.get_vocab_size())]
@@ -85,6 +87,8 @@ class Encoder:
         """Little-endian ids of a text; a null text has none."""
         if not text:
             return b""
+        if self.special.search(text):
+            return self.piece(text)
         if _TWO_SPACES.search(text):
             first, *rest = _BETWEEN_WORDS.split(text)
             return self.piece(first) + b"".join([self.later[x] for x in rest])

@@ -75,20 +75,21 @@ def maximal_segments(before: list[float], after: list[float]) -> list[tuple[int,
     Returns first and last positive token and score of each segment. Every
     token joins or closes a segment once, so time is linear.
     """
-    found: list[tuple[int, int, float, float]] = []  # first, last, sum before, sum after
+    # First, last, sum before, sum after, and the place of the nearest earlier segment that starts lower (-1: none).
+    found: list[tuple[int, int, float, float, int]] = []
     for i, (low, high) in enumerate(zip(before, after)):
-        first = i
-        while found:
-            # The nearest earlier segment that starts lower; those in between can't be extended.
-            k = len(found) - 1
+        first, k = i, len(found) - 1
+        while True:
+            # Segments passed over by a link start no lower than the one that has it.
             while k >= 0 and found[k][2] >= low:
-                k -= 1
+                k = found[k][4]
             if k < 0 or found[k][3] >= high:
                 break
-            first, low = found[k][0], found[k][2]
+            first, _, low, _, earlier = found[k]
             del found[k:]
-        found.append((first, i, low, high))
-    return [(first, last, high - low) for first, last, low, high in found]
+            k = earlier
+        found.append((first, i, low, high, k))
+    return [(first, last, high - low) for first, last, low, high, _ in found]
 
 
 def segments_of(texts: Texts, weights: np.ndarray) -> Iterator[tuple[int, list[tuple[int, int, float]]]]:

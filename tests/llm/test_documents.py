@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import hashlib
+import os
 import random
+import time
+import zlib
 import re
 from collections import Counter
 
@@ -11,13 +14,13 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from atelier.llm.language_id import SLOTS, UNKNOWN, _piece_hashes, build_model, fit_languages, identify_languages, text_likelihoods
+from atelier.llm.language_id import SLOTS, UNKNOWN, _piece_hashes, build_model, fit_languages, identify_languages, predict_languages, text_likelihoods
 from atelier.llm.near_duplicates import drop_near_duplicates, near_duplicates
 from atelier.llm.quality_rules import judge_documents, keep_good_documents
 from atelier.llm.repeated_passages import describe_repeated_passages, remove_repeated_passages
 from atelier.llm.source_mix import mix_sources, source_targets, take_mix
 from atelier.llm.textscan import Texts
-from atelier.llm.toxicity import fit_toxicity, maximal_segments, score_toxicity
+from atelier.llm.toxicity import fit_toxicity, judge_toxicity, maximal_segments, score_toxicity
 
 WORD = re.compile("[^\x20\x09-\x0d]+")
 SCHEMA = "doc_id long, text string, lang string, source string, row string, share string, text_a string"
@@ -229,25 +232,24 @@ def test_every_piece_counts_in_every_segmentation():
     long = "abcdefghijabcdefghij"
     pieces = sorted({*"abcdefghij", *sharing, long}) + ["▁" + long]
     counts = {"x": np.arange(len(pieces)) % 7 * 10.0, "y": np.arange(len(pieces)) % 5 * 10.0}
-    words = [*sharing, long, "a" + long, long + "b"]
+    words = [*sharing, long, "a" + long, long + "b", "".join(random.Random(6).choices("abcdefghijz", k=500)), "z" * 500]
     found = text_likelihoods(Texts(pa.array(words)), build_model(pieces, counts))
     for column, seen in enumerate(counts.values()):
         share = dict(zip(pieces, (seen + 0.1) / (seen.sum() + 0.1 * len(pieces))))
         for word, likely in zip(words, found[:, column]):
-            sums = [1.0]
+            sums = [0.0]  # logarithms
             for stop in range(1, len(word) + 1):
-                total = sums[-1] * UNKNOWN
+                ways = [sums[-1] + np.log(UNKNOWN)]
                 for begin in range(stop):
-                    piece = word[begin:stop]
-                    inner = share.get(piece, 0)
-                    total += sums[begin] * (inner if begin else share.get("▁" + piece, 0) + UNKNOWN * inner)
-                sums.append(total)
-            assert likely == pytest.approx(np.log(sums[-1]))
+                    inner = share.get(word[begin:stop], 0)
+                    chance = inner if begin else share.get("▁" + word[:stop], 0) + UNKNOWN * inner
+                    if chance:
+                        ways.append(sums[begin] + np.log(chance))
+                sums.append(np.logaddexp.reduce(ways))
+            assert likely == pytest.approx(sums[-1])
 
 
 def test_languages_are_told_apart(spark):
-    import os
-
     rng = random.Random(2)
     words = {"en": "the of and with their house water through".split(), "de": "der und nicht straße wasser durch haus über".split()}
     rows = [(i, " ".join(rng.choices(words[k], k=20)), k) for i in range(200) for k in [("en", "de")[i % 2]]]
@@ -256,6 +258,54 @@ def test_languages_are_told_apart(spark):
     found = {r["doc_id"]: r for r in identify_languages(documents, model).collect()}
     assert all(found[i]["lang_pred"] == k and 0 <= found[i]["score"] <= 1 for i, _, k in rows)
     assert all(found[i]["lang_pred"] == "und" for i in (900, 901, 902))
+    # Capitals count like small letters, accented ones too; numbers and marks alone are no language.
+    again = spark.createDataFrame([(1, "STRASSE ÜBER HAUS"), (2, "straße über haus"), (3, "½ ² …"), (4, "ÜBER"), (5, "über")], "doc_id long, text string")
+    found = {r["doc_id"]: r for r in identify_languages(again, model).collect()}
+    assert found[1]["lang_pred"] == found[2]["lang_pred"] == "de" and found[3]["lang_pred"] == "und"
+    assert found[4]["score"] == found[5]["score"]
+
+
+def test_the_segment_scan_takes_linear_time():
+    """A running sum that keeps falling leaves every segment open to the ones after it."""
+
+    def seconds(n: int) -> float:
+        before = [-2.0 * i for i in range(n)]
+        start = time.perf_counter()
+        assert len(maximal_segments(before, [x + 1 for x in before])) == n
+        return time.perf_counter() - start
+
+    assert seconds(200_000) < 40 * min(seconds(20_000) for _ in range(3))
+
+
+def test_held_out_labels_are_never_learned(spark):
+    """Labels of held-out documents may say anything: the scores stay the same."""
+    rng = random.Random(9)
+    rows = [(i, " ".join(prose(rng, 60) + ["badword"] * (i % 3 == 0)), ("en", "de")[i % 2]) for i in range(300)]
+    labels = [(i, int(i % 3 == 0)) for i in range(300)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    crc = {i: zlib.crc32(str(i).encode()) for i in range(300)}
+
+    def judged(labels):
+        found = judge_toxicity(documents, spark.createDataFrame(labels, "doc_id long, toxic int")).drop("passages").collect()
+        assert all(r["held_out"] == (crc[r["doc_id"]] % 3 == 1) for r in found)
+        return sorted(map(tuple, found))
+
+    assert judged(labels) == judged([(i, 1 - x if crc[i] % 3 == 1 else x) for i, x in labels])
+
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+    def predicted(rows):
+        found = predict_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"), vocabulary).collect()
+        assert all(r["held_out"] == (crc[r["doc_id"]] % 4 == 2) for r in found)
+        return sorted(map(tuple, found))
+
+    assert predicted(rows) == predicted([(i, t, "xx" if crc[i] % 4 == 2 else x) for i, t, x in rows])
+
+
+def test_repeated_documents_are_mixed_row_by_row(spark):
+    rows = [(i, "word " * 10, "a") for i in range(20)] * 3
+    mixed = mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert len(mixed) == 60 and sum(r["taken"] for r in mixed) == mixed[0]["target"] == 600
 
 
 def test_empty_tables(spark):

@@ -13,6 +13,7 @@ import zlib
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from atelier.llm import boosted_trees, packing, sequence_files, vector_search, web_archives, whole_vectors
 from atelier.llm.token_ids import Encoder
@@ -30,9 +31,9 @@ TEXTS = [
 
 
 def test_cached_encoding_equals_the_tokenizer(vocabulary):
-    encoder = Encoder(vocabulary)
+    encoder, plain = Encoder(vocabulary), Tokenizer.from_file(vocabulary)
     for text in TEXTS:
-        expected = encoder.tokenizer.encode(text or "", add_special_tokens=False).ids
+        expected = plain.encode(text or "", add_special_tokens=False).ids
         assert np.frombuffer(encoder.encode(text), dtype=encoder.dtype).tolist() == expected
 
 
