@@ -557,13 +557,12 @@ def export_recent_events(spark: SparkSession, bronze_dir: str) -> DataFrame:
 
 
 def ingest_json_orders(spark: SparkSession, bronze_dir: str) -> DataFrame:
-    from atelier.functions.json_orders import ingest_json_orders as ingest
+    """Ingest all order payloads and return the parsed orders as written."""
+    from atelier.plans import refresh
 
-    parsed, quarantine = ingest(_lake(spark, bronze_dir).raw("raw_json_orders"))
-    wh = _warehouse(spark, "orders")
-    wh.write(quarantine, "silver", "json_orders_quarantine")
-    wh.write(parsed.withColumn("_cleaned_ts", F.current_timestamp()), "silver", "json_orders_parsed")
-    return parsed
+    job = refresh.Job(spark, bronze_dir, _warehouse(spark, "orders"))
+    refresh.order_refresh(job)
+    return job.wh.read("json_orders_parsed").drop("_cleaned_ts")
 
 
 def _routed(spark: SparkSession, bronze_dir: str) -> str:

@@ -22,6 +22,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from atelier.functions.json_orders import ingest_json_orders
 from atelier.operators.dedup import conform
 from atelier.operators.ranking import add_surrogate_key, materialize
 from atelier.plans import gold, silver
@@ -313,6 +314,14 @@ def mail_refresh(job: Job) -> DataFrame:
     return job.audit_frame()
 
 
+def order_refresh(job: Job) -> DataFrame:
+    """Parse valid order payloads and quarantine the others with their errors; the audit counts both."""
+    parsed, quarantine = ingest_json_orders(job.bronze("raw_json_orders"))
+    job.silver(parsed, "json_orders_parsed")
+    job.silver(quarantine, "json_orders_quarantine")
+    return job.audit_frame()
+
+
 DAILY_STEPS = (
     shared_domain_refresh,
     finance_domain_refresh,

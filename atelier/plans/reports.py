@@ -110,6 +110,12 @@ def balance_matrix_wide(yoy: DataFrame, years: Sequence[int]) -> DataFrame:
     )
 
 
+def totals(measures: DataFrame) -> DataFrame:
+    """The row over everything, the first grouping set; its measures are null if a filter keeps no row."""
+    one = measures.sparkSession.range(1).select(F.lit(0).alias("__set"))
+    return one.join(measures, "__set", "left")
+
+
 # --- operations -----------------------------------------------------------
 
 
@@ -117,7 +123,7 @@ def report_production(prod: DataFrame, where: M.Filters = None) -> DataFrame:
     """Yield and incident cards, yield by date, output and incidents by line."""
     m = M.production_measures(prod, [(), ("date_production",), ("ligne_production",)], where)
     m = materialize(m)
-    cards, by_date, by_line = (m.where(F.col("__set") == i) for i in range(3))
+    cards, by_date, by_line = totals(m), *(m.where(F.col("__set") == i) for i in (1, 2))
     return _stack(
         long_form(cards, "cartes", None, ["taux_rendement_moyen", "nb_incidents"]),
         long_form(
@@ -131,7 +137,7 @@ def report_supply(supply: DataFrame, where: M.Filters = None) -> DataFrame:
     """Delay and late-rate cards, late rate by supplier."""
     m = M.supply_measures(supply, [(), ("fournisseur_id",)], where)
     m = materialize(m)
-    cards, by_sup = (m.where(F.col("__set") == i) for i in range(2))
+    cards, by_sup = totals(m), m.where("__set = 1")
     return _stack(
         long_form(cards, "cartes", None, ["delai_moyen_livraison", "taux_retard"]),
         long_form(by_sup, "retard_par_fournisseur", F.col("fournisseur_id"), ["taux_retard"]),
@@ -142,10 +148,8 @@ def report_sanitary(sanitary: DataFrame, where: M.Filters = None, target: float
     """Compliance against target, nonconformity and alert counts; compliance and checks by line then type."""
     m = M.sanitary_measures(sanitary, [(), ("ligne_production",), ("ligne_production", "type_controle")], where)
     m = materialize(m)
-    cards, by_line, by_type = (m.where(F.col("__set") == i) for i in range(3))
-    # A filter that keeps no row leaves no total either; the target is shown all the same.
-    one = sanitary.sparkSession.range(1).select(F.lit(0).alias("__set"))
-    cards = one.join(cards, "__set", "left").withColumn("objectif", F.lit(target))
+    cards, by_line, by_type = totals(m), *(m.where(F.col("__set") == i) for i in (1, 2))
+    cards = cards.withColumn("objectif", F.lit(target))
     two = ["taux_conformite_sanitaire", "nb_controles"]
     return _stack(
         long_form(cards, "cartes", None, ["taux_conformite_sanitaire", "objectif", "nb_non_conformes", "nb_alertes"]),
@@ -161,7 +165,7 @@ def report_sales_overview(sales: DataFrame, client_dim: DataFrame, where: M.Filt
     """Revenue, orders, basket and active-client cards; revenue by month and by channel."""
     m = M.sales_measures(sales, client_dim, by=[(), ("annee", "mois"), ("canal_vente",)], where=where)
     m = materialize(m)
-    cards, by_month, by_canal = (m.where(F.col("__set") == i) for i in range(3))
+    cards, by_month, by_canal = totals(m), *(m.where(F.col("__set") == i) for i in (1, 2))
     return _stack(
         long_form(cards, "cartes", None, ["ca_net_ht", "nb_commandes", "panier_moyen", "nb_clients_actifs"]),
         long_form(by_month, "ca_par_mois", month_text(), ["ca_net_ht"]),

@@ -65,3 +65,16 @@ def test_finance_groups_by_class_and_refuses_unknown_filters(spark, small):
     assert by_class.agg(F.sum("ca_total_ht")).first()[0] == total
     with pytest.raises(ValueError):
         finance_measures(margins, clients, where={"produit_id": 1})
+
+
+def test_cards_stay_when_a_filter_keeps_no_row(spark, small):
+    from atelier.plans import reports
+
+    clients = from_bronze.client_dimension(spark, small)
+    pages = {
+        "production": (2, reports.report_production(from_bronze.production_kpis(spark, small), {"ligne_production": "none"})),
+        "supply": (2, reports.report_supply(from_bronze.supply_kpis(spark, small), {"fournisseur_id": -1})),
+        "sales": (4, reports.report_sales_overview(from_bronze.sales_fact(spark, small), clients, {"canal_vente": "none"})),
+    }
+    for cards, page in pages.values():
+        assert page.count() == cards and page.where("visual <> 'cartes'").count() == 0
