@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from atelier.functions.parsing import DECIMAL_TEXT, to_date
+from atelier.operators.dedup import conform
 
 # Accepted order statuses, matched exactly (case matters).
 ORDER_STATUSES = ("new", "confirmed", "shipped", "delivered", "cancelled")
@@ -126,3 +127,46 @@ def ingest_json_orders(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     valid = annotated.where(F.size("__errors") == 0).drop("__errors")
     quarantine = annotated.where(F.size("__errors") > 0).withColumnRenamed("__errors", "errors")
     return parse_json_orders(valid), quarantine
+
+
+WEB_ORDER_LINES = (
+    "source_system STRING, order_id STRING, client_id STRING, order_date DATE, status STRING, ligne_no INT, "
+    "sku STRING, quantite BIGINT, produit_id INT, prix_catalogue_ht DECIMAL(10,2), montant_catalogue_ht DECIMAL(31,2)"
+)
+# Shop article code of a catalogue product: the prefix and the product's number.
+SKU_TEXT = r"\ARF-([0-9]+)\z"
+
+
+def web_order_lines(raw: DataFrame, products: DataFrame) -> DataFrame:
+    """One row per item of each valid order, with its catalogue product and value.
+
+    An order sent several times counts once, as last landed (then by larger batch id and
+    payload); orders without an id are told apart by their payload. A sku that is no text,
+    a quantity that is no JSON integer and a product that the catalogue lacks are null.
+    """
+    v = payload_variant(F.col("order_payload"))
+    valid = raw.select("source_system", "_ingestion_ts", "_batch_id", "order_payload", v.alias("v"))
+    valid = valid.where(F.size(validation_errors(F.col("v"))) == 0).withColumn("order_id", as_text(F.col("v"), "order_id"))
+    unnamed = F.when(F.col("order_id").isNull(), F.col("order_payload")).alias("unnamed")
+    newest = valid.groupBy("source_system", "order_id", unnamed).agg(
+        F.max(F.struct("_ingestion_ts", "_batch_id", "order_payload")).alias("sent")
+    )
+    pv, item = F.col("v"), F.col("item")
+    items = newest.withColumn("v", payload_variant(F.col("sent.order_payload"))).select(
+        "source_system",
+        "order_id",
+        as_text(pv, "client_id").alias("client_id"),
+        to_date(as_text(pv, "order_date")).alias("order_date"),
+        as_text(pv, "status").alias("status"),
+        F.posexplode(F.try_variant_get(pv, "$.items", "array<variant>")).alias("position", "item"),
+    )
+    lines = items.select(
+        "*",
+        (F.col("position") + 1).alias("ligne_no"),
+        F.when(json_type(item, "sku") == "STRING", as_text(item, "sku")).alias("sku"),
+        F.when(json_type(item, "qty") == "BIGINT", F.try_variant_get(item, "$.qty", "bigint")).alias("quantite"),
+    ).withColumn("number", F.regexp_extract("sku", SKU_TEXT, 1).try_cast("int"))
+    prices = products.groupBy("produit_id").agg(F.min("prix_catalogue_ht").alias("prix_catalogue_ht"))
+    valued = lines.join(prices, F.col("number") == F.col("produit_id"), "left")
+    value = F.col("quantite").cast("decimal(20,0)") * F.col("prix_catalogue_ht")
+    return conform(valued.withColumn("montant_catalogue_ht", value), WEB_ORDER_LINES)

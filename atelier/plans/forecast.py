@@ -82,3 +82,58 @@ def seasonal_forecast(
         (p + band).alias("intervalle_confiance_haut"),
         F.lit(MODEL_NAME).alias("modele_utilise"),
     )
+
+
+MOVING_AVERAGE = "moyenne_mobile_3m"
+MOVING_AVERAGE_MONTHS = 3
+# The moving average's band, as a share of the forecast on either side.
+MOVING_AVERAGE_BAND = 0.1
+# Months of history, the origin included, that a replayed forecast needs.
+MIN_HISTORY = 24
+
+
+def replayed_forecasts(series: DataFrame) -> DataFrame:
+    """Every forecast that both sales models would have made at the end of each past month.
+
+    ``series`` has one row per month (``ds``, ``ca_net_ht``) and is read twice; null months
+    are excluded. A month with at least 23 earlier ones is an origin: the models see the
+    months up to it, as a series of their own. Forecasts for months without an actual are left out.
+    """
+    months = series.where("ds IS NOT NULL").select("ds", F.col("ca_net_ht").cast("double").alias("ca_net_ht"))
+    in_order = Window.orderBy("ds")
+    last = in_order.rowsBetween(1 - MOVING_AVERAGE_MONTHS, 0)
+    numbered = months.select("*", F.row_number().over(in_order).alias("n"), F.avg("ca_net_ht").over(last).alias("mean"))
+    # Each month belongs to the history of its own and of every later origin.
+    later = F.collect_list(F.when(F.col("n") >= MIN_HISTORY, F.col("ds"))).over(
+        in_order.rowsBetween(0, Window.unboundedFollowing)
+    )
+    histories = numbered.withColumn("later", later).select("ds", "ca_net_ht", F.explode("later").alias("origine"))
+    seasonal = seasonal_forecast(histories, keys=("origine",)).where("date_forecast > origine").select(
+        "modele_utilise", "origine", F.col("date_forecast").alias("mois_prevu"), "ca_prevu",
+        F.col("intervalle_confiance_bas").alias("bas"), F.col("intervalle_confiance_haut").alias("haut"),
+    )
+    ahead = F.explode(F.sequence(F.lit(1), F.lit(MOVING_AVERAGE_MONTHS)))
+    moving = numbered.where(F.col("n") >= MIN_HISTORY).select("ds", "mean", ahead.alias("k")).select(
+        F.lit(MOVING_AVERAGE).alias("modele_utilise"),
+        F.col("ds").alias("origine"),
+        F.add_months("ds", F.col("k")).alias("mois_prevu"),
+        F.col("mean").alias("ca_prevu"),
+        (F.col("mean") * (1 - MOVING_AVERAGE_BAND)).alias("bas"),
+        (F.col("mean") * (1 + MOVING_AVERAGE_BAND)).alias("haut"),
+    )
+    actual = months.select(F.col("ds").alias("mois_prevu"), F.col("ca_net_ht").alias("ca_reel"))
+    horizon = F.months_between("mois_prevu", "origine").cast("int").alias("horizon")
+    return seasonal.unionByName(moving).join(actual, "mois_prevu").select(
+        "modele_utilise", horizon, "origine", "mois_prevu", "ca_prevu", "bas", "haut", "ca_reel"
+    )
+
+
+def forecast_accuracy(forecasts: DataFrame) -> DataFrame:
+    """Error, bias and coverage of replayed forecasts by model and months ahead; nothing is rounded."""
+    y, p = F.col("ca_reel"), F.col("ca_prevu")
+    return forecasts.groupBy("modele_utilise", "horizon").agg(
+        F.count("*").alias("nb_previsions"),
+        F.avg(F.when(y != 0, F.abs(y - p) / F.abs(y) * 100)).alias("erreur_pct_moyenne"),
+        F.avg(p - y).alias("biais_moyen"),
+        F.avg(F.when(y.between(F.col("bas"), F.col("haut")), 100.0).otherwise(0.0)).alias("couverture_pct"),
+    )

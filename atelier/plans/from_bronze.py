@@ -706,3 +706,64 @@ def sensor_alerts_stream(spark: SparkSession, bronze_dir: str) -> DataFrame:
     sink = sink.option("path", f"{root}/alerts").option("checkpointLocation", f"{root}/_chk")
     sink.trigger(availableNow=True).start().awaitTermination()
     return spark.read.parquet(f"{root}/alerts")
+
+
+# records and clients through time
+def rejected_records(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    """Write the ERP rows that cleaning drops to a quarantine table and list them."""
+    from atelier.plans import rejects
+
+    lake = _lake(spark, bronze_dir)
+    wh = _warehouse(spark, "rejects")
+    rows = rejects.rejected_records({name: lake.raw(name) for name in rejects.REQUIRED})
+    wh.write(rows, "quarantine", "erp_rejects", ("table_name",))
+    return wh.read("erp_rejects").select("table_name", "row_key", "failed_columns", "recoverable")
+
+
+def client_history(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    """Write the client master with validity periods and read it back."""
+    from atelier.plans.clients import client_history as history
+
+    wh = _warehouse(spark, "client-history")
+    wh.write(history(_lake(spark, bronze_dir).raw("raw_clients")), "gold", "dim_clients_historique")
+    return wh.read("dim_clients_historique")
+
+
+def client_retention(spark: SparkSession, bronze_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    from atelier.plans.clients import client_retention as retention
+
+    return retention(_lake(spark, bronze_dir).clean_orders, as_of)
+
+
+def web_order_lines(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    """Write the lines of all web, EDI and marketplace orders and read them back."""
+    from atelier.functions.json_orders import web_order_lines as lines
+
+    lake = _lake(spark, bronze_dir)
+    wh = _warehouse(spark, "web-lines")
+    wh.write(lines(lake.raw("raw_json_orders"), lake.clean_products), "silver", "web_order_lines")
+    return wh.read("web_order_lines")
+
+
+def forecast_backtest(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    """Write every replayed forecast with its actual and return the accuracy of each model."""
+    from atelier.operators.ranking import materialize
+    from atelier.plans.forecast import forecast_accuracy, replayed_forecasts
+
+    wh = _warehouse(spark, "backtest")
+    wh.write(replayed_forecasts(materialize(monthly_revenue_series(spark, bronze_dir))), "gold", "previsions_rejouees")
+    return forecast_accuracy(wh.read("previsions_rejouees"))
+
+
+def work_order_conditions(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    from atelier.plans.line_conditions import work_order_conditions as conditions
+
+    lake = _lake(spark, bronze_dir, shared=("clean_readings",))
+    return conditions(lake.clean_production, lake.clean_readings)
+
+
+def iot_anomaly_summary(spark: SparkSession, bronze_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    from atelier.plans.line_conditions import anomaly_summary
+
+    lake = Lake(spark, bronze_dir, as_of, shared=("clean_readings",))
+    return anomaly_summary(lake.iqr_anomalies, lake.clean_readings, as_of)

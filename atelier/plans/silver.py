@@ -8,7 +8,7 @@ rows failing the table's required columns, and project the silver schema.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from atelier.functions.parsing import (
@@ -83,11 +83,9 @@ PLAUSIBLE_RANGES = {"temperature": (-50.0, 500.0), "pression": (0.0, 1000.0), "h
 MIN_SIGNAL_QUALITY = 50.0
 
 
-def clean_clients(raw: DataFrame) -> DataFrame:
-    """Client master: upper-cased trimmed name, normalised type and email,
-    France by default, five-character postcode, always active."""
-    df = latest_per_key(raw, "client_id")
-    df = df.select(
+def client_values(raw: DataFrame, *keep: Column) -> DataFrame:
+    """The cleaned values of every client row, whatever its version, followed by the columns to ``keep``."""
+    return raw.select(
         to_int("client_id").alias("client_id"),
         F.trim(F.upper("raison_sociale")).alias("raison_sociale"),
         normalize_code("type_client").alias("type_client"),
@@ -102,7 +100,14 @@ def clean_clients(raw: DataFrame) -> DataFrame:
         to_date("date_creation").alias("date_creation"),
         F.lit(True).alias("is_active"),
         F.col("_batch_id").alias("_source_batch_id"),
+        *keep,
     )
+
+
+def clean_clients(raw: DataFrame) -> DataFrame:
+    """Client master: upper-cased trimmed name, normalised type and email,
+    France by default, five-character postcode, always active."""
+    df = client_values(latest_per_key(raw, "client_id"))
     return conform(require_not_null(df, "client_id", "raison_sociale"), CLEAN_CLIENTS)
 
 
