@@ -41,6 +41,9 @@ SHORTFALL = 0.25
 BY_CHANCE = 1 / 16
 _EQUAL_HALVES = np.array([(x < 16) + (x % 16 == 0) for x in range(256)], dtype=np.uint8)
 
+# About how many rows of the sorted orders one task holds, some 200 bytes each.
+PART_ROWS = 1 << 19
+
 _MULTIPLIERS = mix(np.arange(1, HASHES + 1, dtype=np.uint64)) | np.uint64(1)
 # An order's rows are sorted by tree, DEPTH hashes and the short signature, all in steps of 16 bits.
 STEPS = 1 + DEPTH + HASHES // 4
@@ -308,9 +311,12 @@ def _candidate_pairs(classes: DataFrame, least: float) -> DataFrame:
     schema = "a long, b long, share double"
     order = ["tree", "prefix", "short", "class_id"]
     classes = classes.select("class_id", "copies", "signature")
+    # The session's number of partitions does until the orders outgrow it.
+    parts = -(-classes.count() * TREES // PART_ROWS)
+    more = [parts] if parts > int(classes.sparkSession.conf.get("spark.sql.shuffle.partitions")) else []
     inside = materialize(
         classes.mapInArrow(_orders, "tree int, prefix binary, class_id long, copies long, short binary")
-        .repartitionByRange(*order)
+        .repartitionByRange(*more, *order)
         .sortWithinPartitions(*order)
         .mapInArrow(_candidates(least), f"{schema}, edges binary")
     )

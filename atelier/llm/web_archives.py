@@ -23,6 +23,8 @@ from atelier.operators.ranking import materialize
 
 _CHUNK = 1 << 20
 _GZIP = 16 + zlib.MAX_WBITS
+# One task inflates a whole archive, so archives stay near this size before compression.
+ARCHIVE_BYTES = 1 << 30
 INDEX = "file string, offset long, length long, record_id string"
 
 
@@ -96,25 +98,35 @@ def _inflate(file) -> Iterator[bytes]:
     yield inflater.flush()
 
 
-def _write(folder: str, captured: str):
+def _write(folder: str, captured: str, max_bytes: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        name = out = None
-        deflater = zlib.compressobj(4, zlib.DEFLATED, _GZIP)
+        names, out, written = [], None, 0
         for batch in batches:
             for page_id, url, html, refers_to in zip(*(batch.column(c) for c in ("page_id", "url", "html", "refers_to"))):
                 if out is None:
                     name, out = open_new(folder, ".warc.gz")
+                    names.append(name)
+                    deflater, written = zlib.compressobj(4, zlib.DEFLATED, _GZIP), 0
                 payload = (html.as_py() or "").encode()
-                out.write(deflater.compress(record(page_id.as_py(), url.as_py(), payload, refers_to.as_py(), captured)))
+                whole = record(page_id.as_py(), url.as_py(), payload, refers_to.as_py(), captured)
+                out.write(deflater.compress(whole))
+                written += len(whole)
+                if written >= max_bytes:
+                    out.write(deflater.flush())
+                    out.close()
+                    out = None
         if out is not None:
             out.write(deflater.flush())
             out.close()
-            yield pa.RecordBatch.from_arrays([pa.array([name])], ["file"])
+        if names:
+            yield pa.RecordBatch.from_arrays([pa.array(names)], ["file"])
 
     return run
 
 
-def write_archives(pages: DataFrame, captured: str, min_revisit_bytes: int = 0, folder: str | None = None) -> DataFrame:
+def write_archives(
+    pages: DataFrame, captured: str, min_revisit_bytes: int = 0, folder: str | None = None, max_bytes: int = ARCHIVE_BYTES
+) -> DataFrame:
     """Write one record per page into archives that are one gzip stream each; return their ``file`` names.
 
     ``pages`` has ``page_id``, ``url`` and ``html``; other columns are ignored
@@ -131,7 +143,7 @@ def write_archives(pages: DataFrame, captured: str, min_revisit_bytes: int = 0,
     last = pages.where("long").groupBy("digest").agg(F.max("page_id").alias("last"))
     refers_to = F.when(F.col("long") & (F.col("page_id") != F.col("last")), F.col("last"))
     found = pages.join(last, "digest", "left").select("page_id", "url", "html", refers_to.alias("refers_to"))
-    return materialize(found.mapInArrow(_write(folder, captured), "file string"))
+    return materialize(found.mapInArrow(_write(folder, captured, max_bytes), "file string"))
 
 
 def _normalise(folder: str):

@@ -78,9 +78,10 @@ def test_near_duplicates_equal_all_pairs(corpus):
     assert sorted(r["doc_id"] for r in kept.collect()) == sorted({root(i) for i in texts})
 
 
-@pytest.mark.parametrize("parts", [1, 40])
-def test_variants_of_one_original_stay_together(spark, parts):
+@pytest.mark.parametrize("parts, rows", [(1, 1 << 19), (40, 1 << 19), (1, 1000)])
+def test_variants_of_one_original_stay_together(spark, monkeypatch, parts, rows):
     """Each variant is near the original only, which is neither the first document nor has copies."""
+    monkeypatch.setattr("atelier.llm.near_duplicates.PART_ROWS", rows)
     rng = random.Random(11)
     original = prose(rng, 300)
     texts = {700: " ".join(original)}

@@ -86,6 +86,15 @@ def test_every_record_becomes_a_member(spark):
     assert one.startswith(b"WARC/1.1\r\n") and index[7]["record_id"].encode() in one
 
 
+def test_archives_end_at_their_size(spark):
+    pages = spark.createDataFrame([(i, None, "text " * 100) for i in range(20)], "page_id long, url string, html string")
+    files = web_archives.write_archives(pages.coalesce(1), "2026-12-01T00:00:00Z", 10_000, max_bytes=2_000)
+    index = web_archives.normalise_archives(files).collect()
+    assert files.count() == len({r["file"] for r in index}) == 7
+    assert sorted(r["page_id"] for r in web_archives.read_records(spark.createDataFrame(index)).collect()) == list(range(20))
+    assert web_archives.write_archives(pages.limit(0), "2026-12-01T00:00:00Z").count() == 0
+
+
 def test_boundaries_are_the_best_of_all():
     rng = np.random.default_rng(0)
     for _ in range(40):
