@@ -3,7 +3,7 @@
 Documents are compared as sets of word shingles. Documents with equal sets are
 one class. Every class is placed in several sorted orders of its signature (the
 trees of the forest); documents that share a long prefix of an order stand next
-to each other. Candidates are neighbours in an order, and each document with the
+to each other. Candidates are close neighbours in an order, and each document with the
 centre of its region, at as many depths as the region needs: a region is split
 by the next hash until two documents are left. Tasks sort an order in parts; what
 lies at the edges of the parts is put together, so that regions and neighbours are
@@ -31,6 +31,8 @@ TREES = 16
 DEPTH = 12
 # Hashes that two documents must share from the start of an order to be candidates in it.
 MIN_PREFIX = 2
+# How many places apart neighbours in an order may stand.
+REACH = 3
 
 # A pair's signatures agree in about as many places as its sets overlap, give or take 0.05. Pairs that
 # fall this far short of the required overlap are dropped; those that reach it are compared first.
@@ -49,7 +51,8 @@ _MULTIPLIERS = mix(np.arange(1, HASHES + 1, dtype=np.uint64)) | np.uint64(1)
 STEPS = 1 + DEPTH + HASHES // 4
 
 # A run of rows at an edge of a part: alike in ``depth`` steps, of which ``step`` is the last, with
-# its centre. An open run may go on in the next part. Depth 0 is for the first and last row themselves.
+# its centre. An open run may go on in the next part. Depth 0 is for the outermost rows themselves, with
+# their place in the part as ``step`` and its number of rows as ``size``.
 _RUN = np.dtype(
     [("part", "i8"), ("depth", "i8"), ("open", "?"), ("region", "u8"), ("parent", "u8"), ("step", "i8")]
     + [("size", "i8"), ("copies", "i8"), ("id", "i8"), ("short", "u1", HASHES // 2)]
@@ -165,8 +168,11 @@ def _neighbours(
     differ = np.ones((n - 1, STEPS + 1), dtype=bool)
     differ[:, :-1] = keys[1:] != keys[:-1]
     same = differ.argmax(axis=1)
-    near = np.flatnonzero(same > MIN_PREFIX)
-    pairs, edges = [(near, near + 1)], []
+    pairs, edges, common = [], [], same
+    for gap in range(1, REACH + 1):
+        near = np.flatnonzero(common > MIN_PREFIX)
+        pairs.append((near, near + gap))
+        common = np.minimum(common[:-1], same[gap:])
     names = np.zeros((STEPS + 1, 2), dtype=np.uint64)
     for i in range(STEPS):
         names[i + 1] = _deeper(names[i], keys[[0, -1], i])
@@ -175,8 +181,12 @@ def _neighbours(
         step = keys[row, depth - 1]
         edges.append((part, depth, is_open, region, parent, step, size, copies[centre], ids[centre], short[centre]))
 
-    for side, row in enumerate((0, n - 1)):
-        edge(0, True, names[MIN_PREFIX + 1, side], 0, row, 1, row)
+    outer = np.unique(np.concatenate((np.arange(min(n, REACH)), np.arange(max(0, n - REACH), n))))
+    region = np.zeros(len(outer), dtype=np.uint64)
+    for i in range(MIN_PREFIX + 1):
+        region = _deeper(region, keys[outer, i])
+    for row, name in zip(outer, region):
+        edges.append((part, 0, True, name, 0, row, n, copies[row], ids[row], short[row]))
     best = np.arange(n)
     # Runs of rows with a common start, found at each depth from where the common length falls short.
     for depth in range(STEPS, MIN_PREFIX, -1):
@@ -272,6 +282,22 @@ def _edge_regions(runs: np.ndarray) -> np.ndarray:
     return regions[np.argsort(regions["region"])]
 
 
+def _across(runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Neighbours that stand on different sides of an edge."""
+    rows = runs[runs["depth"] == 0]
+    rows = rows[np.lexsort((rows["step"], rows["part"]))]
+    _, first, part = np.unique(rows["part"], return_index=True, return_inverse=True)
+    sizes = rows["size"][first]
+    place = (np.cumsum(sizes) - sizes)[part] + rows["step"]
+    pairs = []
+    for gap in range(1, REACH + 1):
+        at = np.flatnonzero((place[gap:] - place[:-gap] == gap) & (part[gap:] != part[:-gap]))
+        pairs.append(np.stack((at, at + gap)))
+    x, y = rows[np.concatenate(pairs, axis=1)]
+    near = x["region"] == y["region"]
+    return x[near], y[near]
+
+
 def _with_centres(regions: np.ndarray, least: float):
     """Candidate pairs of every class with the centres of those ``regions`` that it belongs to."""
     names, centres, centre_short = (np.ascontiguousarray(regions[c]) for c in ("region", "id", "short"))
@@ -324,11 +350,7 @@ def _candidate_pairs(classes: DataFrame, least: float) -> DataFrame:
     pairs = inside.where("edges IS NULL").drop("edges")
     if edges:
         runs = np.concatenate(edges)
-        rows = runs[runs["depth"] == 0]
-        rows = rows[np.argsort(rows["part"], kind="stable")]
-        x, y = rows[1:-1:2], rows[2::2]
-        near = x["region"] == y["region"]
-        x, y = x[near], y[near]
+        x, y = _across(runs)
         across = zip(*(c.tolist() for c in _alike(x["id"], x["short"], y["id"], y["short"], least)))
         pairs = pairs.unionByName(classes.sparkSession.createDataFrame(list(across), schema))
         regions = _edge_regions(runs)
