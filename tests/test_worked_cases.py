@@ -406,6 +406,29 @@ def test_landing_keeps_values_as_text(spark):
     assert {(r._source_file, r._batch_id) for r in got} == {("src", "b1")}
 
 
+def test_landing_amounts_costs_little_more_than_printing_them(spark):
+    import time
+
+    from atelier.functions.text import plain_number
+
+    amounts = spark.range(0, 400_000, 1, 4).select(F.round(F.rand(7) * 1e5, 2).alias("d"), (F.rand(8) * 1e3).alias("e")).cache()
+    assert amounts.count() == 400_000
+
+    def seconds(as_text):
+        def once():
+            start = time.perf_counter()
+            amounts.select(as_text(F.col("d")).alias("d"), as_text(F.col("e")).alias("e")).write.format("noop").mode("overwrite").save()
+            return time.perf_counter() - start
+
+        return min(once() for _ in range(4))
+
+    assert seconds(plain_number) < 8 * seconds(lambda c: c.cast("string"))
+    # Python prints the shortest digits too, without an exponent in this range.
+    for d, text in amounts.select("e", plain_number(F.col("e"))).where("e > 0.001").limit(2000).collect():
+        assert text == repr(d)
+    amounts.unpersist()
+
+
 def test_incremental_landing_on_typed_and_text_sources(spark):
     from atelier.sources.bronze import load_incremental
 
