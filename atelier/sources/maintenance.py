@@ -63,14 +63,14 @@ def compact_table(
     return spark.createDataFrame([(name, "compact", status)], STATUS_SCHEMA)
 
 
-def _range_index(value: Column, bounds: list, low: int = 0, high: int | None = None) -> Column:
-    """Number of ascending ``bounds`` below a value, by binary search; 0 for NULL."""
+def _by_range(value: Column, bounds: list, results: list[int], low: int = 0, high: int | None = None) -> Column:
+    """``results[n]`` for a value above ``n`` of the ascending ``bounds``, by binary search; ``results[0]`` for NULL."""
     high = len(bounds) if high is None else high
     if low == high:
-        return F.lit(low).cast("bigint")
+        return F.lit(results[low]).cast("bigint")
     middle = (low + high) // 2
-    upper = _range_index(value, bounds, middle + 1, high)
-    return F.when(value > F.lit(bounds[middle]), upper).otherwise(_range_index(value, bounds, low, middle))
+    upper = _by_range(value, bounds, results, middle + 1, high)
+    return F.when(value > F.lit(bounds[middle]), upper).otherwise(_by_range(value, bounds, results, low, middle))
 
 
 def z_value(df: DataFrame, cols: Sequence[str], bits: int = Z_BITS, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
@@ -80,15 +80,16 @@ def z_value(df: DataFrame, cols: Sequence[str], bits: int = Z_BITS, sample_rows:
     hashes are lowest, so skewed columns get balanced ranges and text is
     compared whole. The sample only shapes the layout; every row is written.
     """
-    keys = [df[c] for c in cols]
-    sample = df.select(*keys).orderBy(F.xxhash64(*[df[c] for c in df.columns])).limit(sample_rows).collect()
+    # The hash is a column of its own: as a sort expression it would be computed at every comparison.
+    hashed = df.select(*[df[c] for c in cols], F.xxhash64(*[df[c] for c in df.columns]).alias("__hash"))
+    sample = hashed.orderBy("__hash").limit(sample_rows).collect()
     z = F.lit(0).cast("bigint")
     for i, c in enumerate(cols):
         values = sorted(r[c] for r in sample if r[c] is not None)
         bounds = sorted({values[len(values) * k >> bits] for k in range(1, 1 << bits)}) if values else []
-        index = _range_index(df[c], bounds)
-        for bit in range(bits):
-            z = z.bitwiseOR(F.shiftleft(F.shiftright(index, bit).bitwiseAND(F.lit(1)), bit * len(cols) + i))
+        # Each range has its bits in their places already, so a row's range is searched once and not once a bit.
+        spread = [sum((n >> bit & 1) << bit * len(cols) + i for bit in range(bits)) for n in range(len(bounds) + 1)]
+        z = z.bitwiseOR(_by_range(df[c], bounds, spread))
     return df.withColumn("__z", z)
 
 

@@ -15,7 +15,7 @@ from atelier.functions.text import count_attachments
 from atelier.plans import from_bronze
 from atelier.plans.measures import finance_measures
 from atelier.sources.documents import write_documents
-from atelier.sources.maintenance import cluster
+from atelier.sources.maintenance import cluster, z_value
 
 
 def test_clustering_narrows_every_column(spark):
@@ -31,6 +31,16 @@ def test_clustering_narrows_every_column(spark):
     assert sum(r["n"] for r in files) / len(files) < 500 and sum(r["name"] for r in files) / len(files) < 250
 
 
+def test_clustering_searches_the_range_of_a_value_once(spark, capsys):
+    rows = spark.range(5_000).select(F.pmod(F.xxhash64("id"), F.lit(1000)).alias("n"), F.col("id").alias("m"))
+    z = z_value(rows, ["n", "m"])
+    assert z.where("__z < 0 OR __z >= 4096 OR __z IS NULL").count() == 0
+    capsys.readouterr()
+    z.explain()
+    # 64 ranges a column take 63 comparisons to write down.
+    assert 100 < capsys.readouterr().out.count("CASE WHEN") <= 2 * 63
+
+
 def test_stream_reads_files_and_folders(spark, small, tmp_path):
     one = from_bronze.sensor_stream_ingest(spark, small).count()
     spark.read.parquet(f"{small}/raw_iot_stream.parquet").repartition(3).write.parquet(f"{tmp_path}/raw_iot_stream.parquet")
